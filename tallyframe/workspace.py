@@ -7,7 +7,6 @@ temporary folder, which is then also registered as the session's checkpoint fold
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,8 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder path below the checkpoint root, unique to this call."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, not yet existing folder path below the checkpoint root, unique to this call.
+
+    The folder is left for the writer to create, since Spark writers refuse existing paths.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
