@@ -6,6 +6,7 @@ Reading is lazy: Catalyst prunes each scan to the columns a plan uses and pushes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 RATINGS_TABLES = ("movie_ratings", "movie_catalog", "viewers", "occupations")
 REVIEW_TABLES = ("hotel_reviews", "stop_words")
@@ -25,3 +26,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Read several raw tables from ``root``, in the order given."""
     return [read_table(spark, root, n) for n in names]
+
+
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
+_S, _TS = StringType(), TimestampNTZType()
+
+# Declared schemas of the raw tables that arrive as streams of files (a stream needs its schema up front).
+RAW_SCHEMAS = {
+    "movie_ratings": _schema(("user_id", _S), ("movie_id", _S), ("rating", _S), ("ts", _S)),
+    "hotel_reviews": _schema(("id", _S), ("review", _S), ("aspect", _S), ("category", _S), ("sentiment", _S)),
+    "shop_orders": _schema(
+        ("order_id", _S), ("customer_trx_id", _S), ("order_status", _S), ("order_purchase_timestamp", _TS),
+        ("order_approved_at", _TS), ("order_delivered_carrier_date", _TS), ("order_delivered_customer_date", _TS),
+        ("order_estimated_delivery_date", _TS),
+    ),
+    "order_lines": _schema(
+        ("order_id", _S), ("order_item_id", IntegerType()), ("product_id", _S), ("seller_id", _S),
+        ("shipping_limit_date", _TS), ("price", DoubleType()), ("freight_value", DoubleType()),
+    ),
+    "order_reviews": _schema(
+        ("review_id", _S), ("order_id", _S), ("review_score", _S), ("review_comment_title_en", _S),
+        ("review_comment_message_en", _S), ("review_creation_date", _S), ("review_answer_timestamp", _TS),
+    ),
+}
