@@ -8,16 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import RAW_SCHEMAS
 from tallyframe.streaming.tables import BATCH, file_stream, path_exists, read_appended, run_available, write_batch
 
-TYPED_RATINGS_SCHEMA = StructType.fromDDL("user_id string, movie_id string, rating double, ts bigint")
-CLEANED_SCHEMA = StructType.fromDDL(
-    "id string, words array<string>, aspect string, category string, sentiment string"
+TYPED_RATINGS_SCHEMA = StructType(
+    [
+        StructField("user_id", StringType()),
+        StructField("movie_id", StringType()),
+        StructField("rating", DoubleType()),
+        StructField("ts", LongType()),
+    ]
+)
+CLEANED_SCHEMA = StructType(
+    [StructField("id", StringType()), StructField("words", ArrayType(StringType()))]
+    + [StructField(c, StringType()) for c in ("aspect", "category", "sentiment")]
 )
 
 
