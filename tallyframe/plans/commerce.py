@@ -139,7 +139,8 @@ def commerce_review_score_by_category(reviews: DataFrame, lines: DataFrame, prod
     ``sum(score) * lines`` and ``reviews * lines``, so the pair product is never materialised.
     """
     rev = (
-        commerce_review_scores_clean(reviews)
+        reviews.select("order_id", valid_score().alias("score"))
+        .where(F.col("score").isNotNull())
         .groupBy("order_id")
         .agg(F.sum("score").alias("s"), F.count(F.lit(1)).alias("r"))
     )
