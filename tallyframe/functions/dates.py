@@ -16,6 +16,21 @@ MIN_EPOCH_SECOND = -62135596800
 MAX_EPOCH_SECOND = 253402300799
 
 
+def epoch_day(seconds: str | Column) -> Column:
+    """Days since 1970-01-01 (UTC) of Unix seconds, NULL outside years 1 to 9999.
+
+    Grouping by the day first and turning days into calendar parts afterwards converts each
+    distinct day once instead of every row.
+    """
+    s = col_of(seconds)
+    return F.when(s.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), F.floor(s / SECONDS_PER_DAY).cast("int"))
+
+
+def year_of_epoch_day(day: str | Column) -> Column:
+    """Calendar year of a day number from ``epoch_day``."""
+    return F.year(F.date_from_unix_date(col_of(day)))
+
+
 def epoch_utc_date(seconds: str | Column) -> Column:
     """UTC calendar date of Unix seconds; NULL outside years 1 to 9999."""
     s = col_of(seconds)

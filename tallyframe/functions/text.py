@@ -17,14 +17,21 @@ def col_of(c: str | Column) -> Column:
 
 
 def trim_outer(c: str | Column) -> Column:
-    """Strip characters up to U+0020 from both ends; tabs and line breaks go too, unlike ``trim``."""
-    return F.btrim(col_of(c), F.lit(CONTROL_AND_SPACE))
+    """Strip characters up to U+0020 from both ends; tabs and line breaks go too, unlike ``trim``.
+
+    Most values carry no padding, so the trim runs only when the first or last character is at
+    most U+0020. The byte comparison is exact: every character above U+007F is encoded with
+    bytes above 0x7F.
+    """
+    c = col_of(c)
+    space = F.lit(" ")
+    padded = (F.substring(c, 1, 1) <= space) | (F.substring(c, -1, 1) <= space)
+    return F.when(padded, F.btrim(c, F.lit(CONTROL_AND_SPACE))).otherwise(c)
 
 
 def non_empty(c: str | Column) -> Column:
-    """True when the value is not NULL and not the empty string."""
-    c = col_of(c)
-    return c.isNotNull() & (F.length(c) > 0)
+    """True for a non-empty string, false for the empty string, NULL for NULL (a filter drops it)."""
+    return F.length(col_of(c)) > 0
 
 
 def count_char(c: str | Column, ch: str) -> Column:

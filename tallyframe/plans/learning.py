@@ -28,7 +28,7 @@ from tallyframe.plans import commerce as C
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import read_tables
-from tallyframe.workspace import scratch_dir
+from tallyframe.workspace import checkpoint_root, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -149,11 +149,17 @@ def review_score_from_text(spark: SparkSession, reviews: DataFrame, folder: str)
 
 
 def dense_ids(values: DataFrame, col: str, index: str) -> DataFrame:
-    """(col, index): a dense 0-based integer for each distinct value, assigned in parallel."""
+    """(col, index): a dense 0-based integer for each distinct value, assigned in parallel.
+
+    The row order inside a partition of ``distinct()`` can change when a lost partition is
+    recomputed, so the mapping is checkpointed once assigned and every later use sees the same ids.
+    """
+    checkpoint_root(values.sparkSession)
     distinct = values.select(col).distinct()
     schema = StructType([StructField(col, StringType(), True), StructField(index, LongType(), False)])
     indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    return distinct.sparkSession.createDataFrame(indexed, schema).withColumn(index, F.col(index).cast("int"))
+    mapping = distinct.sparkSession.createDataFrame(indexed, schema).withColumn(index, F.col(index).cast("int"))
+    return mapping.checkpoint(eager=True)
 
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_closed_left, age_band_closed_right
-from tallyframe.functions.dates import epoch_utc_year
+from tallyframe.functions.dates import epoch_day, epoch_utc_year, year_of_epoch_day
 from tallyframe.functions.numbers import finite_number, integer_number, mean_of
 from tallyframe.functions.text import count_char, first_field, last_field, middle_field, non_empty, split_trimmed, trim_outer
 from tallyframe.operators.aggregates import one_row
@@ -43,14 +43,21 @@ def typed_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _counts(df: DataFrame) -> F.Column:
-    return non_empty(df["user_id"]) & non_empty(df["movie_id"]) & df["rating"].isNotNull()
+def rating_facts(ratings: DataFrame) -> DataFrame:
+    """Every input row, typed, with ``rating`` NULL unless the row counts.
+
+    Aggregates over these facts use NULL-skipping ``sum``/``count`` and drop groups whose count
+    is zero afterwards. This parses each row once in one projection; filtering first would let
+    the optimizer copy the parsing expressions into the filter and evaluate them twice.
+    """
+    typed = typed_ratings(ratings)
+    counts = non_empty(typed["user_id"]) & non_empty(typed["movie_id"])
+    return typed.select("user_id", "movie_id", F.when(counts, F.col("rating")).alias("rating"), "ts")
 
 
 def counted_ratings(ratings: DataFrame) -> DataFrame:
     """(user_id, movie_id, rating, ts) for the rows that count, repeats kept."""
-    typed = typed_ratings(ratings)
-    return typed.where(_counts(typed))
+    return rating_facts(ratings).where(F.col("rating").isNotNull())
 
 
 def rejected_ratings(ratings: DataFrame) -> DataFrame:
@@ -59,6 +66,12 @@ def rejected_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(~F.coalesce(cond, F.lit(False)))
 
 
+def _counted_groups(facts: DataFrame, *keys) -> DataFrame:
+    """(keys..., rating_sum, n_ratings) over counted ratings; groups without one are dropped."""
+    per = facts.groupBy(*keys).agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings"))
+    return per.where(F.col("n_ratings") > 0)
+
+
 def _catalog_line_ok(line: F.Column) -> F.Column:
     return line.isNotNull() & (count_char(line, ",") >= 2)
 
@@ -113,9 +126,12 @@ def typed_viewers(viewers: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per movie
 
 
-def movie_stats(counted: DataFrame) -> DataFrame:
-    """(movie_id, rating_sum, n_ratings): the mergeable state of each movie's mean."""
-    return counted.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
+def movie_stats(facts: DataFrame) -> DataFrame:
+    """(movie_id, rating_sum, n_ratings): the mergeable state of each movie's mean.
+
+    ``facts`` comes from ``rating_facts`` (or ``counted_ratings``): NULL ratings are skipped.
+    """
+    return _counted_groups(facts, "movie_id")
 
 
 def _titles(catalog: DataFrame) -> DataFrame:
@@ -127,7 +143,7 @@ def ratings_by_movie(ratings: DataFrame, catalog: DataFrame, unknown_title: str
 
     Movies missing from the catalogue are kept with ``unknown_title``; unrated movies are absent.
     """
-    stats = movie_stats(counted_ratings(ratings))
+    stats = movie_stats(rating_facts(ratings))
     return stats.join(_titles(catalog), "movie_id", "left").select(
         "movie_id",
         F.coalesce("title", F.lit(unknown_title)).alias("title"),
@@ -181,7 +197,7 @@ def ratings_by_genre(ratings: DataFrame, catalog: DataFrame, unmatched: str | No
     The mean is over ratings, not over movie means. Ratings of uncatalogued movies go to
     ``unmatched`` (or are dropped when it is None).
     """
-    per_genre = _genre_fanout(movie_stats(counted_ratings(ratings)), catalog, unmatched, [])
+    per_genre = _genre_fanout(movie_stats(rating_facts(ratings)), catalog, unmatched, [])
     out = per_genre.select("genre", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "n_ratings")
     # Genres come from the fixed catalogue, so the numbered result is small.
     return number_small(out, [F.col("avg_rating").desc(), F.col("genre").asc()]).select(
@@ -191,10 +207,7 @@ def ratings_by_genre(ratings: DataFrame, catalog: DataFrame, unmatched: str | No
 
 def ratings_by_genre_year(ratings: DataFrame, catalog: DataFrame, unmatched: str | None = UNKNOWN) -> DataFrame:
     """(genre, year, avg_rating, n_ratings) by genre entry and UTC year of the rating."""
-    counted = counted_ratings(ratings).withColumn("year", epoch_utc_year("ts"))
-    stats = counted.groupBy("movie_id", "year").agg(
-        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")
-    )
+    stats = _counted_groups(rating_facts(ratings), "movie_id", epoch_utc_year("ts").alias("year"))
     per = _genre_fanout(stats, catalog, unmatched, ["year"])
     return per.select("genre", "year", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "n_ratings")
 
@@ -203,18 +216,19 @@ def ratings_by_genre_year(ratings: DataFrame, catalog: DataFrame, unmatched: str
 
 
 def _rated_by_viewers(ratings: DataFrame, viewers: DataFrame, *cols: str) -> DataFrame:
-    """Counted ratings of known viewers with the listed viewer columns (inner join on trimmed id)."""
-    return counted_ratings(ratings).join(typed_viewers(viewers).select("user_id", *cols), "user_id")
+    """Rating facts of known viewers with the listed viewer columns (inner join on trimmed id).
+
+    Ratings that do not count keep a NULL rating and are skipped by the aggregates after the join.
+    """
+    return rating_facts(ratings).join(typed_viewers(viewers).select("user_id", *cols), "user_id")
 
 
 def ratings_by_gender(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame) -> DataFrame:
     """(movie_id, gender, avg_rating, title) per observed pair; gender exactly as stored."""
-    per = _rated_by_viewers(ratings, viewers, "gender").groupBy("movie_id", "gender").agg(
-        F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")
-    )
+    per = _counted_groups(_rated_by_viewers(ratings, viewers, "gender"), "movie_id", "gender")
     return (
         per.join(_titles(catalog), "movie_id", "left")
-        .select("movie_id", "gender", mean_of("s", "n").alias("avg_rating"), F.coalesce("title", F.lit(UNKNOWN)).alias("title"))
+        .select("movie_id", "gender", mean_of("rating_sum", "n_ratings").alias("avg_rating"), F.coalesce("title", F.lit(UNKNOWN)).alias("title"))
         .orderBy("movie_id", "gender")
     )
 
@@ -229,9 +243,9 @@ def ratings_by_gender_wide(
     rated = _rated_by_viewers(ratings, viewers, "gender").where(F.col("gender").isin("M", "F"))
     per = rated.groupBy("movie_id").agg(
         F.sum(F.when(F.col("gender") == "M", F.col("rating"))).alias("ms"),
-        F.count(F.when(F.col("gender") == "M", F.lit(1))).alias("mn"),
+        F.count(F.when(F.col("gender") == "M", F.col("rating"))).alias("mn"),
         F.sum(F.when(F.col("gender") == "F", F.col("rating"))).alias("fs"),
-        F.count(F.when(F.col("gender") == "F", F.lit(1))).alias("fn"),
+        F.count(F.when(F.col("gender") == "F", F.col("rating"))).alias("fn"),
     )
     return _titles(catalog).join(per, "movie_id", "left").select(
         "movie_id",
@@ -255,7 +269,7 @@ def ratings_by_age_wide(ratings: DataFrame, viewers: DataFrame, catalog: DataFra
     for label, name in AGE_WIDE_COLUMNS:
         aggs += [
             F.sum(F.when(band == label, F.col("rating"))).alias(f"{name}_s"),
-            F.count(F.when(band == label, F.lit(1))).alias(f"{name}_n"),
+            F.count(F.when(band == label, F.col("rating"))).alias(f"{name}_n"),
         ]
     per = rated.groupBy("movie_id").agg(*aggs)
     return _titles(catalog).join(per, "movie_id", "left").select(
@@ -265,14 +279,11 @@ def ratings_by_age_wide(ratings: DataFrame, viewers: DataFrame, catalog: DataFra
 
 def ratings_by_age(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame) -> DataFrame:
     """(movie_id, age_group, avg_rating, title) per observed pair; left-closed bands plus Unknown."""
-    per = (
-        _rated_by_viewers(ratings, viewers, "band_closed_left")
-        .groupBy("movie_id", F.col("band_closed_left").alias("age_group"))
-        .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    )
+    rated = _rated_by_viewers(ratings, viewers, "band_closed_left")
+    per = _counted_groups(rated, "movie_id", F.col("band_closed_left").alias("age_group"))
     return (
         per.join(_titles(catalog), "movie_id", "left")
-        .select("movie_id", "age_group", mean_of("s", "n").alias("avg_rating"), F.coalesce("title", F.lit(UNKNOWN)).alias("title"))
+        .select("movie_id", "age_group", mean_of("rating_sum", "n_ratings").alias("avg_rating"), F.coalesce("title", F.lit(UNKNOWN)).alias("title"))
         .orderBy("movie_id", "age_group")
     )
 
@@ -283,8 +294,8 @@ def ratings_by_occupation(ratings: DataFrame, viewers: DataFrame, occupations: D
     A viewer's occupation id resolves to its name; an unlisted id stands for itself; an unknown
     viewer or a NULL id gives ``Unknown``. Ratings are reduced to one row per user first.
     """
-    per_user = counted_ratings(ratings).groupBy("user_id").agg(
-        F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")
+    per_user = _counted_groups(rating_facts(ratings), "user_id").select(
+        "user_id", F.col("rating_sum").alias("s"), F.col("n_ratings").alias("n")
     )
     users = typed_viewers(viewers).select("user_id", "occupation_id", F.lit(True).alias("_known"))
     names = occupations.select(F.col("occupation_id"), F.col("occupation").alias("_name"))
@@ -304,10 +315,11 @@ def ratings_by_occupation(ratings: DataFrame, viewers: DataFrame, occupations: D
 
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
     """(year, avg_rating, n_ratings) by UTC calendar year; unreadable times form the NULL year."""
-    per = counted_ratings(ratings).groupBy(epoch_utc_year("ts").alias("year")).agg(
-        F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n_ratings")
+    per_day = _counted_groups(rating_facts(ratings), epoch_day("ts").alias("day"))
+    per = per_day.groupBy(year_of_epoch_day("day").alias("year")).agg(
+        F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")
     )
-    return per.select("year", mean_of("s", "n_ratings").alias("avg_rating"), "n_ratings").orderBy(
+    return per.select("year", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "n_ratings").orderBy(
         F.col("year").asc_nulls_last()
     )
 
@@ -317,8 +329,17 @@ def ratings_user_activity(ratings: DataFrame) -> DataFrame:
 
     Distinct movies are counted by grouping on (user, movie) first, which also pre-reduces.
     """
-    per_pair = counted_ratings(ratings).groupBy("user_id", "movie_id").agg(
-        F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
+    counted_ts = F.when(F.col("rating").isNotNull(), F.col("ts"))
+    per_pair = (
+        rating_facts(ratings)
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.sum("rating").alias("s"),
+            F.count("rating").alias("n"),
+            F.min(counted_ts).alias("lo"),
+            F.max(counted_ts).alias("hi"),
+        )
+        .where(F.col("n") > 0)
     )
     per = per_pair.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
@@ -332,8 +353,8 @@ def ratings_user_activity(ratings: DataFrame) -> DataFrame:
 
 def ratings_orphans(ratings: DataFrame, catalog: DataFrame, viewers: DataFrame) -> DataFrame:
     """One row of data-quality counts over counted ratings, the catalogue and the viewers."""
-    counted = counted_ratings(ratings)
-    stats = movie_stats(counted).select("movie_id", "n_ratings")
+    facts = rating_facts(ratings)
+    stats = movie_stats(facts).select("movie_id", "n_ratings")
     movies = movie_catalog(catalog).select("movie_id", F.lit(True).alias("_cat"))
     by_movie = stats.join(movies, "movie_id", "full")
     movie_part = by_movie.agg(
@@ -341,12 +362,12 @@ def ratings_orphans(ratings: DataFrame, catalog: DataFrame, viewers: DataFrame)
         F.count(F.when(F.col("_cat").isNull(), F.lit(1))).alias("orphan_movies"),
         F.count(F.when(F.col("n_ratings").isNull(), F.lit(1))).alias("unrated_movies"),
     )
-    per_user = counted.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = _counted_groups(facts, "user_id").select("user_id", F.col("n_ratings").alias("n"))
     known = typed_viewers(viewers).select("user_id").distinct()
     unknown_users = per_user.join(known, "user_id", "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_user_ratings")
     )
-    rejected = rejected_ratings(ratings).agg(F.count(F.lit(1)).alias("rejected_rows"))
+    rejected = facts.agg((F.count(F.lit(1)) - F.count("rating")).alias("rejected_rows"))
     row = one_row(movie_part, unknown_users, rejected)
     return row.select("orphan_movie_ratings", "orphan_movies", "unknown_user_ratings", "unrated_movies", "rejected_rows")
 

@@ -51,7 +51,7 @@ def stream_ratings_by_movie(
     catalogue is static; titles are looked up for the movies each batch touched.
     """
     stream = file_stream(spark, source, RAW_SCHEMAS["movie_ratings"], files_per_batch)
-    running = R.movie_stats(R.counted_ratings(stream))
+    running = R.movie_stats(R.rating_facts(stream))
     titles = R.movie_catalog(catalog).select("movie_id", "title")
 
     def finish(df: DataFrame) -> DataFrame:
