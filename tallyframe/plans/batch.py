@@ -1,7 +1,9 @@
 """Run every batch report of the three families and write each result to its own folder.
 
-Tabular results are written as Parquet (types and arrays kept); text reports as text files, the
-ratings report as one ordered file. The returned DataFrame lists each report with its folder and
+The raw ratings are typed once and stored; the reviews are cleaned once and stored as ``;``
+text with comma-joined words. Every later report reads those stored tables instead of parsing
+the raw rows again. Tabular results are written as Parquet (types and arrays kept); text
+reports as text files, the ratings report as one ordered file. The returned DataFrame lists each report with its folder and
 the number of rows read back from what was written.
 """
 
@@ -16,6 +18,7 @@ from tallyframe.plans import commerce as C
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reports as P
 from tallyframe.plans import reviews as V
+from tallyframe.plans.exchange import read_cleaned_reviews, store_cleaned_reviews
 from tallyframe.sources.delimited import write_lines, write_ordered_file
 from tallyframe.sources.tables import read_table
 from tallyframe.workspace import scratch_dir
@@ -23,15 +26,15 @@ from tallyframe.workspace import scratch_dir
 TableReader = Callable[[str], DataFrame]
 
 
-def _tabular(t: TableReader) -> dict[str, Callable[[], DataFrame]]:
-    """The table-shaped reports, each a thunk over the raw tables."""
-    ratings, catalog, viewers, occupations = (t(n) for n in ("movie_ratings", "movie_catalog", "viewers", "occupations"))
+def _tabular(t: TableReader, ratings: DataFrame, cleaned: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The table-shaped reports, each a thunk over the raw tables, stored rating facts and cleaned reviews."""
+    catalog, viewers, occupations = (t(n) for n in ("movie_catalog", "viewers", "occupations"))
     orders, customers, lines, reviews, products = (
         t(n) for n in ("shop_orders", "shop_customers", "order_lines", "order_reviews", "products")
     )
 
     def tokens() -> DataFrame:
-        return V.cleaned_tokens(t("hotel_reviews"), t("stop_words"))
+        return V.tokens_of_cleaned(cleaned)
 
     return {
         "ratings_by_movie": lambda: R.ratings_by_movie(ratings, catalog),
@@ -47,7 +50,6 @@ def _tabular(t: TableReader) -> dict[str, Callable[[], DataFrame]]:
         "ratings_by_year": lambda: R.ratings_by_year(ratings),
         "ratings_user_activity": lambda: R.ratings_user_activity(ratings),
         "ratings_orphans": lambda: R.ratings_orphans(ratings, catalog, viewers),
-        "reviews_clean": lambda: V.reviews_clean(t("hotel_reviews"), t("stop_words")),
         "reviews_top_words": lambda: V.reviews_top_words(tokens()),
         "reviews_by_category": lambda: V.reviews_by_category(tokens()),
         "reviews_by_aspect": lambda: V.reviews_by_aspect(tokens()),
@@ -72,8 +74,8 @@ def _tabular(t: TableReader) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _text(t: TableReader) -> dict[str, Callable[[], DataFrame]]:
-    ratings, catalog, viewers = (t(n) for n in ("movie_ratings", "movie_catalog", "viewers"))
+def _text(t: TableReader, ratings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    catalog, viewers = (t(n) for n in ("movie_catalog", "viewers"))
     return {
         "export_ratings_key_value": lambda: P.export_ratings_key_value(ratings, catalog),
         "ratings_gender_wide_report": lambda: P.ratings_gender_wide_report(ratings, viewers, catalog),
@@ -92,15 +94,25 @@ def run_reports(spark: SparkSession, root: str, out: str | None = None) -> DataF
         return read_table(spark, root, name)
 
     written: list[tuple[str, str, str]] = []
-    for name, build in _tabular(t).items():
+    # Type the ratings once; every ratings report reads the stored facts.
+    facts_path = f"{base}/rating_facts"
+    R.rating_facts(t("movie_ratings")).write.mode("errorifexists").parquet(facts_path)
+    written.append(("rating_facts", facts_path, "parquet"))
+    facts = spark.read.parquet(facts_path)
+    # Clean the reviews once, stored as ';' text with comma-joined words; the rankings read it back.
+    cleaned_path = f"{base}/reviews_clean"
+    store_cleaned_reviews(V.reviews_clean(t("hotel_reviews"), t("stop_words")), cleaned_path)
+    written.append(("reviews_clean", cleaned_path, "text"))
+    cleaned = read_cleaned_reviews(spark, cleaned_path)
+    for name, build in _tabular(t, facts, cleaned).items():
         path = f"{base}/{name}"
         build().write.mode("errorifexists").parquet(path)
         written.append((name, path, "parquet"))
-    for name, build in _text(t).items():
+    for name, build in _text(t, facts).items():
         path = f"{base}/{name}"
         write_lines(build(), "line", path)
         written.append((name, path, "text"))
-    report = P.ratings_report(t("movie_ratings"), t("movie_catalog"))
+    report = P.ratings_report(facts, t("movie_catalog"))
     path = f"{base}/ratings_report"
     write_ordered_file(report, "line", [F.col("line_no")], path)
     written.append(("ratings_report", path, "text"))

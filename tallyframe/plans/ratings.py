@@ -43,13 +43,23 @@ def typed_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def is_typed(ratings: DataFrame) -> bool:
+    """True for facts already produced by ``rating_facts`` (numeric rating), False for raw text rows."""
+    return dict(ratings.dtypes).get("rating") == "double"
+
+
 def rating_facts(ratings: DataFrame) -> DataFrame:
     """Every input row, typed, with ``rating`` NULL unless the row counts.
 
     Aggregates over these facts use NULL-skipping ``sum``/``count`` and drop groups whose count
     is zero afterwards. This parses each row once in one projection; filtering first would let
     the optimizer copy the parsing expressions into the filter and evaluate them twice.
+
+    Every analysis here accepts either raw rating rows or these facts, so a pipeline can type a
+    large ratings table once, store it, and run many reports over the stored facts.
     """
+    if is_typed(ratings):
+        return ratings.select("user_id", "movie_id", "rating", "ts")
     typed = typed_ratings(ratings)
     counts = non_empty(typed["user_id"]) & non_empty(typed["movie_id"])
     return typed.select("user_id", "movie_id", F.when(counts, F.col("rating")).alias("rating"), "ts")
@@ -62,6 +72,8 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
 
 def rejected_ratings(ratings: DataFrame) -> DataFrame:
     """The raw input rows that do not count, values untouched."""
+    if is_typed(ratings):
+        return ratings.where(F.col("rating").isNull())
     cond = non_empty(trim_outer("user_id")) & non_empty(trim_outer("movie_id")) & finite_number("rating").isNotNull()
     return ratings.where(~F.coalesce(cond, F.lit(False)))
 
