@@ -24,6 +24,10 @@ EXACT_BELOW = 1000
 # Candidate tokens nominated by the frequent-items sketch, and the items it tracks per task.
 TOP_CANDIDATES = 64
 TRACKED_ITEMS = 65536
+# The sketch is exact while the distinct tokens stay under half the tracked items; the HLL
+# estimate of that count gets a 10% margin.
+SKETCH_EXACT_SHARE = 0.5
+SKETCH_MARGIN = 1.1
 
 
 def _hll(col: str, lg_k: int) -> F.Column:
@@ -64,17 +68,30 @@ def approx_distinct_raters_by_movie(ratings: DataFrame, exact_below: int = EXACT
 def approx_top_words(tokens: DataFrame, k: int = V.TOP_K, candidates: int = TOP_CANDIDATES) -> DataFrame:
     """(word, freq): the ``k`` commonest tokens of rows with a category and an aspect.
 
-    A frequent-items sketch (bounded memory per task, merged across tasks) nominates
-    ``candidates`` tokens; their frequencies are then counted exactly in one more pass that
-    keeps only tokens of that small, bounded list.
+    One pass builds a frequent-items sketch (bounded memory per task, merged across tasks)
+    and an HLL estimate of the number of distinct tokens. While the distinct count stays well
+    under the items the sketch tracks, the sketch never discards an item, so its top
+    ``candidates`` are the true ones; their frequencies are then counted exactly in a pass that
+    keeps only that short list. Past that size the sketch could miss a token, so the exact
+    grouped count is used instead. Only the one-row sketch result reaches the driver.
     """
     labelled = tokens.where(F.col("category").isNotNull() & F.col("aspect").isNotNull()).select("word")
-    sketch = labelled.agg(F.expr(f"approx_top_k(word, {candidates}, {TRACKED_ITEMS})").alias("top"))
-    nominated = sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"))
+    summary = labelled.agg(
+        F.expr(f"approx_top_k(word, {candidates}, {TRACKED_ITEMS})").alias("top"),
+        _hll("word", RATER_LG_K).alias("distinct_words"),
+    ).first()
+    order = [F.col("freq").desc(), F.col("word").asc()]
+    if summary is None or summary["distinct_words"] is None:
+        return labelled.groupBy("word").agg(F.count(F.lit(1)).alias("freq")).orderBy(*order).limit(k)
+    if summary["distinct_words"] * SKETCH_MARGIN > TRACKED_ITEMS * SKETCH_EXACT_SHARE:
+        counted = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+        return counted.orderBy(*order).limit(k)
+    spark = tokens.sparkSession
+    nominated = spark.createDataFrame([(t["item"],) for t in summary["top"]], "word string")
     exact = labelled.join(F.broadcast(nominated), "word", "left_semi").groupBy("word").agg(
         F.count(F.lit(1)).alias("freq")
     )
-    return exact.orderBy(F.col("freq").desc(), F.col("word").asc()).limit(k)
+    return exact.orderBy(*order).limit(k)
 
 
 def approx_entity_counts_from_tables(spark, root):

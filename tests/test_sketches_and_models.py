@@ -54,3 +54,11 @@ def test_review_score_model_covers_every_valid_review(spark, tmp_folder):
     valid = commerce.commerce_review_scores_clean_from_tables(spark, data_dir("sf0.01")).count()
     assert out.count() == valid
     assert out.where((F.col("predicted") < 1) | (F.col("predicted") > 5)).count() == 0
+
+
+def test_top_words_fall_back_to_exact_count_past_sketch_capacity(spark, monkeypatch):
+    root = data_dir("sf0.01")
+    monkeypatch.setattr(approx, "TRACKED_ITEMS", 64)
+    got = [(r.word, r.freq) for r in approx.approx_top_words_from_tables(spark, root).collect()]
+    want = [(r.word, r.freq) for r in reviews.reviews_top_words_from_tables(spark, root).orderBy("position").collect()]
+    assert got == want
