@@ -21,7 +21,7 @@ from tallyframe.functions.dates import epoch_day, epoch_utc_year, year_of_epoch_
 from tallyframe.functions.numbers import finite_number, integer_number, mean_of
 from tallyframe.functions.text import count_char, first_field, last_field, middle_field, non_empty, split_trimmed, trim_outer
 from tallyframe.operators.aggregates import one_row
-from tallyframe.operators.joins import latest_per_key
+from tallyframe.operators.joins import latest_per_key, lookup_with_default
 from tallyframe.operators.ranking import number_rows, number_small
 from tallyframe.sources.tables import read_tables
 
@@ -33,14 +33,19 @@ GENRE_SEPARATOR = r"\|"
 # ---------------------------------------------------------------- parsing
 
 
-def typed_ratings(ratings: DataFrame) -> DataFrame:
-    """Every input row with trimmed ids, the rating as a finite number or NULL, and ts as seconds."""
-    return ratings.select(
+def typed_rating_columns() -> list[F.Column]:
+    """Typed (user_id, movie_id, rating, ts) expressions over the raw text fields of a rating row."""
+    return [
         trim_outer("user_id").alias("user_id"),
         trim_outer("movie_id").alias("movie_id"),
         finite_number("rating").alias("rating"),
         integer_number("ts").alias("ts"),
-    )
+    ]
+
+
+def typed_ratings(ratings: DataFrame) -> DataFrame:
+    """Every input row with trimmed ids, the rating as a finite number or NULL, and ts as seconds."""
+    return ratings.select(*typed_rating_columns())
 
 
 def is_typed(ratings: DataFrame) -> bool:
@@ -156,11 +161,8 @@ def ratings_by_movie(ratings: DataFrame, catalog: DataFrame, unknown_title: str
     Movies missing from the catalogue are kept with ``unknown_title``; unrated movies are absent.
     """
     stats = movie_stats(rating_facts(ratings))
-    return stats.join(_titles(catalog), "movie_id", "left").select(
-        "movie_id",
-        F.coalesce("title", F.lit(unknown_title)).alias("title"),
-        mean_of("rating_sum", "n_ratings").alias("avg_rating"),
-        "n_ratings",
+    return lookup_with_default(stats, _titles(catalog), "movie_id", "title", unknown_title).select(
+        "movie_id", "title", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "n_ratings"
     )
 
 
@@ -239,8 +241,8 @@ def ratings_by_gender(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame
     """(movie_id, gender, avg_rating, title) per observed pair; gender exactly as stored."""
     per = _counted_groups(_rated_by_viewers(ratings, viewers, "gender"), "movie_id", "gender")
     return (
-        per.join(_titles(catalog), "movie_id", "left")
-        .select("movie_id", "gender", mean_of("rating_sum", "n_ratings").alias("avg_rating"), F.coalesce("title", F.lit(UNKNOWN)).alias("title"))
+        lookup_with_default(per, _titles(catalog), "movie_id", "title", UNKNOWN)
+        .select("movie_id", "gender", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "title")
         .orderBy("movie_id", "gender")
     )
 
@@ -294,8 +296,8 @@ def ratings_by_age(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame) -
     rated = _rated_by_viewers(ratings, viewers, "band_closed_left")
     per = _counted_groups(rated, "movie_id", F.col("band_closed_left").alias("age_group"))
     return (
-        per.join(_titles(catalog), "movie_id", "left")
-        .select("movie_id", "age_group", mean_of("rating_sum", "n_ratings").alias("avg_rating"), F.coalesce("title", F.lit(UNKNOWN)).alias("title"))
+        lookup_with_default(per, _titles(catalog), "movie_id", "title", UNKNOWN)
+        .select("movie_id", "age_group", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "title")
         .orderBy("movie_id", "age_group")
     )
 
@@ -391,10 +393,6 @@ def _read(spark, root, *names):
     return read_tables(spark, root, *names)
 
 
-def ingest_movie_catalog_from_tables(spark, root):
-    return movie_catalog(*_read(spark, root, "movie_catalog"))
-
-
 def movie_genres_from_tables(spark, root):
     return movie_genres(*_read(spark, root, "movie_catalog"))
 
@@ -403,10 +401,6 @@ def ingest_viewers_from_tables(spark, root):
     return typed_viewers(*_read(spark, root, "viewers"))
 
 
-def ingest_ratings_from_tables(spark, root):
-    return counted_ratings(*_read(spark, root, "movie_ratings"))
-
-
 def ratings_by_movie_from_tables(spark, root):
     return ratings_by_movie(*_read(spark, root, "movie_ratings", "movie_catalog"))
 

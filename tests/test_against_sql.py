@@ -8,6 +8,7 @@ from tallyframe.plans import (
     commerce,
     commerce_sql,
     exchange,
+    ingest,
     ratings,
     ratings_sql,
     reports,
@@ -20,6 +21,7 @@ from tests.helpers import bag, duckdb_rows
 
 FAMILIES = [
     (ratings, ratings_sql),
+    (ingest, ratings_sql),
     (commerce, commerce_sql),
     (reviews, reviews_sql),
     (reports, reports_sql),
