@@ -41,3 +41,16 @@ def remove_matching(df: DataFrame, stop: DataFrame, col: str, stop_col: str) ->
     """Rows of ``df`` whose ``col`` equals no value of ``stop_col``; repeats of ``df`` survive."""
     keys = stop.select(F.col(stop_col).alias(col)).where(F.col(col).isNotNull()).distinct()
     return df.join(keys, col, "left_anti")
+
+
+# Largest dimension, in rows, that is broadcast on purpose (a few hundred bytes per row at most).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` is small enough to copy to every task, judged by its row count.
+
+    Counting a Parquet dimension reads only file footers, so the check costs no scan.
+    """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return dim.count() <= limit

@@ -21,7 +21,7 @@ from tallyframe.functions.dates import epoch_day, epoch_utc_year, year_of_epoch_
 from tallyframe.functions.numbers import finite_number, integer_number, mean_of
 from tallyframe.functions.text import count_char, first_field, last_field, middle_field, non_empty, split_trimmed, trim_outer
 from tallyframe.operators.aggregates import one_row
-from tallyframe.operators.joins import latest_per_key, lookup_with_default
+from tallyframe.operators.joins import fits_broadcast, latest_per_key, lookup_with_default
 from tallyframe.operators.ranking import number_rows, number_small
 from tallyframe.sources.tables import read_tables
 
@@ -230,16 +230,34 @@ def ratings_by_genre_year(ratings: DataFrame, catalog: DataFrame, unmatched: str
 
 
 def _rated_by_viewers(ratings: DataFrame, viewers: DataFrame, *cols: str) -> DataFrame:
-    """Rating facts of known viewers with the listed viewer columns (inner join on trimmed id).
+    """(user_id, movie_id, rating_sum, n_ratings, cols...) for ratings of known viewers.
 
-    Ratings that do not count keep a NULL rating and are skipped by the aggregates after the join.
+    The viewer table is checked by size first. A table that fits is broadcast and every rating
+    row is looked up where it is, with no shuffle of the ratings. A larger one needs a shuffle
+    join on user id; the ratings are then first reduced to one row per (user, movie) by map-side
+    partial aggregation, so a user holding a large share of all ratings brings at most one row
+    per movie into the join.
     """
-    return rating_facts(ratings).join(typed_viewers(viewers).select("user_id", *cols), "user_id")
+    people = typed_viewers(viewers).select("user_id", *cols)
+    facts = rating_facts(ratings)
+    if fits_broadcast(viewers):
+        rows = facts.select(
+            "user_id", "movie_id", F.col("rating").alias("rating_sum"),
+            F.when(F.col("rating").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("n_ratings"),
+        )
+        return rows.join(F.broadcast(people), "user_id")
+    return _counted_groups(facts, "user_id", "movie_id").join(people, "user_id")
+
+
+def _pair_groups(rated: DataFrame, *keys) -> DataFrame:
+    """(keys..., rating_sum, n_ratings) summed over rows or pairs; groups without a counted rating drop."""
+    per = rated.groupBy(*keys).agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
+    return per.where(F.col("n_ratings") > 0)
 
 
 def ratings_by_gender(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame) -> DataFrame:
     """(movie_id, gender, avg_rating, title) per observed pair; gender exactly as stored."""
-    per = _counted_groups(_rated_by_viewers(ratings, viewers, "gender"), "movie_id", "gender")
+    per = _pair_groups(_rated_by_viewers(ratings, viewers, "gender"), "movie_id", "gender")
     return (
         lookup_with_default(per, _titles(catalog), "movie_id", "title", UNKNOWN)
         .select("movie_id", "gender", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "title")
@@ -256,10 +274,10 @@ def ratings_by_gender_wide(
     """
     rated = _rated_by_viewers(ratings, viewers, "gender").where(F.col("gender").isin("M", "F"))
     per = rated.groupBy("movie_id").agg(
-        F.sum(F.when(F.col("gender") == "M", F.col("rating"))).alias("ms"),
-        F.count(F.when(F.col("gender") == "M", F.col("rating"))).alias("mn"),
-        F.sum(F.when(F.col("gender") == "F", F.col("rating"))).alias("fs"),
-        F.count(F.when(F.col("gender") == "F", F.col("rating"))).alias("fn"),
+        F.sum(F.when(F.col("gender") == "M", F.col("rating_sum"))).alias("ms"),
+        F.sum(F.when(F.col("gender") == "M", F.col("n_ratings"))).alias("mn"),
+        F.sum(F.when(F.col("gender") == "F", F.col("rating_sum"))).alias("fs"),
+        F.sum(F.when(F.col("gender") == "F", F.col("n_ratings"))).alias("fn"),
     )
     return _titles(catalog).join(per, "movie_id", "left").select(
         "movie_id",
@@ -282,8 +300,8 @@ def ratings_by_age_wide(ratings: DataFrame, viewers: DataFrame, catalog: DataFra
     aggs = []
     for label, name in AGE_WIDE_COLUMNS:
         aggs += [
-            F.sum(F.when(band == label, F.col("rating"))).alias(f"{name}_s"),
-            F.count(F.when(band == label, F.col("rating"))).alias(f"{name}_n"),
+            F.sum(F.when(band == label, F.col("rating_sum"))).alias(f"{name}_s"),
+            F.sum(F.when(band == label, F.col("n_ratings"))).alias(f"{name}_n"),
         ]
     per = rated.groupBy("movie_id").agg(*aggs)
     return _titles(catalog).join(per, "movie_id", "left").select(
@@ -294,7 +312,7 @@ def ratings_by_age_wide(ratings: DataFrame, viewers: DataFrame, catalog: DataFra
 def ratings_by_age(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame) -> DataFrame:
     """(movie_id, age_group, avg_rating, title) per observed pair; left-closed bands plus Unknown."""
     rated = _rated_by_viewers(ratings, viewers, "band_closed_left")
-    per = _counted_groups(rated, "movie_id", F.col("band_closed_left").alias("age_group"))
+    per = _pair_groups(rated, "movie_id", F.col("band_closed_left").alias("age_group"))
     return (
         lookup_with_default(per, _titles(catalog), "movie_id", "title", UNKNOWN)
         .select("movie_id", "age_group", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "title")

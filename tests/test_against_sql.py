@@ -46,3 +46,20 @@ def test_query_matches_sql(spark, tables, query, statement):
     want = bag(duckdb_rows(root, statement))
     assert got == want, (sum(got.values()), sum(want.values()), list((got - want).elements())[:3], list((want - got).elements())[:3])
 
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (ratings.ratings_by_gender_from_tables, ratings_sql.RATINGS_BY_GENDER_SQL),
+        (ratings.ratings_by_gender_wide_from_tables, ratings_sql.RATINGS_BY_GENDER_WIDE_SQL),
+        (ratings.ratings_by_age_from_tables, ratings_sql.RATINGS_BY_AGE_SQL),
+        (ratings.ratings_by_age_wide_from_tables, ratings_sql.RATINGS_BY_AGE_WIDE_SQL),
+    ],
+)
+def test_viewer_joins_without_broadcast(spark, monkeypatch, query, statement):
+    from tallyframe.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    root = data_dir("odd")
+    assert bag(query(spark, root).collect()) == bag(duckdb_rows(root, statement))
