@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest dimension, in rows, that is broadcast on purpose (a few hundred bytes per row at most).
+BROADCAST_MAX_ROWS = 2_000_000
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
     """One row per key: the values of ``cols`` from the row with the greatest ``order``.
@@ -38,15 +41,17 @@ def lookup_with_default(
 
 
 def remove_matching(df: DataFrame, stop: DataFrame, col: str, stop_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` equals no value of ``stop_col``; repeats of ``df`` survive."""
+    """Rows of ``df`` whose ``col`` equals no value of ``stop_col``; repeats of ``df`` survive.
+
+    A stop list that passes the size check is broadcast, so the rows are filtered where they
+    are; a larger one is joined by shuffle (adaptive execution splits a very common value).
+    """
     keys = stop.select(F.col(stop_col).alias(col)).where(F.col(col).isNotNull()).distinct()
+    if fits_broadcast(stop):
+        keys = F.broadcast(keys)
     return df.join(keys, col, "left_anti")
 
 
-# Largest dimension, in rows, that is broadcast on purpose (a few hundred bytes per row at most).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``dim`` is small enough to copy to every task, judged by its row count.
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregates import one_row
+from tallyframe.operators.joins import fits_broadcast
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import read_tables
+from tallyframe.workspace import checkpoint_root
 
 # log2 of the HLL register count: 2^16 registers give a relative standard error near 0.4%.
 ENTITY_LG_K = 16
@@ -48,11 +50,17 @@ def approx_distinct_raters_by_movie(ratings: DataFrame, exact_below: int = EXACT
 
     One HLL sketch per movie is built with map-side partial aggregation, so a movie holding a
     large share of all ratings costs one sketch per task. Movies whose estimate is below
-    ``exact_below`` are recounted exactly over their own (few) ratings.
+    ``exact_below`` are recounted exactly over their own (few) ratings; their list is broadcast
+    after a size check, so the ratings of popular movies are dropped where they are read and
+    never shuffled for the recount.
     """
     pairs = R.counted_ratings(ratings).select("movie_id", "user_id")
-    estimated = pairs.groupBy("movie_id").agg(_hll("user_id", RATER_LG_K).alias("estimate"))
+    checkpoint_root(ratings.sparkSession)
+    # One row per movie, fixed once computed: both the small-movie list and the result use it.
+    estimated = pairs.groupBy("movie_id").agg(_hll("user_id", RATER_LG_K).alias("estimate")).checkpoint(eager=True)
     small = estimated.where(F.col("estimate") < exact_below).select("movie_id")
+    if fits_broadcast(small):
+        small = F.broadcast(small)
     exact = (
         pairs.join(small, "movie_id", "left_semi")
         .groupBy("movie_id", "user_id")

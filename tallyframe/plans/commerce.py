@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import in_year
 from tallyframe.functions.numbers import MONEY, decimal_number, mean_of, money, round_half_up
 from tallyframe.operators.aggregates import one_row
+from tallyframe.operators.joins import fits_broadcast
 from tallyframe.operators.ranking import number_rows, number_small
 from tallyframe.sources.tables import read_tables
 
@@ -85,15 +86,20 @@ def commerce_orders_by_month(orders: DataFrame) -> DataFrame:
 
 
 def commerce_subscriber_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """(subscriber_id, n_orders, first_purchase) over all transaction ids of each subscriber."""
-    joined = orders.select("order_id", "customer_trx_id", "order_purchase_timestamp").join(
+    """(subscriber_id, n_orders, first_purchase) over all transaction ids of each subscriber.
+
+    Order ids are unique in the order table, so distinct orders of a subscriber are the sum of
+    its transaction ids' order counts; orders are reduced per transaction id before the
+    customer join, so a customer with very many orders brings one row into it.
+    """
+    per_trx = orders.groupBy("customer_trx_id").agg(
+        F.count("order_id").alias("n"), F.min("order_purchase_timestamp").alias("t")
+    )
+    joined = per_trx.join(
         customers.where(F.col("subscriber_id").isNotNull()).select("customer_trx_id", "subscriber_id"),
         "customer_trx_id",
     )
-    per_order = joined.groupBy("subscriber_id", "order_id").agg(F.min("order_purchase_timestamp").alias("t"))
-    return per_order.groupBy("subscriber_id").agg(
-        F.count("order_id").alias("n_orders"), F.min("t").alias("first_purchase")
-    )
+    return joined.groupBy("subscriber_id").agg(F.sum("n").alias("n_orders"), F.min("t").alias("first_purchase"))
 
 
 # ---------------------------------------------------------------- reviews
@@ -175,10 +181,22 @@ def commerce_category_revenue(
     """
     ts_type = orders.schema["order_purchase_timestamp"].dataType
     in_year_orders = orders.where(in_year("order_purchase_timestamp", year, ts_type)).select("order_id")
-    kept = lines.join(in_year_orders, "order_id", "left_semi")
-    per_product = kept.groupBy("product_id").agg(
-        F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("n_lines")
-    )
+    if fits_broadcast(orders):
+        kept = lines.join(F.broadcast(in_year_orders), "order_id", "left_semi")
+        per_product = kept.groupBy("product_id").agg(
+            F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("n_lines")
+        )
+    else:
+        # A shuffle join on order id: reduce lines per (order, product) first, so an order
+        # holding many repeated lines enters the join with one row per product.
+        per_order_product = lines.groupBy("order_id", "product_id").agg(
+            F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("n_lines")
+        )
+        per_product = (
+            per_order_product.join(in_year_orders, "order_id", "left_semi")
+            .groupBy("product_id")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("n_lines").alias("n_lines"))
+        )
     out = _category_totals(per_product, products).select(
         "product_category_name", F.col("revenue").cast(MONEY).alias("total_revenue")
     )

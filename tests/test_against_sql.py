@@ -63,3 +63,15 @@ def test_viewer_joins_without_broadcast(spark, monkeypatch, query, statement):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     root = data_dir("odd")
     assert bag(query(spark, root).collect()) == bag(duckdb_rows(root, statement))
+
+
+def test_category_revenue_without_broadcast(spark, monkeypatch):
+    from tallyframe.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    for tables in ("sf0.01", "odd"):
+        root = data_dir(tables)
+        got = bag(commerce.commerce_category_revenue_from_tables(spark, root).collect())
+        assert got == bag(duckdb_rows(root, commerce_sql.COMMERCE_CATEGORY_REVENUE_SQL))
+        cleaned = bag(reviews.reviews_clean_from_tables(spark, root).collect())
+        assert cleaned == bag(duckdb_rows(root, reviews_sql.REVIEWS_CLEAN_SQL))
