@@ -24,6 +24,7 @@ from tallyframe.operators.aggregates import one_row
 from tallyframe.operators.joins import fits_broadcast, latest_per_key, lookup_with_default
 from tallyframe.operators.ranking import number_rows, number_small
 from tallyframe.sources.tables import read_tables
+from tallyframe.workspace import checkpoint_root
 
 UNKNOWN = "Unknown"
 MIN_RATINGS = 5
@@ -384,9 +385,20 @@ def ratings_user_activity(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_orphans(ratings: DataFrame, catalog: DataFrame, viewers: DataFrame) -> DataFrame:
-    """One row of data-quality counts over counted ratings, the catalogue and the viewers."""
-    facts = rating_facts(ratings)
-    stats = movie_stats(facts).select("movie_id", "n_ratings")
+    """One row of data-quality counts over counted ratings, the catalogue and the viewers.
+
+    One grouping-sets aggregate computes the counts per movie, per user and overall in a
+    single scan and shuffle of the ratings and is checkpointed; the movie rows meet the
+    catalogue, the user rows the viewers, and the overall row gives the rejected rows.
+    """
+    g = F.grouping_id().alias("g")
+    sets = rating_facts(ratings).groupingSets([["movie_id"], ["user_id"], []], "movie_id", "user_id")
+    checkpoint_root(ratings.sparkSession)
+    # One row per movie, per user and overall; stored once so the three branches below read it
+    # instead of each planning its own scan of the ratings.
+    counts = sets.agg(F.count("rating").alias("n"), F.count(F.lit(1)).alias("rows"), g).checkpoint(eager=True)
+    # grouping_id: 1 = per movie (user_id rolled up), 2 = per user, 3 = overall.
+    stats = counts.where((F.col("g") == 1) & (F.col("n") > 0)).select("movie_id", F.col("n").alias("n_ratings"))
     movies = movie_catalog(catalog).select("movie_id", F.lit(True).alias("_cat"))
     by_movie = stats.join(movies, "movie_id", "full")
     movie_part = by_movie.agg(
@@ -394,12 +406,12 @@ def ratings_orphans(ratings: DataFrame, catalog: DataFrame, viewers: DataFrame)
         F.count(F.when(F.col("_cat").isNull(), F.lit(1))).alias("orphan_movies"),
         F.count(F.when(F.col("n_ratings").isNull(), F.lit(1))).alias("unrated_movies"),
     )
-    per_user = _counted_groups(facts, "user_id").select("user_id", F.col("n_ratings").alias("n"))
+    per_user = counts.where((F.col("g") == 2) & (F.col("n") > 0)).select("user_id", "n")
     known = typed_viewers(viewers).select("user_id").distinct()
     unknown_users = per_user.join(known, "user_id", "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_user_ratings")
     )
-    rejected = facts.agg((F.count(F.lit(1)) - F.count("rating")).alias("rejected_rows"))
+    rejected = counts.where(F.col("g") == 3).agg(F.coalesce(F.sum(F.col("rows") - F.col("n")), F.lit(0)).alias("rejected_rows"))
     row = one_row(movie_part, unknown_users, rejected)
     return row.select("orphan_movie_ratings", "orphan_movies", "unknown_user_ratings", "unrated_movies", "rejected_rows")
 
