@@ -20,7 +20,7 @@ from tallyframe.functions.bands import age_band_closed_left, age_band_closed_rig
 from tallyframe.functions.dates import epoch_day, epoch_utc_year, year_of_epoch_day
 from tallyframe.functions.numbers import finite_number, integer_number, mean_of
 from tallyframe.functions.text import count_char, first_field, last_field, middle_field, non_empty, split_trimmed, trim_outer
-from tallyframe.operators.aggregates import one_row
+from tallyframe.operators.aggregates import one_row, pivot_means
 from tallyframe.operators.joins import fits_broadcast, latest_per_key, lookup_with_default
 from tallyframe.operators.ranking import number_rows, number_small
 from tallyframe.sources.tables import read_tables
@@ -29,6 +29,9 @@ from tallyframe.workspace import checkpoint_root
 UNKNOWN = "Unknown"
 MIN_RATINGS = 5
 GENRE_SEPARATOR = r"\|"
+# Wide-report columns: the value of the grouping column and the output column it fills.
+GENDER_WIDE_COLUMNS = (("M", "male_avg"), ("F", "female_avg"))
+AGE_WIDE_COLUMNS = (("0-18", "age_0_18"), ("18-35", "age_18_35"), ("35-50", "age_35_50"), ("50+", "age_50_plus"))
 
 
 # ---------------------------------------------------------------- parsing
@@ -274,21 +277,12 @@ def ratings_by_gender_wide(
     Only genders exactly ``M`` and ``F`` count.
     """
     rated = _rated_by_viewers(ratings, viewers, "gender").where(F.col("gender").isin("M", "F"))
-    per = rated.groupBy("movie_id").agg(
-        F.sum(F.when(F.col("gender") == "M", F.col("rating_sum"))).alias("ms"),
-        F.sum(F.when(F.col("gender") == "M", F.col("n_ratings"))).alias("mn"),
-        F.sum(F.when(F.col("gender") == "F", F.col("rating_sum"))).alias("fs"),
-        F.sum(F.when(F.col("gender") == "F", F.col("n_ratings"))).alias("fn"),
-    )
+    per = pivot_means(rated, ["movie_id"], "gender", GENDER_WIDE_COLUMNS, "rating_sum", "n_ratings")
     return _titles(catalog).join(per, "movie_id", "left").select(
-        "movie_id",
-        "title",
-        F.coalesce(mean_of("ms", "mn"), F.lit(fill)).alias("male_avg"),
-        F.coalesce(mean_of("fs", "fn"), F.lit(fill)).alias("female_avg"),
+        "movie_id", "title", *[F.coalesce(name, F.lit(fill)).alias(name) for _, name in GENDER_WIDE_COLUMNS]
     )
 
 
-AGE_WIDE_COLUMNS = (("0-18", "age_0_18"), ("18-35", "age_18_35"), ("35-50", "age_35_50"), ("50+", "age_50_plus"))
 
 
 def ratings_by_age_wide(ratings: DataFrame, viewers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -297,16 +291,9 @@ def ratings_by_age_wide(ratings: DataFrame, viewers: DataFrame, catalog: DataFra
     Right-closed bands; ratings by viewers without a readable age are dropped; empty cells are NULL.
     """
     rated = _rated_by_viewers(ratings, viewers, "band_closed_right").where(F.col("band_closed_right").isNotNull())
-    band = F.col("band_closed_right")
-    aggs = []
-    for label, name in AGE_WIDE_COLUMNS:
-        aggs += [
-            F.sum(F.when(band == label, F.col("rating_sum"))).alias(f"{name}_s"),
-            F.sum(F.when(band == label, F.col("n_ratings"))).alias(f"{name}_n"),
-        ]
-    per = rated.groupBy("movie_id").agg(*aggs)
+    per = pivot_means(rated, ["movie_id"], "band_closed_right", AGE_WIDE_COLUMNS, "rating_sum", "n_ratings")
     return _titles(catalog).join(per, "movie_id", "left").select(
-        "movie_id", "title", *[mean_of(f"{n}_s", f"{n}_n").alias(n) for _, n in AGE_WIDE_COLUMNS]
+        "movie_id", "title", *[name for _, name in AGE_WIDE_COLUMNS]
     )
 
 
