@@ -111,3 +111,25 @@ def test_incremental_review_cleaning_merges_by_key(spark, tmp_folder):
     got = I.reviews_clean_incremental(spark, src, stop, os.path.join(tmp_folder, "w")).collect()
     want = V.reviews_clean(spark.createDataFrame(rows, schema), stop).collect()
     assert {r.id: sorted(r.words) for r in got} == {r.id: sorted(r.words) for r in want} == {"1": ["a", "a", "b", "c"]}
+
+
+def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, tmp_folder):
+    schema = RAW_SCHEMAS["movie_ratings"]
+    source, work = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "w")
+    catalog = spark.createDataFrame(CATALOG, "line_no bigint, line string")
+    for i in range(0, len(RATINGS), 2):
+        _publish(spark, RATINGS[i : i + 2], schema, source)
+    A.stream_ratings_by_movie(spark, source, catalog, work)
+    I.ingest_ratings_incremental(spark, source, os.path.join(tmp_folder, "i"))
+    # Forget that the last micro-batch committed, as if the job died right after writing it.
+    for job_dir in (work, os.path.join(tmp_folder, "i")):
+        commits = os.path.join(job_dir, "checkpoint", "commits")
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, name)):
+                os.remove(os.path.join(commits, name))
+    whole = spark.createDataFrame(RATINGS, schema)
+    again = A.stream_ratings_by_movie(spark, source, catalog, work)
+    assert bag(again.collect()) == bag(R.ratings_by_movie(whole, catalog).collect())
+    typed = I.ingest_ratings_incremental(spark, source, os.path.join(tmp_folder, "i"))
+    assert bag(typed.collect()) == bag(R.counted_ratings(whole).collect())
