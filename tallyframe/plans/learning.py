@@ -129,13 +129,12 @@ def review_score_from_text(spark: SparkSession, reviews: DataFrame, folder: str)
     model = pipeline.fit(rows.where(~F.col("held_out")))
     predicted = F.least(F.greatest(F.col("prediction"), F.lit(C.MIN_SCORE)), F.lit(C.MAX_SCORE))
     out = model.transform(rows).select("review_id", "order_id", "score", predicted.alias("predicted"), "held_out")
-    train_mean = rows.where(~F.col("held_out")).agg(F.avg("score").alias("m"))
+    train_mean = rows.where(~F.col("held_out")).agg(F.avg("score")).first()[0]
     metrics = (
         out.where(F.col("held_out"))
-        .join(F.broadcast(train_mean), how="left")
         .agg(
             F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("score"), 2))).alias("rmse"),
-            F.sqrt(F.avg(F.pow(F.col("m") - F.col("score"), 2))).alias("mean_predictor_rmse"),
+            F.sqrt(F.avg(F.pow(F.lit(train_mean) - F.col("score"), 2))).alias("mean_predictor_rmse"),
             F.avg((F.round("predicted") == F.round("score")).cast("double")).alias("rounded_accuracy"),
         )
         .first()
@@ -187,16 +186,13 @@ def rating_matrix_factorization(
         coldStartStrategy="nan", nonnegative=True, checkpointInterval=5, seed=7,
     )
     model = Pipeline(stages=[als]).fit(train)
-    global_mean = train.agg(F.avg("rating").alias("g"))
+    global_mean = train.agg(F.avg("rating")).first()[0]
     movie_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("mm"))
     held = model.transform(indexed.where(F.col("held_out")))
-    out = (
-        held.join(movie_mean, "movie_id", "left")
-        .join(F.broadcast(global_mean), how="left")
-        .select(
-            "user_id", "movie_id", "rating",
-            F.when(~F.isnan("prediction"), F.col("prediction")).otherwise(F.coalesce("mm", "g")).alias("predicted"),
-        )
+    fallback = F.coalesce(F.col("mm"), F.lit(global_mean))
+    out = held.join(movie_mean, "movie_id", "left").select(
+        "user_id", "movie_id", "rating",
+        F.when(~F.isnan("prediction"), F.col("prediction")).otherwise(fallback).alias("predicted"),
     )
     rmse = out.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))).alias("rmse")).first()["rmse"]
     _save(spark, model, folder, {"held_out_rmse": rmse})
