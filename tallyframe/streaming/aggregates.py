@@ -4,7 +4,9 @@ Each job keeps its aggregate in Spark's checkpointed state store (keyed by movie
 score or category, so the state is bounded by the number of keys, not by time). No watermark
 is set: late rows must still count in their own group, and the keyed state never needs to be
 dropped. Every micro-batch emits the new values of the keys it touched (update mode) into a
-batch-partitioned change table; the current result is the latest row per key.
+batch-partitioned change table; the current result is the latest row per key. Every
+``COMPACT_EVERY`` batches the latest rows are stored as a snapshot, so reading the result
+touches the snapshot and the few batches after it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,11 @@ from tallyframe.operators.ranking import number_small
 from tallyframe.plans import commerce as C
 from tallyframe.plans import ratings as R
 from tallyframe.sources.tables import RAW_SCHEMAS
-from tallyframe.streaming.tables import file_stream, path_exists, read_latest, run_available, write_batch
+from tallyframe.streaming.tables import compact, file_stream, path_exists, read_latest, run_available, write_batch
+
+# Batches between snapshots of a result's change table; reads then touch at most this many
+# batch partitions besides the newest snapshot.
+COMPACT_EVERY = 20
 
 
 def _keyed_result(
@@ -39,6 +45,7 @@ def _keyed_result(
     run_available(running, on_batch, f"{work}/checkpoint")
     if not path_exists(spark, result):
         return spark.createDataFrame([], empty_schema)
+    compact(spark, result, keys, COMPACT_EVERY)
     return read_latest(spark, result, keys)
 
 

@@ -38,17 +38,66 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | None = No
     return spark.read.schema(full).parquet(path).drop(BATCH)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the latest batch that wrote it (merge on read).
+def snapshot_root(path: str) -> str:
+    """Folder beside a change table that holds its compacted snapshots (``upto=<batch>``)."""
+    return f"{path.rstrip('/')}__snapshots"
 
-    A grouped ``max`` over a struct led by the batch id aggregates partially on the map side.
-    """
-    df = spark.read.parquet(path)
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest complete snapshot of the change table, if any."""
+    root = snapshot_root(path)
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = root_path.getFileSystem(conf)
+    done = []
+    for status in fs.listStatus(root_path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in df.columns if c not in keys and c != BATCH]
     latest = df.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_w"))
     return latest.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest batch that wrote it (merge on read).
+
+    Reads the newest snapshot plus only the batch partitions after it (partition pruning on
+    the batch id). A grouped ``max`` over a struct led by the batch id aggregates partially on
+    the map side.
+    """
+    changes = spark.read.parquet(path)
+    upto = latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{snapshot_root(path)}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
+        changes = changes.where(F.col(BATCH) > upto).unionByName(snapshot.select(*changes.columns))
+    return _latest_rows(changes, keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], every: int) -> int | None:
+    """Write a snapshot of the latest rows once ``every`` batches have arrived since the last one.
+
+    The snapshot is a new folder ``upto=<batch>``; earlier snapshots and batch partitions stay
+    where they are, and reads skip them. Returns the batch id of the snapshot written, if any.
+    """
+    newest = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    upto = latest_snapshot(spark, path)
+    if newest is None or newest - (upto if upto is not None else -1) < every:
+        return None
+    target = f"{snapshot_root(path)}/upto={newest}"
+    if path_exists(spark, target):
+        return None
+    read_latest(spark, path, keys).write.mode("errorifexists").parquet(target)
+    return newest
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -133,3 +133,16 @@ def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, tmp_folder):
     assert bag(again.collect()) == bag(R.ratings_by_movie(whole, catalog).collect())
     typed = I.ingest_ratings_incremental(spark, source, os.path.join(tmp_folder, "i"))
     assert bag(typed.collect()) == bag(R.counted_ratings(whole).collect())
+
+
+def test_compacted_results_stay_exact(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(A, "COMPACT_EVERY", 2)
+    schema = RAW_SCHEMAS["movie_ratings"]
+    source, work = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "w")
+    catalog = spark.createDataFrame(CATALOG, "line_no bigint, line string")
+    for i in range(len(RATINGS)):
+        _publish(spark, RATINGS[i : i + 1], schema, source)
+        got = A.stream_ratings_by_movie(spark, source, catalog, work)
+        want = R.ratings_by_movie(spark.createDataFrame(RATINGS[: i + 1], schema), catalog)
+        assert bag(got.collect()) == bag(want.collect())
+    assert any(n.startswith("upto=") for n in os.listdir(os.path.join(work, "result__snapshots")))
