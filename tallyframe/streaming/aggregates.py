@@ -21,7 +21,15 @@ from tallyframe.operators.ranking import number_small
 from tallyframe.plans import commerce as C
 from tallyframe.plans import ratings as R
 from tallyframe.sources.tables import RAW_SCHEMAS
-from tallyframe.streaming.tables import compact, file_stream, path_exists, read_latest, run_available, write_batch
+from tallyframe.streaming.tables import (
+    compact,
+    file_stream,
+    latest_rows,
+    path_exists,
+    read_latest,
+    run_available,
+    write_batch,
+)
 
 # Batches between snapshots of a result's change table; reads then touch at most this many
 # batch partitions besides the newest snapshot.
@@ -45,7 +53,7 @@ def _keyed_result(
     run_available(running, on_batch, f"{work}/checkpoint")
     if not path_exists(spark, result):
         return spark.createDataFrame([], empty_schema)
-    compact(spark, result, keys, COMPACT_EVERY)
+    compact(spark, result, lambda changes: latest_rows(changes, keys), COMPACT_EVERY)
     return read_latest(spark, result, keys)
 
 

@@ -13,7 +13,19 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import RAW_SCHEMAS
-from tallyframe.streaming.tables import BATCH, file_stream, path_exists, read_appended, run_available, write_batch
+from tallyframe.streaming.tables import (
+    BATCH,
+    compact,
+    file_stream,
+    path_exists,
+    read_appended,
+    read_since_snapshot,
+    run_available,
+    write_batch,
+)
+
+# Batches between snapshots of the cleaned table's contributions.
+COMPACT_EVERY = 20
 
 TYPED_RATINGS_SCHEMA = StructType(
     [
@@ -59,7 +71,8 @@ def reviews_clean_incremental(
 
     Each batch stores its cleaned rows (one per key touched, with that batch's tokens). The
     stored table merges on read: a key gathers the tokens of every batch that touched it, in
-    batch order, so a key stored earlier gains the new tokens.
+    batch order, so a key stored earlier gains the new tokens. Every ``COMPACT_EVERY`` batches
+    the merged table is stored as a snapshot that later reads start from.
     """
     stream = file_stream(spark, source, RAW_SCHEMAS["hotel_reviews"], files_per_batch)
     changes = f"{work}/cleaned"
@@ -70,7 +83,8 @@ def reviews_clean_incremental(
     run_available(stream, on_batch, f"{work}/checkpoint", output_mode="append")
     if not path_exists(spark, changes):
         return spark.createDataFrame([], CLEANED_SCHEMA)
-    return merged_cleaned(spark.read.parquet(changes))
+    compact(spark, changes, merged_cleaned, COMPACT_EVERY)
+    return merged_cleaned(read_since_snapshot(spark, changes))
 
 
 def merged_cleaned(changes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ each key's row from the latest batch that touched it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,32 +60,39 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return max(done) if done else None
 
 
-def _latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in df.columns if c not in keys and c != BATCH]
     latest = df.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_w"))
     return latest.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the latest batch that wrote it (merge on read).
+def read_since_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest snapshot (as batch ``upto``) plus the batch partitions written after it.
 
-    Reads the newest snapshot plus only the batch partitions after it (partition pruning on
-    the batch id). A grouped ``max`` over a struct led by the batch id aggregates partially on
-    the map side.
+    Older partitions are skipped by partition pruning on the batch id.
     """
     changes = spark.read.parquet(path)
     upto = latest_snapshot(spark, path)
-    if upto is not None:
-        snapshot = spark.read.parquet(f"{snapshot_root(path)}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
-        changes = changes.where(F.col(BATCH) > upto).unionByName(snapshot.select(*changes.columns))
-    return _latest_rows(changes, keys)
+    if upto is None:
+        return changes
+    snapshot = spark.read.parquet(f"{snapshot_root(path)}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
+    return changes.where(F.col(BATCH) > upto).unionByName(snapshot.select(*changes.columns))
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest batch that wrote it (merge on read).
+
+    A grouped ``max`` over a struct led by the batch id aggregates partially on the map side.
+    """
+    return latest_rows(read_since_snapshot(spark, path), keys)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], every: int) -> int | None:
-    """Write a snapshot of the latest rows once ``every`` batches have arrived since the last one.
+def compact(spark: SparkSession, path: str, merged: Callable[[DataFrame], DataFrame], every: int) -> int | None:
+    """Store ``merged(changes)`` as a snapshot once ``every`` batches arrived since the last one.
 
-    The snapshot is a new folder ``upto=<batch>``; earlier snapshots and batch partitions stay
-    where they are, and reads skip them. Returns the batch id of the snapshot written, if any.
+    ``merged`` folds batch rows into the current table (latest row per key, or contributions
+    gathered per key). The snapshot is a new folder ``upto=<batch>``; earlier snapshots and
+    batch partitions stay where they are, and reads skip them. Returns the snapshot's batch id.
     """
     newest = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
     upto = latest_snapshot(spark, path)
@@ -94,7 +101,7 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], every: int) ->
     target = f"{snapshot_root(path)}/upto={newest}"
     if path_exists(spark, target):
         return None
-    read_latest(spark, path, keys).write.mode("errorifexists").parquet(target)
+    merged(read_since_snapshot(spark, path)).write.mode("errorifexists").parquet(target)
     return newest
 
 

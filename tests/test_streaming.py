@@ -146,3 +146,18 @@ def test_compacted_results_stay_exact(spark, tmp_folder, monkeypatch):
         want = R.ratings_by_movie(spark.createDataFrame(RATINGS[: i + 1], schema), catalog)
         assert bag(got.collect()) == bag(want.collect())
     assert any(n.startswith("upto=") for n in os.listdir(os.path.join(work, "result__snapshots")))
+
+
+def test_compacted_review_table_keeps_every_token(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(I, "COMPACT_EVERY", 2)
+    # Made-up review text and labels.
+    rows = [("1", "a b", "A", "C", "positive"), ("1", "c", "A", "C", "positive"), ("2", "x y", "A", "C", "negative"),
+            ("1", "a", "A", "C", "positive"), ("2", "y", "A", "C", "negative")]
+    stop = spark.createDataFrame([("x",)], "stopword string")
+    src, work = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "w")
+    for i, row in enumerate(rows):
+        _publish(spark, [row], RAW_SCHEMAS["hotel_reviews"], src)
+        got = I.reviews_clean_incremental(spark, src, stop, work).collect()
+        want = V.reviews_clean(spark.createDataFrame(rows[: i + 1], RAW_SCHEMAS["hotel_reviews"]), stop).collect()
+        assert {r.id: sorted(r.words) for r in got} == {r.id: sorted(r.words) for r in want}
+    assert os.path.isdir(os.path.join(work, "cleaned__snapshots"))
