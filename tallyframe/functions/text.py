@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 # Review punctuation turned into a space before tokenizing:  " , . ! ? : ; ( ) [ ] + - * /  CR  LF
-REVIEW_PUNCTUATION_PATTERN = r'[",.!?:;()\[\]+\-*/\r\n]'
+REVIEW_PUNCTUATION = '",.!?:;()[]+-*/\r\n'
 
 
 def col_of(c: str | Column) -> Column:
@@ -68,8 +68,8 @@ def split_trimmed(c: str | Column, sep_pattern: str) -> Column:
 
 
 def strip_review_punctuation(c: str | Column) -> Column:
-    """Replace each review punctuation character, CR and LF by a space."""
-    return F.regexp_replace(col_of(c), REVIEW_PUNCTUATION_PATTERN, " ")
+    """Replace each review punctuation character, CR and LF by a space (a per-character map, no regex)."""
+    return F.translate(col_of(c), REVIEW_PUNCTUATION, " " * len(REVIEW_PUNCTUATION))
 
 
 def space_tokens(c: str | Column) -> Column:
