@@ -75,3 +75,25 @@ def test_category_revenue_without_broadcast(spark, monkeypatch):
         assert got == bag(duckdb_rows(root, commerce_sql.COMMERCE_CATEGORY_REVENUE_SQL))
         cleaned = bag(reviews.reviews_clean_from_tables(spark, root).collect())
         assert cleaned == bag(duckdb_rows(root, reviews_sql.REVIEWS_CLEAN_SQL))
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (ratings.ratings_by_year_from_tables, ratings_sql.RATINGS_BY_YEAR_SQL),
+        (ratings.ratings_by_genre_year_from_tables, ratings_sql.RATINGS_BY_GENRE_YEAR_SQL),
+        (commerce.commerce_orders_by_month_from_tables, commerce_sql.COMMERCE_ORDERS_BY_MONTH_SQL),
+        (commerce.commerce_category_revenue_from_tables, commerce_sql.COMMERCE_CATEGORY_REVENUE_SQL),
+        (commerce.commerce_review_scores_clean_from_tables, commerce_sql.COMMERCE_REVIEW_SCORES_CLEAN_SQL),
+        (commerce.commerce_subscriber_orders_from_tables, commerce_sql.COMMERCE_SUBSCRIBER_ORDERS_SQL),
+    ],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, query, statement):
+    root = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        got = bag(query(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == bag(duckdb_rows(root, statement))
