@@ -2,8 +2,8 @@
 
 Sketches are aggregated partially in every task and merged, so no value is shuffled by itself:
 HyperLogLog sketches for distinct counts, a frequent-items sketch for the commonest tokens.
-Where the approximation would be loose (a movie with few raters) or only needs to nominate
-(which tokens can be in the top five), a cheap exact pass finishes the job.
+Where the approximation would be loose (a movie with few raters) a cheap exact pass finishes
+the job; where a sketch provably saw every item (the commonest tokens) its counts are exact.
 """
 
 from __future__ import annotations
@@ -78,28 +78,26 @@ def approx_top_words(tokens: DataFrame, k: int = V.TOP_K, candidates: int = TOP_
 
     One pass builds a frequent-items sketch (bounded memory per task, merged across tasks)
     and an HLL estimate of the number of distinct tokens. While the distinct count stays well
-    under the items the sketch tracks, the sketch never discards an item, so its top
-    ``candidates`` are the true ones; their frequencies are then counted exactly in a pass that
-    keeps only that short list. Past that size the sketch could miss a token, so the exact
-    grouped count is used instead. Only the one-row sketch result reaches the driver.
+    under the items the sketch tracks, no task ever evicts an item, so the sketch's counts are
+    exact and its ``candidates`` items are the true commonest ones: the answer comes from that
+    one pass. The exact grouped count is used instead when the sketch may have evicted items,
+    or when a tie at the ``k``-th place could reach past the candidates. Only the one-row
+    sketch result reaches the driver; the answer has ``k`` rows.
     """
     labelled = tokens.where(F.col("category").isNotNull() & F.col("aspect").isNotNull()).select("word")
     summary = labelled.agg(
         F.expr(f"approx_top_k(word, {candidates}, {TRACKED_ITEMS})").alias("top"),
         _hll("word", RATER_LG_K).alias("distinct_words"),
     ).first()
-    order = [F.col("freq").desc(), F.col("word").asc()]
-    if summary is None or summary["distinct_words"] is None:
-        return labelled.groupBy("word").agg(F.count(F.lit(1)).alias("freq")).orderBy(*order).limit(k)
-    if summary["distinct_words"] * SKETCH_MARGIN > TRACKED_ITEMS * SKETCH_EXACT_SHARE:
-        counted = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
-        return counted.orderBy(*order).limit(k)
-    spark = tokens.sparkSession
-    nominated = spark.createDataFrame([(t["item"],) for t in summary["top"]], "word string")
-    exact = labelled.join(F.broadcast(nominated), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).alias("freq")
+    top = sorted(((t["item"], t["count"]) for t in (summary["top"] or [])), key=lambda p: (-p[1], p[0]))
+    within_capacity = summary["distinct_words"] is not None and (
+        summary["distinct_words"] * SKETCH_MARGIN <= TRACKED_ITEMS * SKETCH_EXACT_SHARE
     )
-    return exact.orderBy(*order).limit(k)
+    tie_reaches_past = len(top) >= candidates and len(top) >= k and top[-1][1] >= top[k - 1][1]
+    if within_capacity and not tie_reaches_past:
+        return tokens.sparkSession.createDataFrame(top[:k], "word string, freq bigint")
+    counted = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+    return counted.orderBy(F.col("freq").desc(), F.col("word").asc()).limit(k)
 
 
 def approx_entity_counts_from_tables(spark, root):

@@ -62,3 +62,11 @@ def test_top_words_fall_back_to_exact_count_past_sketch_capacity(spark, monkeypa
     got = [(r.word, r.freq) for r in approx.approx_top_words_from_tables(spark, root).collect()]
     want = [(r.word, r.freq) for r in reviews.reviews_top_words_from_tables(spark, root).orderBy("position").collect()]
     assert got == want
+
+
+def test_top_words_tie_past_the_candidates_is_resolved_exactly(spark):
+    words = [f"w{i:03d}" for i in range(100, 0, -1)]
+    tokens = spark.createDataFrame([("1", "A", "C", "positive", i, w) for i, w in enumerate(words)],
+                                   "id string, aspect string, category string, sentiment string, pos int, word string")
+    got = [(r.word, r.freq) for r in approx.approx_top_words(tokens).collect()]
+    assert got == [("w001", 1), ("w002", 1), ("w003", 1), ("w004", 1), ("w005", 1)]
