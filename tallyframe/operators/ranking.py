@@ -41,20 +41,16 @@ def number_small(df: DataFrame, order: Sequence[Column], name: str = "position")
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in ``order`` without gathering them in one task.
+def index_rows(df: DataFrame, name: str = "index", start: int = 0) -> DataFrame:
+    """Consecutive integers from ``start`` over the rows in their current partition order.
 
-    The rows are range-partitioned and sorted, tagged with their partition and in-partition
-    sequence, and checkpointed so the tags stay fixed. Per-partition counts (one row per
-    partition, a size bound set by the shuffle width) give each partition its offset. The
-    result keeps the sorted partition order. ``order`` must make the order total for
-    positions to be reproducible across runs.
+    Rows are tagged with their partition and in-partition sequence and checkpointed so the
+    tags stay fixed; per-partition counts (one row per partition, a size bound set by the
+    partition count) give each partition its offset. No task sees more than its own rows.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     tagged = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
+        df.withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -62,6 +58,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    pos = (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("long")
-    cols = [c for c in df.columns]
-    return numbered.select(pos.alias(name), *cols)
+    index = (F.col("_seq") - F.col("_first") + F.col("_offset") + start).cast("long")
+    return numbered.select(index.alias(name), *df.columns)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number all rows from 1 in ``order`` without gathering them in one task.
+
+    The rows are range-partitioned and sorted, then indexed partition by partition
+    (``index_rows``); the result keeps the sorted partition order. ``order`` must make the
+    order total for positions to be reproducible across runs.
+    """
+    return index_rows(df.orderBy(*order), name, start=1)

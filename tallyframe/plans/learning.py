@@ -21,14 +21,14 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.functions.numbers import integer_number
 from tallyframe.plans import commerce as C
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import read_tables
-from tallyframe.workspace import checkpoint_root, scratch_dir
+from tallyframe.operators.ranking import index_rows
+from tallyframe.workspace import scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -150,15 +150,11 @@ def review_score_from_text(spark: SparkSession, reviews: DataFrame, folder: str)
 def dense_ids(values: DataFrame, col: str, index: str) -> DataFrame:
     """(col, index): a dense 0-based integer for each distinct value, assigned in parallel.
 
-    The row order inside a partition of ``distinct()`` can change when a lost partition is
-    recomputed, so the mapping is checkpointed once assigned and every later use sees the same ids.
+    ``index_rows`` checkpoints its tags, so every later use of the mapping sees the same ids
+    even when a lost partition of ``distinct()`` is recomputed in another order.
     """
-    checkpoint_root(values.sparkSession)
-    distinct = values.select(col).distinct()
-    schema = StructType([StructField(col, StringType(), True), StructField(index, LongType(), False)])
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    mapping = distinct.sparkSession.createDataFrame(indexed, schema).withColumn(index, F.col(index).cast("int"))
-    return mapping.checkpoint(eager=True)
+    mapping = index_rows(values.select(col).distinct(), index, start=0)
+    return mapping.select(col, F.col(index).cast("int").alias(index))
 
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:

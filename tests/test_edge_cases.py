@@ -202,3 +202,12 @@ def test_numbering_is_dense_and_ordered_across_partitions(spark):
     assert [r.position for r in rows] == list(range(1, 5001))
     expected = sorted(((r.k, r.v) for r in rows), key=lambda t: (-t[0], t[1]))
     assert [(r.k, r.v) for r in rows] == expected
+
+
+def test_index_rows_is_dense_and_distinct(spark):
+    from tallyframe.operators.ranking import index_rows
+
+    df = spark.range(0, 3000, numPartitions=5).select((F.col("id") * 7).cast("string").alias("v")).distinct()
+    rows = index_rows(df, "i").collect()
+    assert sorted(r.i for r in rows) == list(range(3000))
+    assert len({r.v for r in rows}) == 3000
