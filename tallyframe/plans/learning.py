@@ -37,8 +37,9 @@ HOLDOUT_EVERY = 5
 
 
 def _save(spark: SparkSession, model: PipelineModel, folder: str, metrics: dict) -> None:
-    model.write().overwrite().save(f"{folder}/model")
-    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode("overwrite").text(
+    """Save the model and its metrics under ``folder``; existing files there are never replaced."""
+    model.write().save(f"{folder}/model")
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.mode("errorifexists").text(
         f"{folder}/metrics"
     )
     log.info("model saved to %s: %s", folder, metrics)
