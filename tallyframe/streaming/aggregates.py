@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyframe.functions.dates import epoch_utc_year, in_year
 from tallyframe.functions.numbers import MONEY, mean_of
+from tallyframe.operators.joins import fits_broadcast
 from tallyframe.operators.ranking import number_small
 from tallyframe.plans import commerce as C
 from tallyframe.plans import ratings as R
@@ -133,14 +134,18 @@ def stream_category_revenue(
     """(position, product_category_name, total_revenue) over all order-line files for one purchase year.
 
     Lines stream in; orders and products are static. Each batch keeps only lines of orders
-    purchased in ``year`` (a stream-static semi join) and adds their revenue to the category state.
+    purchased in ``year`` (a stream-static semi join, broadcast after a size check) and adds
+    their revenue to the category state.
     """
     stream = file_stream(spark, source, RAW_SCHEMAS["order_lines"], files_per_batch)
     ts_type = orders.schema["order_purchase_timestamp"].dataType
     in_year_orders = orders.where(in_year("order_purchase_timestamp", year, ts_type)).select("order_id")
-    kept = stream.join(in_year_orders, "order_id", "left_semi").join(
-        products.select("product_id", "product_category_name"), "product_id"
-    )
+    if fits_broadcast(orders):
+        in_year_orders = F.broadcast(in_year_orders)
+    categories = products.select("product_id", "product_category_name")
+    if fits_broadcast(products):
+        categories = F.broadcast(categories)
+    kept = stream.join(in_year_orders, "order_id", "left_semi").join(categories, "product_id")
     running = kept.groupBy("product_category_name").agg(F.sum(C.line_revenue()).alias("revenue"))
 
     def finish(df: DataFrame) -> DataFrame:
