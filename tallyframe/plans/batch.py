@@ -10,6 +10,8 @@ the number of rows read back from what was written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from tallyframe.sources.tables import read_table
 from tallyframe.workspace import scratch_dir
 
 TableReader = Callable[[str], DataFrame]
+# Reports submitted at once; each is an independent Spark job.
+CONCURRENT_REPORTS = 4
 
 
 def _tabular(t: TableReader, ratings: DataFrame, cleaned: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -83,9 +87,11 @@ def _text(t: TableReader, ratings: DataFrame) -> dict[str, Callable[[], DataFram
     }
 
 
-def run_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_reports(spark: SparkSession, root: str, out: str | None = None, parallel: int = CONCURRENT_REPORTS) -> DataFrame:
     """Write every batch report under ``out`` (a new scratch folder when omitted).
 
+    The reports are independent Spark jobs; up to ``parallel`` of them are submitted at once
+    from driver threads, so small reports and the tails of large ones share the cluster.
     Returns (report, path, format, n_rows), the counts read back from the written folders.
     """
     base = (out or scratch_dir(spark, "reports")).rstrip("/")
@@ -104,18 +110,26 @@ def run_reports(spark: SparkSession, root: str, out: str | None = None) -> DataF
     store_cleaned_reviews(V.reviews_clean(t("hotel_reviews"), t("stop_words")), cleaned_path)
     written.append(("reviews_clean", cleaned_path, "text"))
     cleaned = read_cleaned_reviews(spark, cleaned_path)
-    for name, build in _tabular(t, facts, cleaned).items():
+    def tabular(name: str, build: Callable[[], DataFrame]) -> tuple[str, str, str]:
         path = f"{base}/{name}"
         build().write.mode("errorifexists").parquet(path)
-        written.append((name, path, "parquet"))
-    for name, build in _text(t, facts).items():
+        return name, path, "parquet"
+
+    def text(name: str, build: Callable[[], DataFrame]) -> tuple[str, str, str]:
         path = f"{base}/{name}"
         write_lines(build(), "line", path)
-        written.append((name, path, "text"))
-    report = P.ratings_report(facts, t("movie_catalog"))
-    path = f"{base}/ratings_report"
-    write_ordered_file(report, "line", [F.col("line_no")], path)
-    written.append(("ratings_report", path, "text"))
+        return name, path, "text"
+
+    def ordered_report() -> tuple[str, str, str]:
+        path = f"{base}/ratings_report"
+        write_ordered_file(P.ratings_report(facts, t("movie_catalog")), "line", [F.col("line_no")], path)
+        return "ratings_report", path, "text"
+
+    tasks = [partial(tabular, n, b) for n, b in _tabular(t, facts, cleaned).items()]
+    tasks += [partial(text, n, b) for n, b in _text(t, facts).items()]
+    tasks.append(ordered_report)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written += [f.result() for f in [pool.submit(task) for task in tasks]]
 
     summaries = []
     for name, path, fmt in written:

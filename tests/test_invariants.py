@@ -58,3 +58,21 @@ def test_stored_text_pipeline_gives_the_same_rankings(spark, tmp_folder):
     for ranking in (reviews.reviews_top_words, reviews.reviews_category_words, reviews.reviews_word_sentiment_counts,
                     reviews.reviews_by_aspect, reviews.reviews_top_aspect):
         assert bag(ranking(from_stored).collect()) == bag(ranking(from_raw).collect())
+
+
+def test_report_runner_writes_what_the_queries_return(spark, tmp_folder):
+    from tallyframe.plans import batch
+
+    root = data_dir("sf0.001")
+    out = os.path.join(tmp_folder, "reports")
+    summary = {r.report: r.n_rows for r in batch.run_reports(spark, root, out).collect()}
+    assert len(summary) == 40
+    for name, query in [
+        ("ratings_by_movie", ratings.ratings_by_movie_from_tables),
+        ("ratings_leaderboard", ratings.ratings_leaderboard_from_tables),
+        ("reviews_category_words", reviews.reviews_category_words_from_tables),
+        ("commerce_seller_revenue", commerce.commerce_seller_revenue_from_tables),
+    ]:
+        stored = bag(spark.read.parquet(os.path.join(out, name)).collect())
+        assert stored == bag(query(spark, root).collect())
+        assert summary[name] == sum(stored.values())
