@@ -7,6 +7,10 @@ dropped. Every micro-batch emits the new values of the keys it touched (update m
 batch-partitioned change table; the current result is the latest row per key. Every
 ``COMPACT_EVERY`` batches the latest rows are stored as a snapshot, so reading the result
 touches the snapshot and the few batches after it.
+
+By default a job processes the files that have arrived and stops, which suits scheduled
+runs. Given an ``interval`` it keeps running in the background on a processing-time trigger,
+named ``tallyframe:<work folder>`` in ``spark.streams.active``.
 """
 
 from __future__ import annotations
@@ -27,8 +31,9 @@ from tallyframe.streaming.tables import (
     file_stream,
     latest_rows,
     path_exists,
+    query_name,
     read_latest,
-    run_available,
+    run_stream,
     write_batch,
 )
 
@@ -44,22 +49,38 @@ def _keyed_result(
     keys: list[str],
     work: str,
     empty_schema: StructType,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Run a keyed streaming aggregate to the end of the available input; return the latest rows."""
+    """Run a keyed streaming aggregate over the available input; return the latest rows.
+
+    With ``interval`` the query keeps running afterwards (see ``run_stream``); the returned
+    DataFrame reads the result as committed so far, and ``current_result`` reads it again later.
+    """
     result = f"{work}/result"
 
+    def merged(changes: DataFrame) -> DataFrame:
+        return latest_rows(changes, keys)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
         write_batch(finish(df), result, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, result, merged, COMPACT_EVERY)
+
+    run_stream(running, on_batch, f"{work}/checkpoint", name=query_name(work), interval=interval)
+    return current_result(spark, work, keys, empty_schema)
 
-    run_available(running, on_batch, f"{work}/checkpoint")
+
+def current_result(spark: SparkSession, work: str, keys: list[str], empty_schema: StructType) -> DataFrame:
+    """The latest committed rows of a running aggregate kept in ``work``."""
+    result = f"{work}/result"
     if not path_exists(spark, result):
         return spark.createDataFrame([], empty_schema)
-    compact(spark, result, lambda changes: latest_rows(changes, keys), COMPACT_EVERY)
     return read_latest(spark, result, keys)
 
 
 def stream_ratings_by_movie(
-    spark: SparkSession, source: str, catalog: DataFrame, work: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, catalog: DataFrame, work: str, files_per_batch: int = 1,
+    interval: str | None = None,
 ) -> DataFrame:
     """(movie_id, title, avg_rating, n_ratings) over all rating files that arrived in ``source``.
 
@@ -79,10 +100,12 @@ def stream_ratings_by_movie(
         )
 
     schema = "movie_id string, title string, avg_rating double, n_ratings bigint"
-    return _keyed_result(spark, running, finish, ["movie_id"], work, StructType.fromDDL(schema))
+    return _keyed_result(spark, running, finish, ["movie_id"], work, StructType.fromDDL(schema), interval)
 
 
-def stream_ratings_by_year(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_ratings_by_year(
+    spark: SparkSession, source: str, work: str, files_per_batch: int = 1, interval: str | None = None
+) -> DataFrame:
     """(year, avg_rating, n_ratings) by UTC year over all rating files that arrived in ``source``."""
     stream = file_stream(spark, source, RAW_SCHEMAS["movie_ratings"], files_per_batch)
     running = R.counted_ratings(stream).groupBy(epoch_utc_year("ts").alias("year")).agg(
@@ -93,11 +116,13 @@ def stream_ratings_by_year(spark: SparkSession, source: str, work: str, files_pe
         return df.select("year", mean_of("s", "n_ratings").alias("avg_rating"), "n_ratings")
 
     schema = StructType.fromDDL("year int, avg_rating double, n_ratings bigint")
-    out = _keyed_result(spark, running, finish, ["year"], work, schema)
+    out = _keyed_result(spark, running, finish, ["year"], work, schema, interval)
     return out.orderBy(F.col("year").asc_nulls_last())
 
 
-def stream_orders_by_month(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_orders_by_month(
+    spark: SparkSession, source: str, work: str, files_per_batch: int = 1, interval: str | None = None
+) -> DataFrame:
     """(order_year, order_month, total_orders) over all order files; late orders count in their month."""
     stream = file_stream(spark, source, RAW_SCHEMAS["shop_orders"], files_per_batch)
     ts = F.col("order_purchase_timestamp")
@@ -105,11 +130,13 @@ def stream_orders_by_month(spark: SparkSession, source: str, work: str, files_pe
         F.year(ts).cast("int").alias("order_year"), F.month(ts).cast("int").alias("order_month")
     ).agg(F.count("order_id").alias("total_orders"))
     schema = StructType.fromDDL("order_year int, order_month int, total_orders bigint")
-    out = _keyed_result(spark, running, lambda df: df, ["order_year", "order_month"], work, schema)
+    out = _keyed_result(spark, running, lambda df: df, ["order_year", "order_month"], work, schema, interval)
     return out.orderBy(F.col("order_year").asc_nulls_last(), F.col("order_month").desc_nulls_last())
 
 
-def stream_review_distribution(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_review_distribution(
+    spark: SparkSession, source: str, work: str, files_per_batch: int = 1, interval: str | None = None
+) -> DataFrame:
     """(review_score, total_reviews) over all review files; invalid scores are skipped, never fatal."""
     stream = file_stream(spark, source, RAW_SCHEMAS["order_reviews"], files_per_batch)
     running = (
@@ -119,7 +146,8 @@ def stream_review_distribution(spark: SparkSession, source: str, work: str, file
         .agg(F.count("review_id").alias("total_reviews"))
     )
     schema = StructType.fromDDL("review_score double, total_reviews bigint")
-    return _keyed_result(spark, running, lambda df: df, ["review_score"], work, schema).orderBy("review_score")
+    out = _keyed_result(spark, running, lambda df: df, ["review_score"], work, schema, interval)
+    return out.orderBy("review_score")
 
 
 def stream_category_revenue(
@@ -130,6 +158,7 @@ def stream_category_revenue(
     work: str,
     year: int = C.REVENUE_YEAR,
     files_per_batch: int = 1,
+    interval: str | None = None,
 ) -> DataFrame:
     """(position, product_category_name, total_revenue) over all order-line files for one purchase year.
 
@@ -152,6 +181,6 @@ def stream_category_revenue(
         return df.select("product_category_name", F.col("revenue").cast(MONEY).alias("total_revenue"))
 
     schema = StructType.fromDDL("product_category_name string, total_revenue decimal(18,2)")
-    latest = _keyed_result(spark, running, finish, ["product_category_name"], work, schema)
+    latest = _keyed_result(spark, running, finish, ["product_category_name"], work, schema, interval)
     order = [F.col("total_revenue").desc_nulls_last(), F.col("product_category_name").asc_nulls_last()]
     return number_small(latest, order).select("position", "product_category_name", "total_revenue")

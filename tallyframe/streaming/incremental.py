@@ -18,9 +18,10 @@ from tallyframe.streaming.tables import (
     compact,
     file_stream,
     path_exists,
+    query_name,
     read_appended,
     read_since_snapshot,
-    run_available,
+    run_stream,
     write_batch,
 )
 
@@ -41,10 +42,13 @@ CLEANED_SCHEMA = StructType(
 )
 
 
-def ingest_ratings_incremental(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_ratings_incremental(
+    spark: SparkSession, source: str, work: str, files_per_batch: int = 1, interval: str | None = None
+) -> DataFrame:
     """Type the rating files not seen before; append counted rows and quarantine the rest.
 
     Returns the typed table (``work/typed``); rejected raw rows are in ``work/quarantine``.
+    With ``interval`` the job keeps running in the background (see ``run_stream``).
     """
     stream = file_stream(spark, source, RAW_SCHEMAS["movie_ratings"], files_per_batch)
     typed, quarantine = f"{work}/typed", f"{work}/quarantine"
@@ -53,7 +57,7 @@ def ingest_ratings_incremental(spark: SparkSession, source: str, work: str, file
         write_batch(R.counted_ratings(df), typed, batch_id)
         write_batch(R.rejected_ratings(df), quarantine, batch_id)
 
-    run_available(stream, on_batch, f"{work}/checkpoint", output_mode="append")
+    run_stream(stream, on_batch, f"{work}/checkpoint", "append", query_name(work), interval)
     if not path_exists(spark, typed):
         return spark.createDataFrame([], TYPED_RATINGS_SCHEMA)
     return read_appended(spark, typed, TYPED_RATINGS_SCHEMA)
@@ -65,7 +69,8 @@ def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
 
 
 def reviews_clean_incremental(
-    spark: SparkSession, source: str, stop_words: DataFrame, work: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, stop_words: DataFrame, work: str, files_per_batch: int = 1,
+    interval: str | None = None,
 ) -> DataFrame:
     """Clean review files as they arrive and merge them into the stored table by annotation key.
 
@@ -79,11 +84,12 @@ def reviews_clean_incremental(
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         write_batch(V.reviews_clean(df, stop_words), changes, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, changes, merged_cleaned, COMPACT_EVERY)
 
-    run_available(stream, on_batch, f"{work}/checkpoint", output_mode="append")
+    run_stream(stream, on_batch, f"{work}/checkpoint", "append", query_name(work), interval)
     if not path_exists(spark, changes):
         return spark.createDataFrame([], CLEANED_SCHEMA)
-    compact(spark, changes, merged_cleaned, COMPACT_EVERY)
     return merged_cleaned(read_since_snapshot(spark, changes))
 
 

@@ -121,12 +121,34 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_
     return reader.parquet(source)
 
 
-def run_available(stream_df: DataFrame, on_batch, checkpoint: str, output_mode: str = "update", name: str | None = None) -> None:
-    """Process everything available now through ``on_batch(df, batch_id)``, then stop."""
+def query_name(work: str) -> str:
+    """Name under which a job working in ``work`` appears in ``spark.streams.active``."""
+    return "tallyframe:" + work.rstrip("/")
+
+
+def run_stream(
+    stream_df: DataFrame,
+    on_batch,
+    checkpoint: str,
+    output_mode: str = "update",
+    name: str | None = None,
+    interval: str | None = None,
+):
+    """Feed micro-batches to ``on_batch(df, batch_id)``.
+
+    Without ``interval``: process everything available now, then stop. With an interval such
+    as ``"1 minute"``: process what is available, then keep running in the background on a
+    processing-time trigger; the running query is returned (and listed under ``name``).
+    """
     writer = stream_df.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
+    if interval is not None:
+        query = writer.trigger(processingTime=interval).start()
+        query.processAllAvailable()
+        return query
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None

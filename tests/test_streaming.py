@@ -161,3 +161,21 @@ def test_compacted_review_table_keeps_every_token(spark, tmp_folder, monkeypatch
         want = V.reviews_clean(spark.createDataFrame(rows[: i + 1], RAW_SCHEMAS["hotel_reviews"]), stop).collect()
         assert {r.id: sorted(r.words) for r in got} == {r.id: sorted(r.words) for r in want}
     assert os.path.isdir(os.path.join(work, "cleaned__snapshots"))
+
+
+def test_running_job_keeps_processing_new_files(spark, tmp_folder):
+    from tallyframe.streaming.tables import query_name
+
+    schema = RAW_SCHEMAS["movie_ratings"]
+    source, work = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "w")
+    _publish(spark, RATINGS[:2], schema, source)
+    first = A.stream_ratings_by_year(spark, source, work, interval="1 second")
+    query = next(q for q in spark.streams.active if q.name == query_name(work))
+    try:
+        assert bag(first.collect()) == bag(R.ratings_by_year(spark.createDataFrame(RATINGS[:2], schema)).collect())
+        _publish(spark, RATINGS[2:], schema, source)
+        query.processAllAvailable()
+        now = A.current_result(spark, work, ["year"], first.schema)
+        assert bag(now.collect()) == bag(R.ratings_by_year(spark.createDataFrame(RATINGS, schema)).collect())
+    finally:
+        query.stop()
