@@ -9,6 +9,9 @@ Subpackages:
 * ``operators`` - reusable table operations: lookups, anti joins, weighted regroups, top-k
 * ``plans``     - the analyses of the three families, the text reports and the learned models
 * ``streaming`` - incremental versions of the analyses on Structured Streaming
+
+``tallyframe.settings`` holds session settings suited to large inputs; ``python -m tallyframe``
+runs every batch report.
 """
 
 __version__ = "0.1.0"
