@@ -97,3 +97,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, query, statement)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == bag(duckdb_rows(root, statement))
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (ratings.ratings_by_movie_from_tables, ratings_sql.RATINGS_BY_MOVIE_SQL),
+        (ratings.ratings_orphans_from_tables, ratings_sql.RATINGS_ORPHANS_SQL),
+        (ratings.ratings_by_age_wide_from_tables, ratings_sql.RATINGS_BY_AGE_WIDE_SQL),
+        (commerce.commerce_review_mean_from_tables, commerce_sql.COMMERCE_REVIEW_MEAN_SQL),
+        (commerce.commerce_review_scores_clean_from_tables, commerce_sql.COMMERCE_REVIEW_SCORES_CLEAN_SQL),
+        (commerce.commerce_seller_revenue_from_tables, commerce_sql.COMMERCE_SELLER_REVENUE_SQL),
+        (reviews.reviews_clean_from_tables, reviews_sql.REVIEWS_CLEAN_SQL),
+    ],
+)
+def test_results_do_not_depend_on_ansi_mode(spark, query, statement):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = bag(query(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == bag(duckdb_rows(root, statement))
