@@ -67,3 +67,23 @@ def test_ratings_are_aggregated_before_the_catalogue_join(spark):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark):
     df = reviews.reviews_category_words_from_tables(spark, data_dir("sf0.01"))
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_size_checked_join_paths(spark, monkeypatch):
+    from tallyframe.operators import joins
+
+    root = data_dir("sf0.01")
+    small = _formatted(ratings.ratings_by_gender_from_tables(spark, root))
+    assert "BroadcastExchange" in small and "BroadcastHashJoin" in small
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = ratings.ratings_by_gender_from_tables(spark, root)
+        plan = big._jdf.queryExecution().optimizedPlan().toString()
+        physical = _formatted(big)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Ratings are reduced per (user, movie) before the shuffle join with the viewers.
+    join_at = plan.index("Join Inner")
+    assert "Aggregate [user_id" in plan[join_at:]
+    assert "SortMergeJoin" in physical and "BroadcastHashJoin" not in physical
