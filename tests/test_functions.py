@@ -75,3 +75,25 @@ def test_bands_at_edges(spark):
     price = spark.createDataFrame([(0.5,), (1.0,), (2.0,)], "p double")
     labels = [r.b for r in price.select(bucketize("p", [1.0], ["low", "high"], "left", "none").alias("b")).collect()]
     assert labels == ["low", "high", "high"]
+
+
+LINE_PIECES = ["1", "2", " ", ",", "|", "Tide", "Ça", "(1990)", "\t", "Drama", ""]
+lines = st.lists(st.sampled_from(LINE_PIECES), max_size=8).map("".join)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(lines, min_size=1, max_size=12))
+def test_catalogue_parsing_matches_python(spark, raw_lines):
+    from tallyframe.plans.ratings import movie_catalog
+
+    df = spark.createDataFrame([(i + 1, line) for i, line in enumerate(raw_lines)], "line_no bigint, line string")
+    got = {r.movie_id: (r.title, r.genres, r.line_no) for r in movie_catalog(df).collect()}
+    want = {}
+    for no, line in enumerate(raw_lines, start=1):
+        if line.count(",") < 2:
+            continue
+        first, last = line.index(","), line.rindex(",")
+        movie = line[:first].strip(CONTROL_AND_SPACE)
+        genres = [g.strip(CONTROL_AND_SPACE) for g in line[last + 1:].split("|")]
+        want[movie] = (line[first + 1:last], [g for g in genres if g], no)
+    assert got == want
