@@ -97,3 +97,39 @@ def test_catalogue_parsing_matches_python(spark, raw_lines):
         genres = [g.strip(CONTROL_AND_SPACE) for g in line[last + 1:].split("|")]
         want[movie] = (line[first + 1:last], [g for g in genres if g], no)
     assert got == want
+
+
+REVIEW_WORDS = ["và", "Phòng", "SẠCH", "a", "b", "x;y", "tốt!", "(ok)", " ", "\t", "😊", "VÀ"]
+review_texts = st.lists(st.sampled_from(REVIEW_WORDS), max_size=6).map(" ".join)
+review_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["1", "2", "id", None]),
+        st.one_of(st.none(), review_texts),
+        st.sampled_from(["ROOM", None]),
+        st.sampled_from(["HOTEL"]),
+        st.sampled_from(["positive", "negative"]),
+    ),
+    min_size=1,
+    max_size=10,
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(review_rows)
+def test_review_cleaning_matches_python(spark, rows):
+    from tallyframe.plans.reviews import reviews_clean
+
+    # Made-up review rows.
+    df = spark.createDataFrame(rows, "id string, review string, aspect string, category string, sentiment string")
+    stop = spark.createDataFrame([("và",), ("x y",)], "stopword string")
+    got = {(r.id, r.aspect, r.category, r.sentiment): r.words for r in reviews_clean(df, stop).collect()}
+    grouped = {}
+    for rid, text, aspect, category, sentiment in rows:
+        if rid is None or text is None or rid == "id":
+            continue
+        cleaned = re.sub(r'[",.!?:;()\[\]+\-*/\r\n]', " ", text).strip(CONTROL_AND_SPACE).lower()
+        tokens = [t for t in cleaned.split(" ") if t]
+        kept = [(pos, t) for pos, t in enumerate(tokens) if t not in ("và", "x y")]
+        grouped.setdefault((rid, aspect, category, sentiment), []).extend(kept)
+    want = {k: [t for _, t in sorted(v)] for k, v in grouped.items() if v}
+    assert got == want
