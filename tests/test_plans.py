@@ -76,13 +76,14 @@ def test_size_checked_join_paths(spark, monkeypatch):
     small = _formatted(ratings.ratings_by_gender_from_tables(spark, root))
     assert "BroadcastExchange" in small and "BroadcastHashJoin" in small
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         big = ratings.ratings_by_gender_from_tables(spark, root)
         plan = big._jdf.queryExecution().optimizedPlan().toString()
         physical = _formatted(big)
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # Ratings are reduced per (user, movie) before the shuffle join with the viewers.
     join_at = plan.index("Join Inner")
     assert "Aggregate [user_id" in plan[join_at:]
