@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm import repeated_passages
+from tallyframe.llm import repeated_passages, sharding, token_files, warc
 from tallyframe.sources.tables import read_table
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document once strings of 200 bytes that start elsewhere too are cut out."""
     return repeated_passages.removal_report(read_table(spark, tables_dir, "documents"), length=200)
+
+
+def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written as WARC files, equal payloads once, and read back record by record."""
+    return warc.archive_round_trip(read_table(spark, tables_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt into eight shards of near-equal bytes."""
+    return sharding.shard_by_bytes(read_table(spark, tables_dir, "documents"), shards=8)
+
+
+def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as flat files of token ids, and read back through a memory map."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.token_file_round_trip(read_table(spark, tables_dir, "documents"), tokenizer, end_id=1)
