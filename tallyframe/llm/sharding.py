@@ -32,11 +32,10 @@ def _range_of(splitters: np.ndarray):
     return number
 
 
-def _sampled(rows: DataFrame, total: int, wanted: int) -> np.ndarray:
-    """Sorted keys of about ``wanted`` rows, each drawn with a chance in proportion to its size."""
+def _sampled(rows: DataFrame, rate: float) -> np.ndarray:
+    """Sorted keys of sampled rows, each drawn with a chance of ``rate`` times its size."""
     draw = F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
-    taken = rows.where(draw < F.col("size") * (wanted / max(total, 1))).select("key")
-    return np.sort(np.array([r.key for r in taken.collect()], dtype=np.int64))
+    return np.sort(np.array([r.key for r in rows.where(draw < F.col("size") * rate).select("key").collect()], dtype=np.int64))
 
 
 def _quantiles(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -47,30 +46,32 @@ def splitters_for(rows: DataFrame, shards: int) -> np.ndarray:
     """Boundaries of ranges, none of which holds more than a small part of a shard if it can be divided.
 
     The sample and the boundaries grow with the number of ranges alone, one per million rows or less.
+    Overfull ranges are sampled anew, all in one pass and more densely each time.
     """
     total, count = rows.agg(F.sum("size"), F.count("*")).first()
     if not count:
         return np.zeros(0, np.int64)
     ranges = max(shards * RANGES_PER_SHARD, count // ROWS_PER_RANGE)
     texts_only = ~np.int64((1 << _ROW_BITS) - 1)
-    splitters = np.unique(_quantiles(_sampled(rows, total, ranges * SAMPLES_PER_RANGE), ranges) & texts_only)
+    rate = ranges * SAMPLES_PER_RANGE / total
+    splitters = np.unique(_quantiles(_sampled(rows, rate), ranges) & texts_only)
     while True:
-        sizes = rows.groupBy(_range_of(splitters)("key").alias("range")).agg(
-            F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")
-        )
-        more = []
-        for r in sizes.where(F.col("size") > 2 * total / ranges).collect():
-            one_text = r.low & texts_only == r.high & texts_only
-            if r.low == r.high or (one_text and r.size <= total / shards):
-                continue
-            within = rows.where(F.col("key").between(r.low, r.high))
-            parts = int(np.ceil(r.size * ranges / total))
-            keys = _quantiles(_sampled(within, r.size, parts * SAMPLES_PER_RANGE), parts)
-            more.append(keys if one_text else np.append(keys & texts_only, (r.high & texts_only)))
-        grown = np.unique(np.concatenate([splitters, *more]))
-        if len(grown) == len(splitters):
+        rows = rows.withColumn("range", _range_of(splitters)("key"))
+        sizes = rows.groupBy("range").agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high"))
+        overfull = [
+            r for r in sizes.where(F.col("size") > 2 * total / ranges).collect()
+            if r.low != r.high and (r.low & texts_only != r.high & texts_only or r.size > total / shards)
+        ]
+        if not overfull:
             return splitters
-        splitters = grown
+        rate *= 2
+        keys = _sampled(rows.where(F.col("range").isin([r.range for r in overfull])), rate)
+        more = [splitters]
+        for r in overfull:
+            own = _quantiles(keys[np.searchsorted(keys, r.low) : np.searchsorted(keys, r.high, "right")], int(np.ceil(r.size * ranges / total)))
+            one_text = r.low & texts_only == r.high & texts_only
+            more += [own] if one_text else [own & texts_only, [r.high & texts_only]]
+        splitters = np.unique(np.concatenate(more).astype(np.int64))
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

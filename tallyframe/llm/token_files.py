@@ -132,8 +132,8 @@ def read_token_files(files: DataFrame, kind: str = "<u2") -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    columns = files.select("file", "offsets", "doc_ids", "base").repartition("file")
-    return columns.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    columns = files.select("file", "offsets", "doc_ids", "base")
+    return columns.repartition(max(1, columns.count()), "file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:

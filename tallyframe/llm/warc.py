@@ -160,7 +160,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, kinds)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, verified boolean"
-    return files.select("file").repartition("file").mapInArrow(run, schema)
+    return files.select("file").repartition(max(1, files.count()), "file").mapInArrow(run, schema)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 
 from tallyframe.llm.arrays import spread
 
-CAPACITY = 2_000_000
+CAPACITY = 600_000
 
 
 class WordMemo:
