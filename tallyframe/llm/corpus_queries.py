@@ -6,8 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm import repeated_passages, sharding, token_files, warc
-from tallyframe.sources.tables import read_table
+from tallyframe.llm import (
+    katz_model,
+    merge_dropout,
+    near_duplicates,
+    repeated_passages,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+)
+from tallyframe.sources.tables import read_table, read_tables
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +38,24 @@ def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as flat files of token ids, and read back through a memory map."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.token_file_round_trip(read_table(spark, tables_dir, "documents"), tokenizer, end_id=1)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    return toxicity.toxicity_scores(*read_tables(spark, tables_dir, "documents", "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 85% of their three-word shingles."""
+    return near_duplicates.near_duplicate_components(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a backoff model that has not seen a seventh of them."""
+    return katz_model.cross_scores(read_table(spark, tables_dir, "documents"), folds=7, fold=2)
+
+
+def varied_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut into pieces of a merge model with a tenth of the merges skipped."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return merge_dropout.segmented(read_table(spark, tables_dir, "documents"), model, seed=1, dropout=0.1)

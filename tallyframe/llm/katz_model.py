@@ -76,15 +76,20 @@ def store_table(rows: DataFrame, folder: str) -> Table:
     return Table([(r["keys"], r["values"]) for r in files], np.array([r["first"] for r in files], dtype=np.int64))
 
 
-def spelled(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as ``word space word space ... end``, and their bounds."""
+def spelled_words(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words in lower case, each closed by a space, and their bounds."""
     length = found.end - found.start + 1
-    buf = np.append(LOWER[texts.buf], np.uint8(32))
     places = spread(found.start, length)
-    ends = np.cumsum(length)
-    places[ends - 1] = len(texts.buf)
-    bounds = np.append(0, ends)[found.bounds]
-    return np.insert(buf[places], bounds[1:], END), bounds + np.arange(len(bounds))
+    bounds = np.append(0, np.cumsum(length))
+    places[bounds[1:] - 1] = len(texts.buf)
+    return np.append(LOWER[texts.buf], np.uint8(32))[places], bounds
+
+
+def spelled(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as ``word space word space ... end``, and their bounds."""
+    data, ends = spelled_words(texts, found)
+    bounds = ends[found.bounds]
+    return np.insert(data, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
 def grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
