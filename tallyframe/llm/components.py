@@ -17,6 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder, rounds, last = scratch_dir(spark, "components"), 0, None
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges.write.parquet(f"{folder}/given")
+    edges = spark.read.schema("a long, b long").parquet(f"{folder}/given")
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

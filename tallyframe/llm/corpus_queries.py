@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.llm import (
+    benchmark_leaks,
+    fingerprints,
     katz_model,
     merge_dropout,
     near_duplicates,
@@ -17,6 +20,7 @@ from tallyframe.llm import (
     warc,
 )
 from tallyframe.sources.tables import read_table, read_tables
+from tallyframe.workspace import scratch_dir
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +63,23 @@ def varied_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into pieces of a merge model with a tenth of the merges skipped."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return merge_dropout.segmented(read_table(spark, tables_dir, "documents"), model, seed=1, dropout=0.1)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and how alike they are.
+
+    Documents whose id is divisible by 20 also get ``n_near``: all documents within the search radius,
+    themselves included.
+    """
+    rows = fingerprints.edit_likeness(read_table(spark, tables_dir, "documents"))
+    stored = scratch_dir(spark, "fingerprints")
+    rows.write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    asked = F.col("doc_id") % 20 == 0
+    near = fingerprints.near_fingerprints(rows.where(asked), rows)
+    return rows.join(near, "fingerprint", "left").select(*rows.columns, F.when(asked, F.col("n_near")).alias("n_near"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and the number of edits."""
+    return benchmark_leaks.find_leaks(*read_tables(spark, tables_dir, "documents", "benchmark"))

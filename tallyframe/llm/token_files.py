@@ -96,6 +96,18 @@ def _write(folder: str, width: int):
     return run
 
 
+def part_count(docs: DataFrame, part_bytes: int) -> int:
+    """How many parts of about ``part_bytes`` the texts make."""
+    return max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
+
+
+def id_ranges(docs: DataFrame, part_bytes: int) -> F.Column:
+    """The number of the range of ids that a document falls in; ranges hold about equal numbers of documents."""
+    parts = part_count(docs, part_bytes)
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] if parts > 1 else []
+    return sum((F.coalesce(F.col("doc_id") > c, F.lit(False)).cast("int") for c in sorted(set(cuts or []))), F.lit(0))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, kind: str = "<u2") -> DataFrame:
     """Write the ids of all documents (doc_id, text) in ascending doc_id order.
 
@@ -104,10 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     hold the largest id: two bytes do up to 65,535.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // TEXT_BYTES_PER_FILE))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] if parts > 1 else []
-    part = sum((F.coalesce(F.col("doc_id") > c, F.lit(False)).cast("int") for c in sorted(set(cuts or []))), F.lit(0))
+    part, parts = id_ranges(docs, TEXT_BYTES_PER_FILE), part_count(docs, TEXT_BYTES_PER_FILE)
     encoded = docs.select(part.alias("part"), F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
         _encode(tokenizer, end_id, kind), "part int, id long, ids binary"
     )

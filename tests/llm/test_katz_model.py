@@ -14,7 +14,7 @@ from tallyframe.llm import katz_model
 def docs(spark):
     rng = np.random.default_rng(3)
     parts = ["ka", "lo", "mi", "ner", "stu", "é"]
-    texts = [" ".join("".join(rng.choice(parts, rng.integers(1, 5))) for _ in range(rng.integers(1, 60))) for _ in range(400)]
+    texts = [" ".join("".join(rng.choice(parts, rng.integers(3, 8))) for _ in range(rng.integers(1, 60))) for _ in range(400)]
     texts += [None, "", " \t", "UPPER upper", "word " * 500, texts[0]]
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
