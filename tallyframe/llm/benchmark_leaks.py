@@ -24,7 +24,9 @@ from tallyframe.llm.arrays import mix, text_blocks, words
 EDIT_RATE = 0.2
 WALKS = 8
 SAMPLES = 4
-SAMPLED_PLACES = 3
+SAMPLED_PLACES = 2
+# Keys that a window and an item must share; windows within the allowed edits share several.
+MIN_KEYS = 2
 # Word pairs at an item's start that can show where a window begins.
 STARTS = 8
 _SLOTS = 1 << 22
@@ -35,12 +37,20 @@ def pair_hashes(found: np.ndarray) -> np.ndarray:
     return mix(found[:-1] * _U(0x9E3779B97F4A7C15) + found[1:])
 
 
+def fresh(pairs: np.ndarray) -> np.ndarray:
+    """Which word pairs differ from the eight before them, so that repetitive text does not count as a match."""
+    out = np.ones(len(pairs), dtype=bool)
+    for back in range(1, min(9, len(pairs))):
+        out[back:] &= pairs[back:] != pairs[:-back]
+    return out
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) & _U(_SLOTS - 1)).astype(np.int64)
 
 
 def _start_hashes(pairs: np.ndarray, length: int, place: int) -> np.ndarray:
-    return pairs + _U(length * STARTS + place + 1) * _U(0xD6E8FEB86659FD93)
+    return pairs + _U((int(length) * STARTS + place + 1) * 0xD6E8FEB86659FD93 % (1 << 64))
 
 
 def embedding_keys(windows: np.ndarray) -> np.ndarray:
@@ -48,15 +58,16 @@ def embedding_keys(windows: np.ndarray) -> np.ndarray:
     m, n = windows.shape
     steps = 2 * n
     padded = np.concatenate([windows, np.zeros((m, 1), np.uint64)], axis=1)
-    rows, keys = np.arange(m), np.zeros((m, WALKS * SAMPLES), np.uint64)
-    for walk in range(WALKS):
-        picked = np.random.default_rng([walk, n]).integers(0, steps, (SAMPLES, SAMPLED_PLACES))
-        at = np.zeros(m, dtype=np.int64)
-        for step in range(steps):
-            word = padded[rows, at]
-            for sample in np.unique(np.nonzero(picked == step)[0]):
-                keys[:, walk * SAMPLES + sample] = mix(keys[:, walk * SAMPLES + sample] * _U(31) + word + _U(step))
-            at = np.minimum(at + (mix(word + _U(walk * 1_000_003 + step)) & _U(1)).astype(np.int64), n)
+    picked = np.random.default_rng(n).integers(0, steps, (WALKS * SAMPLES, SAMPLED_PLACES))
+    rows, at = np.arange(m)[:, None], np.zeros((m, WALKS), dtype=np.int64)
+    keys = np.zeros((m, WALKS * SAMPLES), np.uint64)
+    walk = np.arange(WALKS, dtype=np.uint64) * _U(1_000_003)
+    for step in range(steps):
+        word = padded[rows, at]
+        chosen = np.flatnonzero((picked == step).any(axis=1))
+        if len(chosen):
+            keys[:, chosen] = mix(keys[:, chosen] * _U(31) + word[:, chosen // SAMPLES] + _U(step))
+        at = np.minimum(at + (mix(word + walk + _U(step)) & _U(1)).astype(np.int64), n)
     return mix(keys + (np.arange(WALKS * SAMPLES, dtype=np.uint64) + _U(1)) * _U(n * 64 + 1)).view(np.int64)
 
 
@@ -72,7 +83,7 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
 
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = {"item": [], "n": [], "words": [], "keys": [], "pair_slots": [], "start_slots": []}
+        out = {"item": [], "n": [], "fresh": [], "words": [], "keys": [], "pair_slots": [], "start_slots": []}
         for texts in text_blocks(batch.column(1)):
             found = words(texts)
             for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
@@ -81,14 +92,14 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = found.hash[a:b]
                 pairs = pair_hashes(own)
                 starts = [_slot(_start_hashes(pairs[j : j + 1], b - a, j))[0] for j in range(min(STARTS, len(pairs)))]
-                row = (batch.column(0)[texts.first + i].as_py(), b - a, own.tobytes(), embedding_keys(own[None])[0], _slot(pairs), starts)
+                row = (batch.column(0)[texts.first + i].as_py(), b - a, int(fresh(pairs).sum()), own.tobytes(), embedding_keys(own[None])[0], _slot(pairs), starts)
                 for name, value in zip(out, row, strict=True):
                     out[name].append(value)
         yield pa.RecordBatch.from_pydict(out, schema=_ITEMS)
 
 
 _ITEMS = pa.schema([
-    ("item", pa.int64()), ("n", pa.int64()), ("words", pa.binary()), ("keys", pa.list_(pa.int64())),
+    ("item", pa.int64()), ("n", pa.int64()), ("fresh", pa.int64()), ("words", pa.binary()), ("keys", pa.list_(pa.int64())),
     ("pair_slots", pa.list_(pa.int64())), ("start_slots", pa.list_(pa.int64())),
 ])
 
@@ -106,6 +117,7 @@ def _windows(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_items, starts, lengths = shared.value
         for batch in batches:
+            met: dict[int, list[tuple]] = {n: [] for n in lengths}
             for texts in text_blocks(batch.column(1)):
                 found = words(texts)
                 if len(found.hash) < 2:
@@ -113,15 +125,15 @@ def _windows(shared):
                 pairs = pair_hashes(found.hash)
                 hit = in_items[_slot(pairs)]
                 hit[found.bounds[1:-1][(found.bounds[1:-1] > 0) & (found.bounds[1:-1] < len(found.hash))] - 1] = False
-                places, total = np.flatnonzero(hit), np.append(0, np.cumsum(hit))
-                for n in lengths:
+                places, total = np.flatnonzero(hit), np.append(0, np.cumsum(hit & fresh(pairs)))
+                for n, least in lengths.items():
                     edits = int(n * EDIT_RATE)
                     begin = [places[starts[_slot(_start_hashes(pairs[places], n, j))]] - j for j in range(min(STARTS, n - 1))]
                     begin = np.unique(np.concatenate(begin))
                     text = np.searchsorted(found.bounds, np.maximum(begin, 0), "right") - 1
                     begin = np.clip(begin, found.bounds[text], np.maximum(found.bounds[text + 1] - n, found.bounds[text]))
                     end = np.minimum(begin + n, found.bounds[text + 1])
-                    dense = total[np.maximum(end - 1, begin)] - total[begin] >= max(1, n - 1 - 3 * edits)
+                    dense = total[np.maximum(end - 1, begin)] - total[begin] >= max(1, least - 2 * edits)
                     begin, end, text = begin[dense], end[dense], text[dense]
                     if not len(begin):
                         continue
@@ -129,9 +141,13 @@ def _windows(shared):
                     own = np.where(at < end[:, None], found.hash[np.minimum(at, len(found.hash) - 1)], _U(0))
                     low, high = np.maximum(begin - edits, found.bounds[text]), np.minimum(end + edits, found.bounds[text + 1])
                     offset = texts.offsets[text]
+                    around = [found.hash[a:b].tobytes() for a, b in zip(low, high, strict=True)]
+                    met[n].append((texts.first + text, found.start[begin] - offset, found.end[end - 1] - offset, around, own))
+            for parts in met.values():
+                if parts:
+                    row, start, end, around, own = (np.concatenate(x) if isinstance(x[0], np.ndarray) else sum(x, []) for x in zip(*parts, strict=True))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(texts.first + text)), pa.array(found.start[begin] - offset), pa.array(found.end[end - 1] - offset),
-                         pa.array([found.hash[a:b].tobytes() for a, b in zip(low, high, strict=True)], pa.binary()),
+                        [batch.column(0).take(pa.array(row)), pa.array(start), pa.array(end), pa.array(around, pa.binary()),
                          pa.array(list(embedding_keys(own)), pa.list_(pa.int64()))],
                         ["row", "start", "end", "around", "keys"],
                     )
@@ -153,15 +169,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _item_rows, "item long, n long, words binary, keys array<long>, pair_slots array<long>, start_slots array<long>"
+        _item_rows, "item long, n long, fresh long, words binary, keys array<long>, pair_slots array<long>, start_slots array<long>"
     )
-    lengths = sorted(r.n for r in items.select("n").distinct().collect())
+    lengths = {r.n: r.least for r in items.groupBy("n").agg(F.min("fresh").alias("least")).orderBy("n").collect()}
     bitmaps = [_bitmap(items.select(F.explode(c))) for c in ("pair_slots", "start_slots")]
     shared = spark.sparkContext.broadcast((*bitmaps, lengths))
     kind = docs.schema[id_col].dataType.simpleString()
     windows = docs.select(id_col, text_col).mapInArrow(_windows(shared), f"row {kind}, start long, end long, around binary, keys array<long>")
     met = windows.withColumn("key", F.explode("keys")).drop("keys").join(items.select("item", "n", "words", F.explode("keys").alias("key")), "key")
-    pairs = met.drop("key").distinct().withColumn("edits", _edits("words", "around")).where(F.col("edits") <= F.floor(F.col("n") * EDIT_RATE))
+    met = met.groupBy("row", "start", "end", "around", "item", "n", "words").agg(F.count("*").alias("keys")).where(F.col("keys") >= MIN_KEYS)
+    pairs = met.withColumn("edits", _edits("words", "around")).where(F.col("edits") <= F.floor(F.col("n") * EDIT_RATE))
     best = pairs.groupBy("row", "item", "n").agg(F.min(F.struct("edits", "start", "end")).alias("best"))
     return best.select(F.col("row").alias(id_col), F.col("item").alias("item_id"), "best.edits", F.col("n").alias("n_words"), "best.start", "best.end")
 
