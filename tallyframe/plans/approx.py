@@ -22,7 +22,7 @@ from tallyframe.workspace import checkpoint_root
 ENTITY_LG_K = 16
 # 2^14 registers per movie give about 0.8%; counts below EXACT_BELOW are recounted exactly.
 RATER_LG_K = 14
-EXACT_BELOW = 1000
+EXACT_BELOW = 120
 # Candidate tokens nominated by the frequent-items sketch, and the items it tracks per task.
 TOP_CANDIDATES = 64
 TRACKED_ITEMS = 65536

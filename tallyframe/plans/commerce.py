@@ -229,7 +229,7 @@ def commerce_revenue_by_month(orders: DataFrame, lines: DataFrame) -> DataFrame:
         per_order, "order_id"
     )
     return joined.groupBy("order_year", "order_month").agg(
-        F.count_distinct("order_id").alias("n_orders"), _sum_money("revenue").alias("revenue")
+        F.count("order_id").alias("n_orders"), _sum_money("revenue").alias("revenue")
     )
 
 

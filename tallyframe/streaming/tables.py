@@ -20,7 +20,11 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into partition ``batch_id`` of the change table at ``path``."""
+    """Write one micro-batch's rows into partition ``batch_id`` of the change table at ``path``.
+
+    The columns are stored beside the table, since a batch without rows leaves no file to tell them.
+    """
+    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(schema_root(path))
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -30,10 +34,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def schema_root(path: str) -> str:
+    """Folder beside a change table that tells its columns."""
+    return f"{path.rstrip('/')}__schema"
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """All batch partitions of a change table, which may hold no rows yet."""
+    columns = spark.read.parquet(schema_root(path)).schema
+    return spark.read.schema(StructType(list(columns.fields)).add(BATCH, "long")).parquet(path)
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All rows ever appended, without the batch column."""
     if schema is None:
-        return spark.read.parquet(path).drop(BATCH)
+        return read_changes(spark, path).drop(BATCH)
     full = StructType(list(schema.fields)).add(BATCH, "long")
     return spark.read.schema(full).parquet(path).drop(BATCH)
 
@@ -71,7 +86,7 @@ def read_since_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     Older partitions are skipped by partition pruning on the batch id.
     """
-    changes = spark.read.parquet(path)
+    changes = read_changes(spark, path)
     upto = latest_snapshot(spark, path)
     if upto is None:
         return changes
@@ -94,7 +109,7 @@ def compact(spark: SparkSession, path: str, merged: Callable[[DataFrame], DataFr
     gathered per key). The snapshot is a new folder ``upto=<batch>``; earlier snapshots and
     batch partitions stay where they are, and reads skip them. Returns the snapshot's batch id.
     """
-    newest = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    newest = read_changes(spark, path).agg(F.max(BATCH)).first()[0]
     upto = latest_snapshot(spark, path)
     if newest is None or newest - (upto if upto is not None else -1) < every:
         return None
@@ -114,9 +129,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """A stream over the Parquet files arriving in ``source``, oldest first."""
+    """A stream over the Parquet files arriving in ``source``, oldest first.
+
+    A file counts however old it is beside the newest one seen; Spark's default would skip it after a week.
+    """
     reader: DataStreamReader = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+        .option("maxFileAge", "36500d")
     )
     return reader.parquet(source)
 

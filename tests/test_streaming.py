@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 from tallyframe.plans import commerce as C
+from tallyframe.plans import ingest
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import RAW_SCHEMAS
@@ -179,3 +180,36 @@ def test_running_job_keeps_processing_new_files(spark, tmp_folder):
         assert bag(now.collect()) == bag(R.ratings_by_year(spark.createDataFrame(RATINGS, schema)).collect())
     finally:
         query.stop()
+
+
+def test_files_with_old_timestamps_are_read(spark, tmp_folder):
+    schema, source = RAW_SCHEMAS["movie_ratings"], os.path.join(tmp_folder, "src")
+    _publish(spark, RATINGS[:2], schema, source)
+    known = set(os.listdir(source))
+    assert I.ingest_ratings_incremental(spark, source, os.path.join(tmp_folder, "w")).count() == 2
+    _publish(spark, RATINGS[4:5], schema, source)
+    month_ago = dt.datetime.now().timestamp() - 30 * 86400
+    for name in set(os.listdir(source)) - known:
+        os.utime(os.path.join(source, name), (month_ago, month_ago))
+    assert I.ingest_ratings_incremental(spark, source, os.path.join(tmp_folder, "w")).count() == 3
+
+
+def test_first_batch_without_usable_rows(spark, tmp_folder):
+    # Made-up reviews: the first batch has an invalid score only, the second a valid one.
+    schema, source, work = RAW_SCHEMAS["order_reviews"], os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "w")
+    _publish(spark, [("r1", "o", "abc", None, None, None, None)], schema, source)
+    assert A.stream_review_distribution(spark, source, work).collect() == []
+    _publish(spark, [("r2", "o", "4", None, None, None, None)], schema, source)
+    assert [tuple(r) for r in A.stream_review_distribution(spark, source, work).collect()] == [(4.0, 1)]
+    stop = spark.createDataFrame([("x",)], "stopword string")
+    schema, source, work = RAW_SCHEMAS["hotel_reviews"], os.path.join(tmp_folder, "src2"), os.path.join(tmp_folder, "w2")
+    _publish(spark, [("1", "x", "A", "C", "positive")], schema, source)
+    assert I.reviews_clean_incremental(spark, source, stop, work).collect() == []
+    _publish(spark, [("2", "x y", "A", "C", "positive")], schema, source)
+    assert [r.words for r in I.reviews_clean_incremental(spark, source, stop, work).collect()] == [["y"]]
+
+
+def test_ingest_of_an_empty_table(spark, tmp_folder):
+    out = os.path.join(tmp_folder, "typed")
+    assert ingest.ingest_ratings(spark.createDataFrame([], RAW_SCHEMAS["movie_ratings"]), out).collect() == []
+    assert ingest.read_rating_quarantine(spark, out).collect() == []
