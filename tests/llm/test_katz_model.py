@@ -1,4 +1,4 @@
-"""The backoff model: exact sums of probabilities, plain word counts, and better than single words on held-out text."""
+"""The backoff model: exact sums of probabilities, plain word counts, and held-out text."""
 
 import math
 import re
@@ -36,8 +36,13 @@ def test_scores_against_plain_counts(docs):
     for i, r in rows.items():
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[i]), sum(t in counts for t in tokens[i]), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in tokens[i]))
-    held = [r for r in rows.values() if r.held_out]
-    assert np.median([r.score - r.base_score for r in held]) > 0
+
+
+def test_longer_contexts_predict_held_out_texts_better(docs):
+    held = katz_model.held_out("doc_id", 7, 2)
+    known, new = docs.where(~held).select("text"), docs.where(held)
+    totals = [sum(r.score for r in katz_model.score_texts(new, katz_model.train(known, order)).collect()) for order in (1, 4)]
+    assert totals[0] < totals[1] < 0
 
 
 def test_empty_table(spark):
