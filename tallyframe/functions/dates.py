@@ -11,36 +11,30 @@ from pyspark.sql.types import DataType, TimestampNTZType
 from tallyframe.functions.text import col_of
 
 SECONDS_PER_DAY = 86400
-# Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the range a calendar year covers.
-MIN_EPOCH_SECOND = -62135596800
-MAX_EPOCH_SECOND = 253402300799
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+# The calendar repeats every 400 years.
+CYCLE_YEARS, CYCLE_DAYS = 400, 146_097
 
 
 def epoch_day(seconds: str | Column) -> Column:
-    """Days since 1970-01-01 (UTC) of Unix seconds, NULL outside years 1 to 9999.
+    """Days since 1970-01-01 (UTC) of Unix seconds.
 
     Grouping by the day first and turning days into calendar parts afterwards converts each
     distinct day once instead of every row.
     """
-    s = col_of(seconds)
-    return F.when(s.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), F.floor(s / SECONDS_PER_DAY).cast("int"))
+    return F.floor(col_of(seconds) / SECONDS_PER_DAY)
 
 
 def year_of_epoch_day(day: str | Column) -> Column:
-    """Calendar year of a day number from ``epoch_day``."""
-    return F.year(F.date_from_unix_date(col_of(day)))
-
-
-def epoch_utc_date(seconds: str | Column) -> Column:
-    """UTC calendar date of Unix seconds; NULL outside years 1 to 9999."""
-    s = col_of(seconds)
-    day = F.floor(s / SECONDS_PER_DAY).cast("int")
-    return F.when(s.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), F.date_from_unix_date(day))
+    """Calendar year of a day number from ``epoch_day``, however far from now; NULL if it does not fit an INT."""
+    day = col_of(day)
+    in_cycle = F.date_from_unix_date(F.pmod(day, F.lit(CYCLE_DAYS)).cast("int"))
+    return (F.floor(day / CYCLE_DAYS) * CYCLE_YEARS + F.year(in_cycle)).try_cast("int")
 
 
 def epoch_utc_year(seconds: str | Column) -> Column:
     """UTC calendar year of Unix seconds, whatever the session time zone is."""
-    return F.year(epoch_utc_date(seconds))
+    return year_of_epoch_day(epoch_day(seconds))
 
 
 def year_start(year: int, dtype: DataType = TimestampNTZType()) -> Column:
@@ -52,3 +46,11 @@ def in_year(c: str | Column, year: int, dtype: DataType = TimestampNTZType()) ->
     """Half-open range test ``[year-01-01, year+1-01-01)``; unlike ``year(c) = y`` it reaches the scan."""
     c = col_of(c)
     return (c >= year_start(year, dtype)) & (c < year_start(year + 1, dtype))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from one zone-less timestamp to another, negative when ``end`` is earlier."""
+    span = col_of(end) - col_of(start)
+    whole = F.extract(F.lit("DAY"), span) * 24 + F.extract(F.lit("HOUR"), span)
+    minutes = whole.cast("long") * 60 + F.extract(F.lit("MINUTE"), span)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), span) * 1_000_000).cast("long")

@@ -2,8 +2,8 @@
 
 Sketches are aggregated partially in every task and merged, so no value is shuffled by itself:
 HyperLogLog sketches for distinct counts, a frequent-items sketch for the commonest tokens.
-Where the approximation would be loose (a movie with few raters) a cheap exact pass finishes
-the job; where a sketch provably saw every item (the commonest tokens) its counts are exact.
+Where the approximation would be loose (a movie with few raters, the counts of the commonest
+tokens) an exact pass over the few rows or values concerned finishes the job.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ EXACT_BELOW = 120
 # Candidate tokens nominated by the frequent-items sketch, and the items it tracks per task.
 TOP_CANDIDATES = 64
 TRACKED_ITEMS = 65536
-# The sketch is exact while the distinct tokens stay under half the tracked items; the HLL
-# estimate of that count gets a 10% margin.
-SKETCH_EXACT_SHARE = 0.5
-SKETCH_MARGIN = 1.1
 
 
 def _hll(col: str, lg_k: int) -> F.Column:
@@ -73,30 +69,21 @@ def approx_distinct_raters_by_movie(ratings: DataFrame, exact_below: int = EXACT
     )
 
 
-def approx_top_words(tokens: DataFrame, k: int = V.TOP_K, candidates: int = TOP_CANDIDATES) -> DataFrame:
-    """(word, freq): the ``k`` commonest tokens of rows with a category and an aspect.
+def approx_top_words(
+    tokens: DataFrame, k: int = V.TOP_K, candidates: int = TOP_CANDIDATES, tracked: int = TRACKED_ITEMS
+) -> DataFrame:
+    """(word, freq): ``k`` of the commonest tokens of rows with a category and an aspect, with exact counts.
 
-    One pass builds a frequent-items sketch (bounded memory per task, merged across tasks)
-    and an HLL estimate of the number of distinct tokens. While the distinct count stays well
-    under the items the sketch tracks, no task ever evicts an item, so the sketch's counts are
-    exact and its ``candidates`` items are the true commonest ones: the answer comes from that
-    one pass. The exact grouped count is used instead when the sketch may have evicted items,
-    or when a tie at the ``k``-th place could reach past the candidates. Only the one-row
-    sketch result reaches the driver; the answer has ``k`` rows.
+    A frequent-items sketch (bounded memory per task, merged across tasks) nominates
+    ``candidates`` tokens, and only those are counted. The sketch misplaces a token by at most
+    about 3.5 in ``tracked`` of all tokens, so a token clearly above the ``k``-th place is always
+    nominated; among tokens that close to a tie, any may be returned.
     """
     labelled = tokens.where(F.col("category").isNotNull() & F.col("aspect").isNotNull()).select("word")
-    summary = labelled.agg(
-        F.expr(f"approx_top_k(word, {candidates}, {TRACKED_ITEMS})").alias("top"),
-        _hll("word", RATER_LG_K).alias("distinct_words"),
-    ).first()
-    top = sorted(((t["item"], t["count"]) for t in (summary["top"] or [])), key=lambda p: (-p[1], p[0]))
-    within_capacity = summary["distinct_words"] is not None and (
-        summary["distinct_words"] * SKETCH_MARGIN <= TRACKED_ITEMS * SKETCH_EXACT_SHARE
-    )
-    tie_reaches_past = len(top) >= candidates and len(top) >= k and top[-1][1] >= top[k - 1][1]
-    if within_capacity and not tie_reaches_past:
-        return tokens.sparkSession.createDataFrame(top[:k], "word string, freq bigint")
-    counted = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+    sketch = labelled.agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"))
+    nominated = sketch.select(F.explode("top.item").alias("word"))
+    # At most ``candidates`` rows, so the tokens are filtered where they are.
+    counted = labelled.join(F.broadcast(nominated), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     return counted.orderBy(F.col("freq").desc(), F.col("word").asc()).limit(k)
 
 

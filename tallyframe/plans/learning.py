@@ -2,7 +2,7 @@
 
 * Review sentiment from cleaned tokens: hashed term frequencies, IDF, logistic regression.
 * Order-review score from the English comment text: the same features, linear regression.
-* Rating matrix factorization: alternating least squares on viewer-movie mean ratings.
+* Rating matrix factorization: alternating least squares on what movie and viewer means leave open.
 
 Each job fits on its training rows only, saves the fitted model to a folder, writes its held-out
 metric beside it, and returns predictions. Hashing keeps the feature space fixed without a
@@ -17,8 +17,10 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,15 @@ from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import read_tables
 from tallyframe.operators.ranking import index_rows
-from tallyframe.workspace import scratch_dir
+from tallyframe.workspace import scratch_dir, stored
 
 log = logging.getLogger(__name__)
 
 HASH_FEATURES = 1 << 18
 HOLDOUT_EVERY = 5
+# Strengths of regularisation that are tried on training rows.
+REGULARISATION = [0.01, 0.1, 1.0]
+FACTOR_REGULARISATION = [0.1, 0.3, 1.0]
 
 
 def _save(spark: SparkSession, model: PipelineModel, folder: str, metrics: dict) -> None:
@@ -64,14 +69,25 @@ def sentiment_rows(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_pipeline() -> Pipeline:
-    return Pipeline(
+def fitted_sentiment_model(train: DataFrame) -> PipelineModel:
+    """Hashed, IDF-weighted words and a logistic regression; folds of the training rows choose its regularisation."""
+    features = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
+    ).fit(train)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30)
+    search = CrossValidator(
+        estimator=regression,
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, REGULARISATION).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        numFolds=4,
+        parallelism=4,
+        seed=7,
     )
+    best = search.fit(stored(features.transform(train).select("features", "label"), "sentiment-features")).bestModel
+    return PipelineModel(stages=[*features.stages, best])
 
 
 def review_sentiment_classifier(
@@ -82,8 +98,8 @@ def review_sentiment_classifier(
     The model sees only training rows; it is saved to ``folder/model`` and the held-out
     accuracy to ``folder/metrics``.
     """
-    rows = sentiment_rows(reviews, stop_words)
-    model = sentiment_pipeline().fit(rows.where(~F.col("held_out")))
+    rows = stored(sentiment_rows(reviews, stop_words), "sentiment-rows")
+    model = fitted_sentiment_model(rows.where(~F.col("held_out")))
     scored = model.transform(rows.where(F.col("held_out")))
     out = scored.select(
         "id", "aspect", "category", "sentiment",
@@ -118,7 +134,7 @@ def review_score_from_text(spark: SparkSession, reviews: DataFrame, folder: str)
     mean (the bar a text model has to clear) and accuracy of the rounded score go to
     ``folder/metrics``.
     """
-    rows = review_text_rows(reviews)
+    rows = stored(review_text_rows(reviews), "review-texts")
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}']+", toLowercase=True),
@@ -165,34 +181,87 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
     return pairs.withColumn("held_out", held)
 
 
+def _leaning(rows: DataFrame, key: str, value: F.Column, name: str) -> DataFrame:
+    """Mean of ``value`` per key, drawn towards zero as far as chance explains its distance.
+
+    Rows of one key scatter by chance; if the means of keys scatter no more than that, all leanings
+    are zero. Otherwise the ratio of both variances says how many rows a key needs to be believed.
+    """
+    groups = rows.groupBy(key).agg(F.sum(value).alias("s"), F.sum(value * value).alias("q"), F.count(F.lit(1)).alias("n"))
+    square = F.col("s") * F.col("s") / F.col("n")
+    t = groups.agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn"),
+        F.sum("s").alias("s"), F.sum(F.col("q") - square).alias("within"), F.sum(square).alias("between"),
+    ).first()
+    prior = float("inf")
+    if t["keys"] > 1 and t["n"] > t["keys"]:
+        within = t["within"] / (t["n"] - t["keys"])
+        between = (t["between"] - t["s"] ** 2 / t["n"]) / (t["keys"] - 1)
+        spread = (between - within) * (t["keys"] - 1) / (t["n"] - t["nn"] / t["n"])
+        prior = within / spread if spread > 0 else prior
+    return groups.select(key, (F.col("s") / (F.col("n") + F.lit(prior))).alias(name))
+
+
+def with_expected(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``expected``: the mean of ``train`` plus how its movie and its viewer lean from it."""
+    mean = F.lit(train.agg(F.avg("rating")).first()[0])
+    movies = _leaning(train, "movie_id", F.col("rating") - mean, "by_movie")
+    placed = train.join(movies, "movie_id")
+    users = _leaning(placed, "user_id", F.col("rating") - mean - F.col("by_movie"), "by_user")
+    known = rows.join(movies, "movie_id", "left").join(users, "user_id", "left")
+    expected = mean + F.coalesce("by_movie", F.lit(0.0)) + F.coalesce("by_user", F.lit(0.0))
+    return known.select(*rows.columns, expected.alias("expected"))
+
+
+def _rmse(rows: DataFrame, predicted: F.Column) -> float | None:
+    return rows.agg(F.sqrt(F.avg(F.pow(predicted - F.col("rating"), 2)))).first()[0]
+
+
+def _with_factors(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``predicted``: expectation plus what the factors add, nothing for an unseen viewer or movie."""
+    added = F.when(F.isnan("prediction"), 0.0).otherwise(F.col("prediction"))
+    return model.transform(rows).withColumn("predicted", F.col("expected") + added)
+
+
 def rating_matrix_factorization(
-    spark: SparkSession, ratings: DataFrame, folder: str, rank: int = 10, max_iter: int = 10, reg: float = 0.1
+    spark: SparkSession, ratings: DataFrame, folder: str, rank: int = 10, max_iter: int = 10
 ) -> DataFrame:
     """(user_id, movie_id, rating, predicted) for every held-out viewer-movie pair.
 
-    Pairs whose viewer or movie never appears in training get the training mean of the movie,
-    else the global training mean, so every held-out pair has a prediction.
+    The factors describe what remains of a rating after the means of its movie and viewer. Their
+    regularisation is the one that predicts a fifth of the training pairs best when fitted on the
+    others. Held-out errors of the model and of each movie's plain training mean go to
+    ``folder/metrics``.
     """
-    pairs = rating_pairs(ratings)
+    pairs = stored(rating_pairs(ratings), "rating-pairs")
     users = dense_ids(pairs, "user_id", "u")
     movies = dense_ids(pairs, "movie_id", "m")
-    indexed = pairs.join(users, "user_id").join(movies, "movie_id")
-    train = indexed.where(~F.col("held_out"))
-    als = ALS(
-        userCol="u", itemCol="m", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
-        coldStartStrategy="nan", nonnegative=True, checkpointInterval=5, seed=7,
-    )
-    model = Pipeline(stages=[als]).fit(train)
-    global_mean = train.agg(F.avg("rating")).first()[0]
-    movie_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("mm"))
-    held = model.transform(indexed.where(F.col("held_out")))
-    fallback = F.coalesce(F.col("mm"), F.lit(global_mean))
-    out = held.join(movie_mean, "movie_id", "left").select(
-        "user_id", "movie_id", "rating",
-        F.when(~F.isnan("prediction"), F.col("prediction")).otherwise(fallback).alias("predicted"),
-    )
-    rmse = out.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))).alias("rmse")).first()["rmse"]
-    _save(spark, model, folder, {"held_out_rmse": rmse})
+    rows = pairs.join(users, "user_id").join(movies, "movie_id")
+    train = rows.where(~F.col("held_out"))
+    both = stored(with_expected(train, rows).withColumn("rest", F.col("rating") - F.col("expected")), "rating-rests")
+    train, held = both.where(~F.col("held_out")), both.where(F.col("held_out"))
+    aside = F.pmod(F.xxhash64("movie_id", "user_id"), F.lit(HOLDOUT_EVERY)) == 0
+
+    def fit(on: DataFrame, reg: float) -> PipelineModel:
+        als = ALS(
+            userCol="u", itemCol="m", ratingCol="rest", rank=rank, maxIter=max_iter, regParam=reg,
+            coldStartStrategy="nan", checkpointInterval=5, seed=7,
+        )
+        return Pipeline(stages=[als]).fit(on)
+
+    errors = {r: _rmse(_with_factors(fit(train.where(~aside), r), train.where(aside)), F.col("predicted")) for r in FACTOR_REGULARISATION}
+    reg = min(errors, key=lambda r: float("inf") if errors[r] is None else errors[r])
+    model = fit(train, reg)
+    out = _with_factors(model, held).select("user_id", "movie_id", "rating", "predicted")
+    plain = train.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    metrics = {
+        "regularisation": reg,
+        "held_out_rmse": _rmse(out, F.col("predicted")),
+        # On pairs whose movie was rated in training, where a plain mean exists.
+        "rated_movies_rmse": _rmse(out.join(plain, "movie_id", "left_semi"), F.col("predicted")),
+        "movie_mean_rmse": _rmse(held.join(plain, "movie_id"), F.col("mean")),
+    }
+    _save(spark, model, folder, metrics)
     return out
 
 

@@ -22,12 +22,15 @@ from tallyframe.functions.numbers import finite_number, integer_number, mean_of
 from tallyframe.functions.text import count_char, first_field, last_field, middle_field, non_empty, split_trimmed, trim_outer
 from tallyframe.operators.aggregates import one_row, pivot_means
 from tallyframe.operators.joins import fits_broadcast, latest_per_key, lookup_with_default
-from tallyframe.operators.ranking import number_rows, number_small
+from tallyframe.operators.ranking import index_rows, number_rows, number_small, top_k_per_group
 from tallyframe.sources.tables import read_tables
 from tallyframe.workspace import checkpoint_root
 
 UNKNOWN = "Unknown"
 MIN_RATINGS = 5
+# The lowest rating that counts as liking a movie, and the similar movies listed for each.
+LIKED = 4
+SIMILAR_MOVIES = 5
 GENRE_SEPARATOR = r"\|"
 # Wide-report columns: the value of the grouping column and the output column it fills.
 GENDER_WIDE_COLUMNS = (("M", "male_avg"), ("F", "female_avg"))
@@ -53,7 +56,7 @@ def typed_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def is_typed(ratings: DataFrame) -> bool:
-    """True for facts already produced by ``rating_facts`` (numeric rating), False for raw text rows."""
+    """Whether the rating is a number already, as in stored facts, instead of raw text."""
     return dict(ratings.dtypes).get("rating") == "double"
 
 
@@ -68,7 +71,12 @@ def rating_facts(ratings: DataFrame) -> DataFrame:
     large ratings table once, store it, and run many reports over the stored facts.
     """
     if is_typed(ratings):
-        return ratings.select("user_id", "movie_id", "rating", "ts")
+        number = F.when(F.abs("rating") < float("inf"), F.col("rating"))
+        counts = non_empty(trim_outer("user_id")) & non_empty(trim_outer("movie_id"))
+        return ratings.select(
+            trim_outer("user_id").alias("user_id"), trim_outer("movie_id").alias("movie_id"),
+            F.when(counts, number).alias("rating"), "ts",
+        )
     typed = typed_ratings(ratings)
     counts = non_empty(typed["user_id"]) & non_empty(typed["movie_id"])
     return typed.select("user_id", "movie_id", F.when(counts, F.col("rating")).alias("rating"), "ts")
@@ -190,9 +198,57 @@ def ratings_best_movie(
     return qualifying.orderBy(*_best_first()).limit(1)
 
 
+def movies_also_liked(ratings: DataFrame, catalog: DataFrame, k: int = SIMILAR_MOVIES, min_both: int = MIN_RATINGS) -> DataFrame:
+    """(movie_id, position, similar_id, similar_title, n_both, similarity): the ``k`` movies most often liked together.
+
+    A viewer likes a movie once one of their ratings of it reaches ``LIKED``. Similarity is the
+    share of viewers who like both among those who like either. Movies with fewer than
+    ``min_both`` likes cannot form a pair and leave before viewers' likes are paired. Likes of one
+    viewer are bounded by the catalogue, and pairs are summed where they arise.
+    """
+    likes = counted_ratings(ratings).where(F.col("rating") >= LIKED).select("user_id", "movie_id").distinct()
+    popular = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes")).where(F.col("likes") >= min_both)
+    # Pairs of short numbers are cheaper to count than pairs of ids.
+    numbered = index_rows(popular, "m")
+    small = F.broadcast(numbered) if fits_broadcast(numbered) else numbered
+    liked = likes.join(small, "movie_id").select("user_id", "m")
+    both = (
+        liked.join(liked.withColumnRenamed("m", "other"), "user_id")
+        .where(F.col("m") < F.col("other"))
+        .groupBy("m", "other")
+        .agg(F.count(F.lit(1)).alias("n_both"))
+        .where(F.col("n_both") >= min_both)
+    )
+    directed = both.select(F.explode(F.array(F.struct("m", "other"), F.struct(F.col("other").alias("m"), F.col("m").alias("other")))).alias("p"), "n_both").select("p.*", "n_both")
+    other = numbered.select(F.col("m").alias("other"), F.col("movie_id").alias("similar_id"), F.col("likes").alias("other_likes"))
+    scored = directed.join(numbered, "m").join(other, "other").withColumn(
+        "similarity", F.col("n_both") / (F.col("likes") + F.col("other_likes") - F.col("n_both"))
+    )
+    top = top_k_per_group(scored, ["movie_id"], [F.col("similarity").desc(), F.col("similar_id").asc()], k)
+    titles = _titles(catalog).select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return lookup_with_default(top, titles, "similar_id", "similar_title", UNKNOWN).select(
+        "movie_id", "position", "similar_id", "similar_title", "n_both", "similarity"
+    )
+
+
 # ---------------------------------------------------------------- genres
 
 
+def ratings_genre_leaderboard(ratings: DataFrame, catalog: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """(genre, position, movie_id, title, avg_rating, n_ratings): qualifying movies per genre, best mean first.
+
+    All rows are numbered in one distributed sort led by genre; a genre's first number then gives
+    the positions within it, so no task has to hold a whole genre.
+    """
+    movies = ratings_by_movie(ratings, catalog).where(F.col("n_ratings") >= min_ratings)
+    joined = movies.join(movie_catalog(catalog).select("movie_id", "genres"), "movie_id", "left")
+    genres = F.array_distinct(F.coalesce("genres", F.array(F.lit(UNKNOWN))))
+    rows = joined.select(F.explode(genres).alias("genre"), *movies.columns)
+    numbered = number_rows(rows, [F.col("genre").asc(), *_best_first()], "row")
+    first = numbered.groupBy("genre").agg(F.min("row").alias("first"))
+    return numbered.join(first, "genre").select("genre", (F.col("row") - F.col("first") + 1).alias("position"), *movies.columns)
+
+
 def _genre_fanout(stats: DataFrame, catalog: DataFrame, unmatched: str | None, keys: list[str]) -> DataFrame:
     """Weighted regroup: per-movie sums and counts fanned out to genres, then summed per genre."""
     genres = movie_catalog(catalog).select("movie_id", "genres")
@@ -426,6 +482,14 @@ def ratings_leaderboard_from_tables(spark, root):
     return ratings_leaderboard(*_read(spark, root, "movie_ratings", "movie_catalog"))
 
 
+def ratings_genre_leaderboard_from_tables(spark, root):
+    return ratings_genre_leaderboard(*_read(spark, root, "movie_ratings", "movie_catalog"))
+
+
+def movies_also_liked_from_tables(spark, root):
+    return movies_also_liked(*_read(spark, root, "movie_ratings", "movie_catalog"))
+
+
 def ratings_best_movie_from_tables(spark, root):
     return ratings_best_movie(*_read(spark, root, "movie_ratings", "movie_catalog"))
 

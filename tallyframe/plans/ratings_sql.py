@@ -53,9 +53,10 @@ viewers_t AS (
   FROM viewers
 )"""
 
+# The calendar repeats every 400 years or 146,097 days.
 UTC_YEAR = (
-    "CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN "
-    "CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER) END"
+    "CAST(floor(ts / 86400 / 146097) * 400 + year(DATE '1970-01-01' + "
+    "CAST(floor(ts / 86400) - floor(ts / 86400 / 146097) * 146097 AS INTEGER)) AS INTEGER)"
 )
 
 
@@ -178,3 +179,23 @@ SELECT
   (SELECT count(*) FROM counted c WHERE NOT EXISTS (SELECT 1 FROM viewers_t v WHERE v.user_id = c.user_id)) AS unknown_user_ratings,
   (SELECT count(*) FROM catalog WHERE movie_id NOT IN (SELECT movie_id FROM counted)) AS unrated_movies,
   (SELECT count(*) FROM movie_ratings) - (SELECT count(*) FROM counted) AS rejected_rows"""
+
+RATINGS_GENRE_LEADERBOARD_SQL = MOVIE_STATS + """,
+placed AS (
+  SELECT DISTINCT unnest(coalesce(g.genres, ['Unknown'])) AS genre, m.movie_id, m.title, m.avg_rating, m.n_ratings
+  FROM by_movie m LEFT JOIN genre_lists g USING (movie_id) WHERE m.n_ratings >= 5)
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, movie_id ASC) AS position,
+       movie_id, title, avg_rating, n_ratings FROM placed"""
+
+MOVIES_ALSO_LIKED_SQL = MOVIE_STATS + """,
+likes AS (SELECT DISTINCT user_id, movie_id FROM counted WHERE rating >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM likes GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_both
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 5),
+scored AS (
+  SELECT p.movie_id, similar_id, n_both, n_both / (x.n + y.n - n_both) AS similarity
+  FROM pairs p JOIN n x ON x.movie_id = p.movie_id JOIN n y ON y.movie_id = p.similar_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id ASC) AS position FROM scored)
+SELECT r.movie_id, position, similar_id, coalesce(c.title, 'Unknown'), n_both, similarity
+FROM ranked r LEFT JOIN catalog c ON c.movie_id = r.similar_id WHERE position <= 5"""

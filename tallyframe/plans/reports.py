@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.formats import fixed2
 from tallyframe.plans import ratings as R
-from tallyframe.sources.delimited import write_key_value, write_lines, write_ordered_file
+from tallyframe.sources.delimited import write_lines, write_ordered_file
 from tallyframe.sources.tables import read_tables
-from tallyframe.workspace import scratch_dir
+from tallyframe.workspace import scratch_dir, stored
 
 REPORT_UNKNOWN_TITLE = "Không rõ tên"
 # The block that names the best movie in the ratings report (Vietnamese labels, kept verbatim):
 # result heading, movie id, movie title, mean rating, number of ratings.
 REPORT_RULE = "-" * 50
 REPORT_HEADING = "KET QUA: PHIM CO DIEM TRUNG BINH CAO NHAT"
-REPORT_ID = "ID phim: "
-REPORT_TITLE = "Ten phim: "
-REPORT_MEAN = "Diem trung binh: "
-REPORT_MEAN_SUFFIX = " / 5.0"
-REPORT_COUNT = "So luot danh gia: "
-REPORT_COUNT_SUFFIX = " luot"
+REPORT_ID = "ID phim: %s"
+REPORT_TITLE = "Ten phim: %s"
+REPORT_MEAN = "Diem trung binh: %s / 5.0"
+REPORT_COUNT = "So luot danh gia: %d luot"
 
 
 def _key_value_parts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,10 +72,10 @@ def ratings_report(ratings: DataFrame, catalog: DataFrame, min_ratings: int = R.
         F.lit(""),
         F.lit(REPORT_RULE),
         F.lit(REPORT_HEADING),
-        F.concat(F.lit(REPORT_ID), F.col("b.movie_id")),
-        F.concat(F.lit(REPORT_TITLE), F.col("b.title")),
-        F.concat(F.lit(REPORT_MEAN), fixed2("b.avg_rating"), F.lit(REPORT_MEAN_SUFFIX)),
-        F.concat(F.lit(REPORT_COUNT), F.col("b.n_ratings").cast("string"), F.lit(REPORT_COUNT_SUFFIX)),
+        F.format_string(REPORT_ID, "b.movie_id"),
+        F.format_string(REPORT_TITLE, "b.title"),
+        F.format_string(REPORT_MEAN, fixed2("b.avg_rating")),
+        F.format_string(REPORT_COUNT, "b.n_ratings"),
         F.lit(REPORT_RULE),
     )
     tail = best.select("n", F.posexplode(block).alias("i", "line")).select(
@@ -89,27 +87,31 @@ def ratings_report(ratings: DataFrame, catalog: DataFrame, min_ratings: int = R.
 # ---------------------------------------------------------------- entry points that also write
 
 
+def _written(report: DataFrame, out: str) -> DataFrame:
+    """Compute the report once, write its lines as text and return it."""
+    report = stored(report, "report-lines")
+    write_lines(report, "line", out)
+    return report
+
+
 def export_ratings_key_value_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage ``title<TAB>summary`` lines in a folder (a new scratch folder unless ``out`` is given)."""
-    ratings, catalog = read_tables(spark, root, "movie_ratings", "movie_catalog")
-    write_key_value(_key_value_parts(ratings, catalog), "key", "value", out or scratch_dir(spark, "ratings-key-value"))
-    return export_ratings_key_value(ratings, catalog)
+    df = export_ratings_key_value(*read_tables(spark, root, "movie_ratings", "movie_catalog"))
+    return _written(df, out or scratch_dir(spark, "ratings-key-value"))
 
 
 def ratings_gender_wide_report_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     df = ratings_gender_wide_report(*read_tables(spark, root, "movie_ratings", "viewers", "movie_catalog"))
-    write_lines(df, "line", out or scratch_dir(spark, "ratings-gender-report"))
-    return df
+    return _written(df, out or scratch_dir(spark, "ratings-gender-report"))
 
 
 def ratings_age_wide_report_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     df = ratings_age_wide_report(*read_tables(spark, root, "movie_ratings", "viewers", "movie_catalog"))
-    write_lines(df, "line", out or scratch_dir(spark, "ratings-age-report"))
-    return df
+    return _written(df, out or scratch_dir(spark, "ratings-age-report"))
 
 
 def ratings_report_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the report as one ordered text file and return its numbered lines."""
-    df = ratings_report(*read_tables(spark, root, "movie_ratings", "movie_catalog"))
-    write_ordered_file(df, "line", [F.col("line_no")], out or scratch_dir(spark, "ratings-report"))
-    return df
+    lines = stored(ratings_report(*read_tables(spark, root, "movie_ratings", "movie_catalog")), "report-lines")
+    write_ordered_file(lines, "line", [F.col("line_no")], out or scratch_dir(spark, "ratings-report"))
+    return lines

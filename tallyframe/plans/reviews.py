@@ -124,6 +124,15 @@ def reviews_sentiment_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("sentiment", "category", "position", "word", "freq")
 
 
+def reviews_aspect_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(aspect, sentiment, position, word, freq): the ``k`` commonest tokens per aspect and sentiment."""
+    keys = ["aspect", "sentiment"]
+    labelled = tokens.where(F.col("aspect").isNotNull() & F.col("sentiment").isNotNull())
+    counted = labelled.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("freq"))
+    top = top_k_per_group(counted, keys, [F.col("freq").desc(), F.col("word").asc()], k)
+    return top.select(*keys, "position", "word", "freq")
+
+
 def reviews_word_sentiment_counts(tokens: DataFrame) -> DataFrame:
     """(word, sentiment, freq, n_rows): occurrences of every token per sentiment and rows holding it."""
     per_row = tokens.groupBy("word", *KEY).agg(F.count(F.lit(1)).alias("c"))
@@ -173,5 +182,9 @@ def reviews_sentiment_words_from_tables(spark, root):
     return reviews_sentiment_words(_tokens(spark, root))
 
 
+def reviews_aspect_words_from_tables(spark, root):
+    return reviews_aspect_words(_tokens(spark, root))
+
+
 def reviews_word_sentiment_counts_from_tables(spark, root):
     return reviews_word_sentiment_counts(_tokens(spark, root))

@@ -68,3 +68,10 @@ SELECT word, sentiment, sum(c) AS freq, count(*) AS n_rows FROM (
   FROM (SELECT id, aspect, category, sentiment, unnest(words) AS word FROM cleaned)
   GROUP BY ALL)
 GROUP BY word, sentiment"""
+
+REVIEWS_ASPECT_WORDS_SQL = _W + """
+SELECT aspect, sentiment, position, word, freq FROM (
+  SELECT aspect, sentiment, word, count(*) AS freq,
+         row_number() OVER (PARTITION BY aspect, sentiment ORDER BY count(*) DESC, word ASC) AS position
+  FROM tokens WHERE aspect IS NOT NULL AND sentiment IS NOT NULL GROUP BY aspect, sentiment, word)
+WHERE position <= 5"""

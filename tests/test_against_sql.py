@@ -9,6 +9,8 @@ from tallyframe.plans import (
     commerce_sql,
     exchange,
     ingest,
+    orders,
+    orders_sql,
     ratings,
     ratings_sql,
     reports,
@@ -26,6 +28,7 @@ FAMILIES = [
     (reviews, reviews_sql),
     (reports, reports_sql),
     (exchange, reports_sql),
+    (orders, orders_sql),
 ]
 
 

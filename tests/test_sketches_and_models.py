@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import approx, commerce, learning, ratings, reviews
@@ -33,12 +37,15 @@ def test_approximate_top_words_equal_exact_ranking(spark):
     assert got == want
 
 
-def test_sentiment_classifier_beats_seventy_percent(spark, tmp_folder):
-    out = learning.review_sentiment_classifier_from_tables(spark, data_dir("sf0.01"), tmp_folder)
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_sentiment_classifier_beats_seventy_percent(spark, tmp_folder, tables):
+    out = learning.review_sentiment_classifier_from_tables(spark, data_dir(tables), tmp_folder)
     rows = out.collect()
     assert rows and all(r.id is not None and int(r.id) % 5 == 0 for r in rows)
     accuracy = sum(r.predicted == r.sentiment for r in rows) / len(rows)
     assert accuracy >= 0.7
+    if tables == "sf0.01":
+        assert accuracy > max(Counter(r.sentiment for r in rows).values()) / len(rows)
     assert spark.read.text(tmp_folder + "/metrics").count() == 1
 
 
@@ -47,6 +54,8 @@ def test_matrix_factorization_predicts_every_held_out_pair(spark, tmp_folder):
     stats = out.agg(F.count(F.lit(1)).alias("n"), F.count("predicted").alias("p"),
                     F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))).alias("rmse")).first()
     assert stats.n > 0 and stats.p == stats.n and stats.rmse < 1.5
+    metrics = json.loads(spark.read.text(tmp_folder + "/metrics").first()[0])
+    assert metrics["rated_movies_rmse"] < metrics["movie_mean_rmse"]
 
 
 def test_review_score_model_covers_every_valid_review(spark, tmp_folder):
@@ -56,17 +65,22 @@ def test_review_score_model_covers_every_valid_review(spark, tmp_folder):
     assert out.where((F.col("predicted") < 1) | (F.col("predicted") > 5)).count() == 0
 
 
-def test_top_words_fall_back_to_exact_count_past_sketch_capacity(spark, monkeypatch):
-    root = data_dir("sf0.01")
-    monkeypatch.setattr(approx, "TRACKED_ITEMS", 64)
-    got = [(r.word, r.freq) for r in approx.approx_top_words_from_tables(spark, root).collect()]
-    want = [(r.word, r.freq) for r in reviews.reviews_top_words_from_tables(spark, root).orderBy("position").collect()]
-    assert got == want
+TOKENS = "id string, aspect string, category string, sentiment string, pos int, word string"
+
+
+def test_top_words_with_more_words_than_the_sketch_tracks(spark):
+    tokens = reviews.cleaned_tokens(*(spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet") for t in ("hotel_reviews", "stop_words")))
+    assert tokens.select("word").distinct().count() > 2048
+    got = [(r.word, r.freq) for r in approx.approx_top_words(tokens, tracked=2048).collect()]
+    assert got == [(r.word, r.freq) for r in reviews.reviews_top_words(tokens).orderBy("position").collect()]
+
+
+def test_top_words_of_a_tie_wider_than_the_candidates(spark):
+    words = ["first"] * 3 + [f"w{i:03d}" for i in range(100)]
+    tokens = spark.createDataFrame([("1", "A", "C", "positive", i, w) for i, w in enumerate(words)], TOKENS)
+    got = {r.word: r.freq for r in approx.approx_top_words(tokens).collect()}
+    assert len(got) == 5 and got.pop("first") == 3 and set(got.values()) == {1}
 
 
-def test_top_words_tie_past_the_candidates_is_resolved_exactly(spark):
-    words = [f"w{i:03d}" for i in range(100, 0, -1)]
-    tokens = spark.createDataFrame([("1", "A", "C", "positive", i, w) for i, w in enumerate(words)],
-                                   "id string, aspect string, category string, sentiment string, pos int, word string")
-    got = [(r.word, r.freq) for r in approx.approx_top_words(tokens).collect()]
-    assert got == [("w001", 1), ("w002", 1), ("w003", 1), ("w004", 1), ("w005", 1)]
+def test_top_words_of_no_tokens(spark):
+    assert approx.approx_top_words(spark.createDataFrame([], TOKENS)).count() == 0
