@@ -128,10 +128,12 @@ def _windows(shared):
                 places, total = np.flatnonzero(hit), np.append(0, np.cumsum(hit & fresh(pairs)))
                 for n, least in lengths.items():
                     edits = int(n * EDIT_RATE)
-                    begin = [places[starts[_slot(_start_hashes(pairs[places], n, j))]] - j for j in range(min(STARTS, n - 1))]
-                    begin = np.unique(np.concatenate(begin))
-                    text = np.searchsorted(found.bounds, np.maximum(begin, 0), "right") - 1
-                    begin = np.clip(begin, found.bounds[text], np.maximum(found.bounds[text + 1] - n, found.bounds[text]))
+                    met_at = [places[starts[_slot(_start_hashes(pairs[places], n, j))]] for j in range(min(STARTS, n - 1))]
+                    # A window stays in the text of its word pair, also where the item's first words are missing.
+                    text = np.searchsorted(found.bounds, np.concatenate(met_at), "right") - 1
+                    begin = np.concatenate([at - j for j, at in enumerate(met_at)])
+                    begin = np.unique(np.clip(begin, found.bounds[text], np.maximum(found.bounds[text + 1] - n, found.bounds[text])))
+                    text = np.searchsorted(found.bounds, begin, "right") - 1
                     end = np.minimum(begin + n, found.bounds[text + 1])
                     dense = total[np.maximum(end - 1, begin)] - total[begin] >= max(1, least - 2 * edits)
                     begin, end, text = begin[dense], end[dense], text[dense]

@@ -34,6 +34,16 @@ def test_planted_items_are_found_and_clean_texts_left(spark):
     assert benchmark_leaks.find_leaks(docs, benchmark.where("false")).collect() == []
 
 
+def test_items_without_their_first_words_are_found_at_the_start_of_any_text(spark):
+    rng = np.random.default_rng(5)
+    item = prose(rng, 30)
+    rows = [(i, f"{item.split(' ', i % 4)[-1]} {prose(rng, 40)}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.edits for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert got == {i: i % 4 for i, _ in rows}
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 25, 2000])
 def test_edited_texts_and_likeness(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(fingerprints, "TEXT_BYTES_PER_PART", part_bytes)
