@@ -21,7 +21,7 @@ from tallyframe.llm.katz_model import grams, held_out, spelled_words
 
 ORDER = 5
 DISCOUNT = 0.75
-# Labelled texts to learn from, per class; those with the smallest hashes of their text are taken.
+# Different labelled texts to learn from, per class; those with the smallest hashes of their text are taken.
 MAX_TEXTS = 4000
 _TOP = 3
 
@@ -99,14 +99,18 @@ def _fitted(rows: np.ndarray, labels: np.ndarray, steps: int = 30, ridge: float
     return weights
 
 
-def fit(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> Model:
-    """Fit to rows (text, toxic). At most ``max_texts`` of each class are used; three quarters of
-    them give the counts, the others the weights. Rows without a label are left out."""
-    rows = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    chosen = [rows.where(F.col("toxic") == c).select("toxic", "hash").orderBy("hash").limit(max_texts) for c in (0, 1)]
-    chosen = chosen[0].union(chosen[1]).distinct()
-    sample = rows.join(F.broadcast(chosen), ["toxic", "hash"]).withColumn("use", F.pmod(F.shiftright("hash", 7), F.lit(4)) > 0)
+def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Model:
+    """Fit to documents (doc_id, text) by their labels (doc_id, toxic). At most ``max_texts``
+    different texts of each class are used, each once; three quarters of them give the counts, the
+    others the weights. Documents without a label are left out."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # Only hashes are joined to the labels; the few chosen texts are then looked up by hash.
+    labelled = texts.select("doc_id", "hash").join(known, "doc_id").select("toxic", "hash").distinct()
+    chosen = [r for c in (0, 1) for r in labelled.where(F.col("toxic") == c).orderBy("hash").limit(max_texts).collect()]
+    chosen = docs.sparkSession.createDataFrame(chosen, "toxic int, hash long")
+    sample = texts.join(F.broadcast(chosen), "hash").groupBy("toxic", "hash").agg(F.min("text").alias("text"))
+    sample = sample.withColumn("use", F.pmod(F.shiftright("hash", 7), F.lit(4)) > 0)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,8 +158,7 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> Model:
     """Fit to the labelled documents outside the held-out fold."""
-    known = labels.where(~held_out("doc_id", folds, fold)).select("doc_id", "toxic").where("toxic is not null").distinct()
-    return fit(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"))
+    return fit(docs, labels.where(~held_out("doc_id", folds, fold)))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

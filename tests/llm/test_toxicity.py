@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import toxicity
 
@@ -43,3 +44,12 @@ def test_no_labels_and_no_documents(tables):
     docs, labels = tables
     assert toxicity.toxicity_scores(docs.limit(3), labels.where("false")).count() == 3
     assert toxicity.toxicity_scores(docs.where("false"), labels).collect() == []
+
+
+def test_copies_of_a_text_do_not_change_the_model(tables):
+    docs, labels = (t.where("doc_id < 600") for t in tables)
+    first = docs.join(labels.where("toxic = 1"), "doc_id").orderBy(F.xxhash64("text")).limit(1)
+    copies = first.select(F.explode(F.sequence(F.lit(1000), F.lit(1300))).alias("doc_id"), "text", "score", "toxic")
+    plain = toxicity.fit(docs, labels, max_texts=100)
+    crowded = toxicity.fit(docs.union(copies.drop("toxic")), labels.union(copies.select("doc_id", "toxic")), max_texts=100)
+    assert all(a.shape == b.shape and np.allclose(a, b) for a, b in zip(plain, crowded, strict=True))
