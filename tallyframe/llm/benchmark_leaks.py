@@ -3,8 +3,9 @@
 Windows as long as an item are embedded by random walks that turn few edits into few differing
 places (CGK), and sampled places make the keys under which windows and items meet. Several walks
 and samples make a miss unlikely. What meets is verified by its exact edit distance in words.
-Windows are formed only where enough word pairs of the benchmark stand: a passage with few edits
-must keep that many.
+Any word pair of an item can show where a window begins, so edits at one end hide nothing. Windows
+are formed only where enough word pairs of the benchmark stand: a passage with few edits must keep
+that many.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ SAMPLES = 4
 SAMPLED_PLACES = 2
 # Keys that a window and an item must share; windows within the allowed edits share several.
 MIN_KEYS = 2
-# Word pairs at an item's start that can show where a window begins.
-STARTS = 8
 _SLOTS = 1 << 22
 _U = np.uint64
 
@@ -49,8 +48,9 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes) & _U(_SLOTS - 1)).astype(np.int64)
 
 
-def _start_hashes(pairs: np.ndarray, length: int, place: int) -> np.ndarray:
-    return pairs + _U((int(length) * STARTS + place + 1) * 0xD6E8FEB86659FD93 % (1 << 64))
+def _start_slots(pairs: np.ndarray, length: int, places: np.ndarray | int) -> np.ndarray:
+    """Slots of word pairs by the item's length and their place in it; place -1 stands for any."""
+    return _slot(pairs + mix(np.atleast_1d(places).astype(np.uint64) + _U((int(length) + 1) << 32)))
 
 
 def embedding_keys(windows: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 own = found.hash[a:b]
                 pairs = pair_hashes(own)
-                starts = [_slot(_start_hashes(pairs[j : j + 1], b - a, j))[0] for j in range(min(STARTS, len(pairs)))]
+                starts = np.concatenate([_start_slots(pairs, b - a, -1), _start_slots(pairs, b - a, np.arange(len(pairs)))])
                 row = (batch.column(0)[texts.first + i].as_py(), b - a, int(fresh(pairs).sum()), own.tobytes(), embedding_keys(own[None])[0], _slot(pairs), starts)
                 for name, value in zip(out, row, strict=True):
                     out[name].append(value)
@@ -111,6 +111,22 @@ def _bitmap(slots: DataFrame) -> np.ndarray:
     return out
 
 
+def _begins(pairs: np.ndarray, places: np.ndarray, n: int, starts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of ``n`` words begin by the word pairs at ``places``, and their texts.
+
+    A window stays in the text of its pair, also where the item's first words are missing.
+    """
+    begins = [np.zeros(0, np.int64)]
+    step = max(1, (1 << 20) // n)
+    for i in range(0, len(places), step):
+        some = places[i : i + step]
+        at, j = np.nonzero(starts[_start_slots(pairs[some, None], n, np.arange(n - 1))])
+        text = np.searchsorted(bounds, some[at], "right") - 1
+        begins.append(np.clip(some[at] - j, bounds[text], np.maximum(bounds[text + 1] - n, bounds[text])))
+    begin = np.unique(np.concatenate(begins))
+    return begin, np.searchsorted(bounds, begin, "right") - 1
+
+
 def _windows(shared):
     """Windows that may hold an item: where it begins, its words with some around, and its keys."""
 
@@ -128,12 +144,7 @@ def _windows(shared):
                 places, total = np.flatnonzero(hit), np.append(0, np.cumsum(hit & fresh(pairs)))
                 for n, least in lengths.items():
                     edits = int(n * EDIT_RATE)
-                    met_at = [places[starts[_slot(_start_hashes(pairs[places], n, j))]] for j in range(min(STARTS, n - 1))]
-                    # A window stays in the text of its word pair, also where the item's first words are missing.
-                    text = np.searchsorted(found.bounds, np.concatenate(met_at), "right") - 1
-                    begin = np.concatenate([at - j for j, at in enumerate(met_at)])
-                    begin = np.unique(np.clip(begin, found.bounds[text], np.maximum(found.bounds[text + 1] - n, found.bounds[text])))
-                    text = np.searchsorted(found.bounds, begin, "right") - 1
+                    begin, text = _begins(pairs, places[starts[_start_slots(pairs[places], n, -1)]], n, starts, found.bounds)
                     end = np.minimum(begin + n, found.bounds[text + 1])
                     dense = total[np.maximum(end - 1, begin)] - total[begin] >= max(1, least - 2 * edits)
                     begin, end, text = begin[dense], end[dense], text[dense]

@@ -44,6 +44,21 @@ def test_items_without_their_first_words_are_found_at_the_start_of_any_text(spar
     assert got == {i: i % 4 for i, _ in rows}
 
 
+def test_edits_gathered_at_the_start_of_an_item_hide_nothing(spark):
+    rng = np.random.default_rng(9)
+    items = [prose(rng, 40 + i) for i in range(10)]
+    rows = []
+    for i, item in enumerate(items):
+        found = item.split(" ")
+        rows.append((i, f"{prose(rng, 30)} {' '.join(found[8:])} {prose(rng, 30)}"))
+        found[1:8:2] = ["other"] * 4
+        rows.append((100 + i, f"{prose(rng, 30)} {' '.join(found)} {prose(rng, 30)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert got == {(i, i % 100) for i, _ in rows}
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 25, 2000])
 def test_edited_texts_and_likeness(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(fingerprints, "TEXT_BYTES_PER_PART", part_bytes)
