@@ -1,8 +1,9 @@
 """SimHash fingerprints of texts, and search for those within a Hamming radius.
 
 Every pair of neighbouring words votes on each bit with the hash of the pair, as often as it
-occurs. Two fingerprints within the radius agree on at least one of ``radius + 1`` blocks of
-bits; so each fingerprint is listed under every block of it, and only those that meet are compared.
+occurs. The bits are cut into more than half as many blocks as the radius, so two fingerprints within it
+differ by at most one bit in some block. Each is listed under its blocks, sought ones also under
+all blocks one bit away, and only those that meet are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from tallyframe.llm.near_duplicates import shingle_hashes
 from tallyframe.llm.token_files import id_ranges
 
 BITS = 128
-RADIUS = 3
+# Texts of 200 words and more with one word replaced lie within 11 bits in 99 of 100 cases, unrelated ones over 40 apart.
+RADIUS = 11
 TEXT_BYTES_PER_PART = 32 << 20
 _FIRST = -(1 << 63)
 
@@ -107,17 +109,29 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIU
 
     Equal fingerprints are counted once before they are compared.
     """
-    digits = BITS // 4
-    edges = [round(i * digits / (radius + 1)) for i in range(radius + 2)]
-
-    def listed(rows: DataFrame) -> DataFrame:
-        blocks = [F.struct(F.lit(i).alias("i"), F.substring("fingerprint", a + 1, b - a).alias("bits")) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
-        return rows.select("*", F.explode(F.array(*blocks)).alias("block"))
-
-    def bits(column: str, half: int) -> F.Column:
-        return F.conv(F.substring(column, 1 + 8 * half, 8), 16, 10).cast("long")
-
-    counted = listed(prints.groupBy("fingerprint").agg(F.count("*").alias("n"))).withColumnRenamed("fingerprint", "other")
-    distance = sum((F.bit_count(bits("fingerprint", i).bitwiseXOR(bits("other", i))) for i in range(digits // 8)), F.lit(0))
-    met = listed(queries.select("fingerprint").distinct()).join(counted, "block").where(distance <= radius)
-    return met.select("fingerprint", "other", "n").distinct().groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+    per_half = max(2, -(-(radius // 2 + 1) // 2))
+    edges = [round(i * 64 / per_half) for i in range(per_half + 1)]
+    spans = [(half, a, b) for half in (0, 1) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+    def block(halves: list[F.Column], span: tuple[int, int, int]) -> F.Column:
+        half, a, b = span
+        return F.shiftrightunsigned(halves[half], a).bitwiseAND(F.lit((1 << (b - a)) - 1).cast("long"))
+
+    def packed(rows: DataFrame, names: list[str]) -> DataFrame:
+        """The fingerprint as two numbers, and a key for each block: its number above its bits."""
+        quarters = [F.conv(F.substring("fingerprint", 1 + 8 * i, 8), 16, 10).cast("long") for i in range(4)]
+        halves = [F.shiftleft(quarters[i], 32).bitwiseOR(quarters[i + 1]).alias(name) for i, name in zip((0, 2), names, strict=True)]
+        rows = rows.select(*halves, *[c for c in rows.columns if c != "fingerprint"])
+        keys = [block([F.col(n) for n in names], span) + F.lit(i << 32).cast("long") for i, span in enumerate(spans)]
+        return rows.select("*", F.explode(F.array(*keys)).alias("key"))
+
+    flips = F.array(*[F.lit(x).cast("long") for x in [0, *(1 << i for i in range(max(b - a for _, a, b in spans)))]])
+    sought = packed(queries.select("fingerprint").distinct(), ["high", "low"]).withColumn("flip", F.explode(flips))
+    sought = sought.select("high", "low", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+    counted = packed(prints.groupBy("fingerprint").agg(F.count("*").alias("n")), ["other_high", "other_low"])
+    differ = [F.col(n).bitwiseXOR(F.col(f"other_{n}")) for n in ("high", "low")]
+    # A pair that meets under several blocks counts under the first.
+    first = F.coalesce(*[F.when(F.bit_count(block(differ, span)) <= 1, F.lit(i)) for i, span in enumerate(spans)])
+    near = (F.bit_count(differ[0]) + F.bit_count(differ[1]) <= radius) & (F.shiftrightunsigned("key", 32) == first)
+    met = sought.join(counted, "key").where(near).groupBy("high", "low").agg(F.sum("n").alias("n_near"))
+    return met.select(F.lower(F.concat(*[F.lpad(F.hex(n), 16, "0") for n in ("high", "low")])).alias("fingerprint"), "n_near")

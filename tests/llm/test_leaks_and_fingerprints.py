@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import benchmark_leaks, fingerprints
@@ -76,12 +77,22 @@ def test_edited_texts_and_likeness(spark, monkeypatch, part_bytes):
     assert got[189].fingerprint == got[192].fingerprint and got[189].near_next == 1
 
 
-def test_search_finds_all_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [0, 3, 8, fingerprints.RADIUS])
+def test_search_finds_all_within_the_radius(spark, radius):
     rng = np.random.default_rng(7)
-    values = [int.from_bytes(rng.bytes(16), "big") for _ in range(20)]
+    values = [0, *(int.from_bytes(rng.bytes(16), "big") for _ in range(19))]
     for v in values[:20]:
-        for flips in (1, 2, 3, 4, 5):
+        for flips in range(1, 15):
             values.append(v ^ sum(1 << int(b) for b in rng.choice(128, flips, replace=False)))
     prints = spark.createDataFrame([(f"{v:032x}",) for v in values + values[:3]], "fingerprint string")
-    got = {r.fingerprint: r.n_near for r in fingerprints.near_fingerprints(prints, prints).collect()}
-    assert got == {f"{v:032x}": sum((v ^ w).bit_count() <= 3 for w in values + values[:3]) for v in values}
+    got = {r.fingerprint: r.n_near for r in fingerprints.near_fingerprints(prints, prints, radius).collect()}
+    assert got == {f"{v:032x}": sum((v ^ w).bit_count() <= radius for w in values + values[:3]) for v in values}
+
+
+def test_texts_with_one_word_replaced_are_near(spark):
+    rng = np.random.default_rng(10)
+    texts = [prose(rng, 300) for _ in range(50)]
+    edited = [f"other {t.split(' ', 1)[1]}" for t in texts]
+    own, other = ([(bytes(f).hex(),) for f in fingerprints.fingerprints(pa.array(t))] for t in (texts, edited))
+    near = fingerprints.near_fingerprints(*(spark.createDataFrame(x, "fingerprint string") for x in (own, other)))
+    assert near.where("n_near = 1").count() >= 48
