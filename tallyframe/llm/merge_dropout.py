@@ -20,7 +20,6 @@ from tallyframe.llm.word_memo import WordMemo
 
 # Words over this many characters are merged one by one, shorter ones side by side.
 SIDE_BY_SIDE = 48
-VARIANTS = 4
 _NONE = np.int64(1 << 62)
 _U = np.uint64
 
@@ -193,18 +192,19 @@ def encode_texts(model: MergeModel, memo: WordMemo, texts: Texts, seed: int, dro
     edges = np.flatnonzero(cut)
     start, end = edges[:-1], edges[1:]
     sums = prefix_sums(buf)
-    filled = bounds[1:] > bounds[:-1]
-    variant = np.zeros(len(filled), dtype=np.uint64)
-    variant[filled] = range_hash(sums, bounds[:-1][filled], bounds[1:][filled]) % _U(VARIANTS)
-    text = np.searchsorted(bounds, start, "right") - 1
-    keys = mix(range_hash(sums, start, end) + variant[text] + _U(seed) * _U(VARIANTS)) if dropout else range_hash(sums, start, end)
+    keys = range_hash(sums, start, end)
+    if dropout:
+        # Every occurrence draws its own merges: by its text's content and its place in the text.
+        text = np.searchsorted(bounds, start, "right") - 1
+        whole = range_hash(sums, bounds[:-1], bounds[1:])[text]
+        keys = mix(mix(whole + _U(seed)) + (start - bounds[text]).astype(np.uint64))
 
     def encode(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = buf.tobytes()
         new = [data[a:b].decode() for a, b in zip(start[places].tolist(), end[places].tolist(), strict=True)]
         return model.encode_words(new, keys[places], dropout)
 
-    ids, length = memo.encode(keys, encode)
+    ids, length = encode(np.arange(len(start))) if dropout else memo.encode(keys, encode)
     return ids, np.append(0, np.cumsum(length))[np.searchsorted(start, bounds)]
 
 
@@ -217,9 +217,9 @@ def segmented(docs: DataFrame, model_file: str, seed: int = 0, dropout: float =
     """Piece ids of every document, one row per input row.
 
     Returns the id, ``ids``, ``n_ids``, ``n_bytes`` of the text and ``exact``: whether the ids
-    decode to the text byte by byte. A null text has no pieces. A text's own content chooses one of
-    a few variants for its words, so a common word is cut differently in different texts; copies
-    of a text are cut alike. Another ``seed`` gives other pieces.
+    decode to the text byte by byte. A null text has no pieces. Every occurrence of a word draws its own
+    merges from the text's content and its place there; copies of a text are cut alike. Another
+    ``seed`` gives other pieces.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,5 +49,14 @@ def test_dropout_varies_by_seed_and_decodes_exactly(spark, path):
     assert np.mean([len(r.ids) for r in runs[0][: len(TEXTS)]]) > np.mean([len(x) for x in plain])
 
 
+def test_every_occurrence_of_a_word_draws_its_own_merges(path):
+    word = " internationalization"
+    model, (block,) = merge_dropout.MergeModel(path), text_blocks(pa.array([word[1:] + word * 199]))
+    ids, _ = merge_dropout.encode_texts(model, WordMemo(), block, 1, 0.3)
+    pieces = [model.decode(ids[i : i + 1], np.array([0, 1]))[0].tobytes() for i in range(len(ids))]
+    starts = [i for i, p in enumerate(pieces) if p.startswith(b" ")]
+    assert len(starts) == 200 and len({tuple(pieces[a:b]) for a, b in zip(starts, [*starts[1:], len(pieces)], strict=True)}) > 8
+
+
 def test_empty_table(spark, path):
     assert merge_dropout.segmented(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
