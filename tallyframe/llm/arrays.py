@@ -1,6 +1,6 @@
 """Vectorised text kernels for Arrow batches: byte buffers, words and their hashes.
 
-Texts are handled as UTF-8 bytes in blocks of a few megabytes, so that a task's memory does not
+Texts are handled as UTF-8 bytes in blocks of half a megabyte, so that a task's memory does not
 depend on how many rows Spark puts into an Arrow batch. Hashes have 64 bits and are polynomial,
 so the hash of any substring follows from two prefix sums.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 SPACES = b" \t\n\x0b\x0c\r"
 
 _U = np.uint64
@@ -72,17 +72,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
+def _usual_powers(base: int) -> np.ndarray:
+    return _powers(2 * BLOCK_BYTES, base)
+
+
 def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n``."""
-    size = 1 << max(22, int(n).bit_length())
-    return _powers(size, base)[:n]
+    """``base ** i`` modulo 2**64 for i below ``n``. Only tables for blocks of usual size are kept."""
+    return _usual_powers(base)[:n] if n <= 2 * BLOCK_BYTES else _powers(n, base)
 
 
 def prefix_sums(buf: np.ndarray, symbols: np.ndarray = _SYMBOLS) -> np.ndarray:
@@ -97,10 +100,10 @@ def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * powers(len(sums), INVERSE)[start] + (end - start).astype(np.uint64))
 
 
-def words(texts: Texts) -> Words:
-    """Words are runs of bytes other than white space; A-Z count as a-z in the hashes."""
+def words(texts: Texts, gaps: np.ndarray = _IS_SPACE) -> Words:
+    """Words are runs of bytes other than ``gaps``, white space by default; A-Z count as a-z in the hashes."""
     buf, offsets = texts.buf, texts.offsets
-    inside = ~_IS_SPACE[buf]
+    inside = ~gaps[buf]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

@@ -134,7 +134,7 @@ def _windows(shared):
         in_items, starts, lengths = shared.value
         for batch in batches:
             met: dict[int, list[tuple]] = {n: [] for n in lengths}
-            for texts in text_blocks(batch.column(1)):
+            for texts in text_blocks(batch.column(1), 1 << 20):
                 found = words(texts)
                 if len(found.hash) < 2:
                     continue

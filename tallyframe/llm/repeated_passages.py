@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import run_index
 from tallyframe.llm.arrays import (
+    BLOCK_BYTES,
     INVERSE,
     binary_column,
     mix,
@@ -68,7 +69,7 @@ def anchored_runs(sums: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
 
 def _parts(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """Blocks of whole texts, and very long texts in parts that overlap by a window less one byte."""
-    size = 1 << 21
+    size = BLOCK_BYTES
     for texts in text_blocks(column, size):
         rows = np.arange(texts.first, texts.first + len(texts.offsets) - 1)
         if len(texts.buf) <= size:

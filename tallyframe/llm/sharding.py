@@ -69,8 +69,12 @@ def splitters_for(rows: DataFrame, shards: int) -> np.ndarray:
         more = [splitters]
         for r in overfull:
             own = _quantiles(keys[np.searchsorted(keys, r.low) : np.searchsorted(keys, r.high, "right")], int(np.ceil(r.size * ranges / total)))
-            one_text = r.low & texts_only == r.high & texts_only
-            more += [own] if one_text else [own & texts_only, [r.high & texts_only]]
+            if r.low & texts_only != r.high & texts_only:
+                # A boundary on both sides of each text, so that a very common one gets a range of its own.
+                own &= texts_only
+                last = np.iinfo(np.int64).max & texts_only
+                own = np.concatenate([own, own[own < last] + (1 << _ROW_BITS), [r.high & texts_only]])
+            more.append(own)
         splitters = np.unique(np.concatenate(more).astype(np.int64))
 
 

@@ -76,3 +76,16 @@ def test_empty_tables(spark):
     assert sharding.shard_by_bytes(docs).collect() == []
     assert token_files.token_file_round_trip(docs, path).collect() == []
     assert warc.archive_round_trip(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_a_very_common_text_takes_few_passes(spark, monkeypatch):
+    rows = [(i, f"text {i}") for i in range(20_000)] + [(50_000 + i, "a copied text ") for i in range(600)]
+    passes = []
+    sampled = sharding._sampled
+    monkeypatch.setattr(sharding, "_sampled", lambda rows, rate: passes.append(keys := sampled(rows, rate)) or keys)
+    got = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert len(passes) <= 4 and sum(map(len, passes)) < 20_000
+    sizes = defaultdict(int)
+    for r in got:
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
