@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import (
     benchmark_leaks,
+    centroids,
     fingerprints,
     katz_model,
     merge_dropout,
     near_duplicates,
+    phrases,
     repeated_passages,
+    secret_scan,
     sharding,
     token_files,
     toxicity,
@@ -83,3 +86,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, its place and the number of edits."""
     return benchmark_leaks.find_leaks(*read_tables(spark, tables_dir, "documents", "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most against chance."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), least=100, top=2000)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 16 clusters, after three moves of the centroids."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3)
