@@ -27,6 +27,8 @@ MAX_WORDS = 5
 FIRST_REACH = 16
 _SLOTS = 1 << 26
 _BUCKET = 1 << 15
+# Bitmaps are halved while fewer than one in this many bits are set.
+_SPARSE = 64
 _LISTS = 64
 _CHAIN_BYTES = 2 << 20
 _U = np.uint64
@@ -67,17 +69,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
-    """One bit for each slot that a key of the only column falls in. Its size is fixed."""
+    """One bit for each slot that a key of the only column falls in: 8 MB at most, less while few bits are set."""
     slot = F.col(keys.columns[0]).bitwiseAND(F.lit(_SLOTS - 1))
     parts = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).cast("int").alias("bucket"))
     out = np.zeros((_SLOTS // _BUCKET, _BUCKET // 8), dtype=np.uint8)
     for r in parts.agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(_BUCKET - 1))).alias("bits")).collect():
         out[r.bucket] = np.frombuffer(r.bits, np.uint8)
-    return out.ravel()
+    out = out.ravel()
+    while len(out) > 1 and np.bitwise_count(out).sum() * _SPARSE < 8 * len(out):
+        out = out[: len(out) // 2] | out[len(out) // 2 :]
+    return out
 
 
 def _listed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & _U(_SLOTS - 1)
+    slot = keys & _U(8 * len(bits) - 1)
     return (bits[(slot >> _U(3)).astype(np.int64)] >> (slot & _U(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -133,22 +138,22 @@ def _prefixes(chain: np.ndarray, bitmaps: list[np.ndarray]) -> tuple[np.ndarray,
     return at, keys
 
 
-def _grown(shared):
+def _grown(shared: list):
     """Counts of the phrases that continue listed ones by a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chain in _chain_arrays(batches):
-            keys, n = np.unique(_prefixes(chain, shared.value)[1], return_counts=True)
+            keys, n = np.unique(_prefixes(chain, [b.value for b in shared])[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return run
 
 
-def _described(shared):
+def _described(shared: list):
     """Frequent phrases by the keys of their words, with the lowest and highest key of the words beside them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmaps = shared.value
+        bitmaps = [b.value for b in shared]
         for chain in _chain_arrays(batches):
             signed = chain.view(np.int64)
             before = np.append(0, signed)
@@ -218,12 +223,12 @@ def _counts(chains: DataFrame, task) -> DataFrame:
 def _frequent_phrases(chains: DataFrame, first_words: DataFrame, least: int) -> DataFrame:
     """(words, a) of all phrases that begin with the given words, occur ``least`` times and not always inside a longer one."""
     share = chains.sparkSession.sparkContext.broadcast
-    bitmaps = [_bitmap(first_words)]
+    bitmaps = [share(_bitmap(first_words))]
     while len(bitmaps) < MAX_WORDS:
-        bitmaps.append(_bitmap(_counts(chains, _grown(share(bitmaps))).where(F.col("n") >= least).select("key")))
+        bitmaps.append(share(_bitmap(_counts(chains, _grown(bitmaps[:])).where(F.col("n") >= least).select("key"))))
     kinds = "words binary, n long, low_before long, high_before long, low_after long, high_after long"
     sides = [least_or_most(f"{name}_{side}").alias(f"{name}_{side}") for side in ("before", "after") for name, least_or_most in (("low", F.min), ("high", F.max))]
-    found = chains.mapInArrow(_described(share(bitmaps)), kinds).groupBy("words").agg(F.sum("n").alias("a"), *sides)
+    found = chains.mapInArrow(_described(bitmaps), kinds).groupBy("words").agg(F.sum("n").alias("a"), *sides)
     # Where the same word always stands beside a phrase, the phrase with that word is just as frequent.
     inside = " or ".join(f"low_{side} = high_{side} and low_{side} != 0" for side in ("before", "after"))
     return stored(found.where((F.col("a") >= least) & F.expr(f"octet_length(words) = {8 * MAX_WORDS} or not ({inside})")).select("words", "a"), "phrases")
