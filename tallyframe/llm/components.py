@@ -5,30 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.workspace import scratch_dir
+from tallyframe.workspace import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge (a, b); the component is its smallest node.
 
-    Each round links all neighbours of a node to the smallest of them. Minima are aggregated before
-    the shuffle, so a node with very many edges is no burden. The edges are stored after each round.
+    Each round links all neighbours of a node to the smallest of them. Minima are aggregated before the
+    shuffle and stored before they are joined, so Spark can split the edges of a node that has very many.
     """
-    spark = edges.sparkSession
-    folder, rounds, last = scratch_dir(spark, "components"), 0, None
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges.write.parquet(f"{folder}/given")
-    edges = spark.read.schema("a long, b long").parquet(f"{folder}/given")
+    last = None
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "edges")
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").union(least).distinct()
-        edges.write.parquet(f"{folder}/{rounds}")
-        edges = spark.read.schema("a long, b long").parquet(f"{folder}/{rounds}")
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
+        edges = stored(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct(), "edges")
+        least = stored(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
+        edges = stored(edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").union(least).distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
             break
-        last, rounds = state, rounds + 1
+        last = state
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

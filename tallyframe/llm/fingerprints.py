@@ -86,18 +86,14 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     The edited text has its last half replaced by the start of the next document in ascending
     doc_id, the first after the last. Null texts count as empty, null ids stand first.
     """
-    part = id_ranges(docs, TEXT_BYTES_PER_PART)
+    part, parts = id_ranges(docs, TEXT_BYTES_PER_PART)
     rows = docs.select(part.alias("part"), F.lit(False).alias("closing"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST)).alias("id"), "text")
-    # The first document of each part also closes the part before it: one small row set per part.
+    # The first document of each part also closes the part before it: one small row for each part.
     firsts = sorted((r["part"], r["id"]) for r in rows.groupBy("part").agg(F.min("id").alias("id")).collect())
-    closes = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    if not closes:
-        firsts = [(0, 0)]
-        closes = {0: 0}
-    heads = rows.where(F.col("id").isin(list(closes))).groupBy("id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
-    before = F.create_map(*[F.lit(x) for pair in closes.items() for x in pair])[F.col("id")]
-    heads = heads.select(before.alias("part"), F.lit(True).alias("closing"), "id", "text")
-    dealt = rows.union(heads).repartition(len(firsts), "part").sortWithinPartitions("part", "closing", "id", F.coalesce("text", F.lit("")))
+    closes = docs.sparkSession.createDataFrame([(firsts[i - 1][0], first) for i, (_, first) in enumerate(firsts)], "part int, id long")
+    heads = rows.drop("part").join(F.broadcast(closes), "id").groupBy("part", "id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
+    heads = heads.select("part", F.lit(True).alias("closing"), "id", "text")
+    dealt = rows.union(heads).repartitionById(parts, "part").sortWithinPartitions("part", "closing", "id", F.coalesce("text", F.lit("")))
     return dealt.mapInArrow(
         _compared,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",

@@ -10,6 +10,7 @@ so a group of copies costs about its size, and never are all its pairs put out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,28 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import binary_column, mix, segment_ids, spread, text_blocks, whole_groups, words
 from tallyframe.llm.components import connected_components
-from tallyframe.workspace import scratch_dir
+from tallyframe.workspace import stored
 
 COORDINATES = 32
-# Sets alike by 0.85 agree on 27 of 32 coordinates on average and on fewer than 17 once in a million times.
-MIN_AGREEING = 17
+# Chance that two sets just similar enough agree on fewer coordinates than are asked for, and so are missed.
+MAX_MISSED = 1e-5
 # A group's rows beyond this many bytes are compared in several tasks.
 BLOCK_BYTES = 16 << 20
 _U = np.uint64
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * _U(2) + _U(1)
 
 
+def least_agreeing(percent: int) -> int:
+    """How many coordinates two sets must agree on, so that hardly any pair of the given similarity is missed."""
+    alike, missed, least = percent / 100, 0.0, 0
+    while least < COORDINATES:
+        missed += comb(COORDINATES, least) * alike**least * (1 - alike) ** (COORDINATES - least)
+        if missed > MAX_MISSED:
+            break
+        least += 1
+    return max(least, 1)
+
+
 def shingle_hashes(found, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words, or of all words of a shorter text; and their bounds."""
     count = np.diff(found.bounds)
@@ -78,28 +90,38 @@ def _signatures(width: int):
     return run
 
 
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _postings(least: int):
     """Each class under the coordinates that any two classes with enough agreement must share one of."""
-    prefix = COORDINATES - MIN_AGREEING + 1
-    for batch in batches:
-        buf, _ = binary_column(batch.column(1))
-        values = np.frombuffer(buf.tobytes(), np.uint32).reshape(-1, COORDINATES)[:, :prefix].astype(np.int64)
-        group = (np.arange(prefix) << 32) | values
-        yield pa.RecordBatch.from_arrays([pa.array(group.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), prefix))], ["grp", "id"])
+    prefix = COORDINATES - least + 1
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buf, _ = binary_column(batch.column(1))
+            values = np.frombuffer(buf.tobytes(), np.uint32).reshape(-1, COORDINATES)[:, :prefix].astype(np.int64)
+            group = (np.arange(prefix) << 32) | values
+            yield pa.RecordBatch.from_arrays([pa.array(group.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), prefix))], ["grp", "id"])
+
+    return run
 
-def agreeing(signatures: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-    return (signatures[others] == signatures[one]).sum(axis=1) >= MIN_AGREEING
 
+def agreeing(signatures: np.ndarray, one: int, others: np.ndarray, least: int) -> np.ndarray:
+    return (signatures[others] == signatures[one]).sum(axis=1) >= least
 
-def _as_signatures(column) -> Callable[[int, np.ndarray], np.ndarray]:
-    buf, _ = binary_column(column)
-    signatures = np.frombuffer(buf.tobytes(), np.uint32).reshape(-1, COORDINATES)
-    return lambda one, others: agreeing(signatures, one, others)
+
+def _as_signatures(least: int) -> Callable:
+    """Whether signatures agree on enough coordinates."""
+
+    def opened(column) -> Callable[[int, np.ndarray], np.ndarray]:
+        buf, _ = binary_column(column)
+        signatures = np.frombuffer(buf.tobytes(), np.uint32).reshape(-1, COORDINATES)
+        return lambda one, others: agreeing(signatures, one, others, least)
+
+    return opened
 
 
 def _as_sets(percent: int) -> Callable:
     """Whether sets reach the similarity. Only those whose signatures agree enough are compared in full."""
+    least = least_agreeing(percent)
 
     def opened(column) -> Callable[[int, np.ndarray], np.ndarray]:
         buf, offsets = binary_column(column)
@@ -109,7 +131,7 @@ def _as_sets(percent: int) -> Callable:
         start, size = bounds[:-1] + head, np.diff(bounds) - head
 
         def alike(one: int, others: np.ndarray) -> np.ndarray:
-            out = agreeing(signatures, one, others)
+            out = agreeing(signatures, one, others, least)
             out &= 100 * np.minimum(size[others], size[one]) >= percent * np.maximum(size[others], size[one])
             near = others[out]
             if len(near):
@@ -155,34 +177,35 @@ def _linked(opened: Callable):
 def links_within_groups(rows: DataFrame, opened: Callable) -> DataFrame:
     """Links (a, b) that connect all like rows (grp, id, payload) of each group.
 
-    A large group is dealt to several blocks, each with the group's first row. Rows that this
-    leaves unconnected to the first row are then compared with every block, so no link is lost.
+    A large group is dealt to several blocks, each with the group's first row. Rows that this leaves
+    unconnected to the first row are dealt to blocks of their own, and each of these is compared with
+    each block of the whole group, one pair of blocks at a time. So no link is lost, and no task holds more than two blocks.
     """
-    spark = rows.sparkSession
     sizes = rows.groupBy("grp").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("payload")).alias("size"))
-    sizes = sizes.where("n > 1").select("grp", "first", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("blocks"))
-    stored = scratch_dir(spark, "groups")
-    rows.join(sizes, "grp").write.parquet(stored)
-    rows = spark.read.parquet(stored)
-
-    def compared(everywhere: F.Column, rows: DataFrame) -> DataFrame:
-        own = F.array(F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        blocks = F.when(everywhere & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    sizes = stored(sizes.where("n > 1").select("grp", "first", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("blocks")), "sizes")
+    rows = stored(rows.join(sizes, "grp"), "groups")
+
+    def compared(rows: DataFrame, blocks: F.Column) -> DataFrame:
         dealt = rows.select(F.explode(blocks).alias("block"), "grp", "id", "payload").withColumn("key", F.xxhash64("grp", "block"))
         return dealt.select("key", "id", "payload").repartition("key").sortWithinPartitions("key", "id").mapInArrow(_linked(opened), "a long, b long")
 
-    links = compared(F.col("id") == F.col("first"), rows)
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    each = F.sequence(F.lit(0), F.col("blocks") - 1)
+    links = compared(rows, F.when(F.col("id") == F.col("first"), each).otherwise(F.array(own)))
     split = rows.where("blocks > 1")
     if split.isEmpty():
         return links
-    first_links = scratch_dir(spark, "links")
-    links.write.parquet(first_links)
-    links = spark.read.schema("a long, b long").parquet(first_links)
+    links = stored(links, "links")
     joined = connected_components(links)
     split = split.join(joined.withColumnsRenamed({"node": "id", "component": "own"}), "id", "left")
     split = split.join(joined.withColumnsRenamed({"node": "first", "component": "main"}), "first", "left")
-    apart = F.coalesce("own", "id") != F.coalesce("main", "first")
-    return links.union(compared(apart, split))
+    split = stored(split.withColumn("apart", F.coalesce("own", "id") != F.coalesce("main", "first")), "apart")
+    apart = split.where("apart").groupBy("grp").agg(F.ceil(F.sum(F.octet_length("payload")) / BLOCK_BYTES).cast("int").alias("apart_blocks"))
+    split = split.join(stored(apart, "apart-sizes"), "grp")
+    # Pairs of a block of unconnected rows and a block of all rows, numbered in one sequence.
+    with_all = F.transform(each, lambda b: F.pmod(F.xxhash64("id"), "apart_blocks").cast("int") * F.col("blocks") + b)
+    with_apart = F.transform(F.sequence(F.lit(0), F.col("apart_blocks") - 1), lambda b: b * F.col("blocks") + own)
+    return links.union(compared(split, F.when(F.col("apart"), F.array_union(with_all, with_apart)).otherwise(with_apart)))
 
 
 def near_duplicate_components(
@@ -195,23 +218,20 @@ def near_duplicate_components(
     its component). Texts without words, null ones too, are linked with nothing; so are rows
     without an id, which are kept. Rows with the same id count as one document.
     """
-    spark = docs.sparkSession
-    stored = scratch_dir(spark, "signatures")
-    docs.select(F.col(id_col).cast("long").alias("doc"), text_col).mapInArrow(
+    least = least_agreeing(percent)
+    sets = docs.select(F.col(id_col).cast("long").alias("doc"), text_col).mapInArrow(
         _signatures(width), "doc long, n long, set_a long, set_b long, signature binary"
-    ).write.parquet(stored)
-    sets = spark.read.parquet(stored)
+    )
+    sets = stored(sets, "signatures")
 
     same_set = ["n", "set_a", "set_b"]
     classes = sets.where("n > 0 and doc is not null").groupBy(*same_set).agg(F.min("doc").alias("id"), F.first("signature").alias("signature"))
-    listed = scratch_dir(spark, "classes")
-    classes.write.parquet(listed)
-    classes = spark.read.parquet(listed)
+    classes = stored(classes, "classes")
 
-    posted = classes.select("id", "signature").mapInArrow(_postings, "grp long, id long")
+    posted = classes.select("id", "signature").mapInArrow(_postings(least), "grp long, id long")
     shared = posted.groupBy("grp").count().where("count > 1").select("grp")
     signatures = classes.select("id", F.col("signature").alias("payload"))
-    candidates = connected_components(links_within_groups(posted.join(shared, "grp").join(signatures, "id"), _as_signatures))
+    candidates = connected_components(links_within_groups(posted.join(shared, "grp").join(signatures, "id"), _as_signatures(least)))
 
     wanted = candidates.withColumnsRenamed({"node": "id", "component": "grp"}).join(signatures, "id")
 

@@ -20,17 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import LOWER, Texts, binary_column, mix, segment_ids, spread, text_blocks, words
+from tallyframe.llm.bitmaps import key_bitmap, listed
 from tallyframe.workspace import stored
 
 MAX_WORDS = 5
 # First words up to this many times as frequent as a phrase must be are tried first.
 FIRST_REACH = 16
-_SLOTS = 1 << 26
-_BUCKET = 1 << 15
-# Bitmaps are halved while fewer than one in this many bits are set.
-_SPARSE = 64
 _LISTS = 64
-_CHAIN_BYTES = 2 << 20
+_CHAIN_BYTES = 1 << 20
 _U = np.uint64
 _GAPS, _BREAKS = np.zeros((2, 256), dtype=bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -68,24 +65,6 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([own, pa.array([b""] * len(own), pa.binary()), pa.array(np.zeros(len(own), np.int64)), pa.array(total)], names)
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """One bit for each slot that a key of the only column falls in: 8 MB at most, less while few bits are set."""
-    slot = F.col(keys.columns[0]).bitwiseAND(F.lit(_SLOTS - 1))
-    parts = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).cast("int").alias("bucket"))
-    out = np.zeros((_SLOTS // _BUCKET, _BUCKET // 8), dtype=np.uint8)
-    for r in parts.agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(_BUCKET - 1))).alias("bits")).collect():
-        out[r.bucket] = np.frombuffer(r.bits, np.uint8)
-    out = out.ravel()
-    while len(out) > 1 and np.bitwise_count(out).sum() * _SPARSE < 8 * len(out):
-        out = out[: len(out) // 2] | out[len(out) // 2 :]
-    return out
-
-
-def _listed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & _U(8 * len(bits) - 1)
-    return (bits[(slot >> _U(3)).astype(np.int64)] >> (slot & _U(7)).astype(np.uint8)) & 1 > 0
-
-
 def longer(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Keys of phrases with one more word."""
     return np.maximum(mix(keys * _U(0xD1342543DE82EF95) + following), _U(1))
@@ -100,7 +79,7 @@ def _chains(shared):
             langs = batch.column(0).to_numpy().view(np.uint64)
             for texts in text_blocks(batch.column(1)):
                 keys, start, _, new = worded(texts, langs)
-                known = _listed(frequent, keys)
+                known = listed(frequent, keys)
                 joined = known[1:] & known[:-1] & ~new[1:]
                 kept = np.append(False, joined)
                 kept[:-1] |= joined
@@ -120,10 +99,10 @@ def _chain_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The chains of many texts at a time."""
     for batch in batches:
         buf, offsets = binary_column(batch.column(0))
-        chain, i = np.frombuffer(buf.tobytes(), np.uint64), 0
+        i = 0
         while i < len(offsets) - 1:
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + _CHAIN_BYTES, "right")) - 1)
-            yield chain[offsets[i] // 8 : offsets[j] // 8]
+            yield np.frombuffer(buf[offsets[i] : offsets[j]].tobytes(), np.uint64)
             i = j
 
 
@@ -131,8 +110,8 @@ def _prefixes(chain: np.ndarray, bitmaps: list[np.ndarray]) -> tuple[np.ndarray,
     """Places and keys of phrases one word longer than there are bitmaps, all of whose beginnings are listed."""
     at = np.flatnonzero(chain)
     keys = chain[at]
-    for i, listed in enumerate(bitmaps):
-        open_ = _listed(listed, keys) & (chain[at + i + 1] > 0)
+    for i, bits in enumerate(bitmaps):
+        open_ = listed(bits, keys) & (chain[at + i + 1] > 0)
         at = at[open_]
         keys = longer(keys[open_], chain[at + i + 1])
     return at, keys
@@ -159,7 +138,7 @@ def _described(shared: list):
             before = np.append(0, signed)
             for size in range(2, len(bitmaps) + 1):
                 at, keys = _prefixes(chain, bitmaps[: size - 1])
-                own = _listed(bitmaps[size - 1], keys)
+                own = listed(bitmaps[size - 1], keys)
                 at, keys = at[own], keys[own]
                 if not len(at):
                     continue
@@ -210,7 +189,7 @@ def _parts(shared):
                 inside = chain[at + size - 1] > 0
                 at = at[inside]
                 keys = longer(keys[inside], chain[at + size - 1])
-                found, n = np.unique(keys[_listed(shared.value, keys)], return_counts=True)
+                found, n = np.unique(keys[listed(shared.value, keys)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return run
@@ -223,9 +202,9 @@ def _counts(chains: DataFrame, task) -> DataFrame:
 def _frequent_phrases(chains: DataFrame, first_words: DataFrame, least: int) -> DataFrame:
     """(words, a) of all phrases that begin with the given words, occur ``least`` times and not always inside a longer one."""
     share = chains.sparkSession.sparkContext.broadcast
-    bitmaps = [share(_bitmap(first_words))]
+    bitmaps = [share(key_bitmap(first_words))]
     while len(bitmaps) < MAX_WORDS:
-        bitmaps.append(share(_bitmap(_counts(chains, _grown(bitmaps[:])).where(F.col("n") >= least).select("key"))))
+        bitmaps.append(share(key_bitmap(_counts(chains, _grown(bitmaps[:])).where(F.col("n") >= least).select("key"))))
     kinds = "words binary, n long, low_before long, high_before long, low_after long, high_after long"
     sides = [least_or_most(f"{name}_{side}").alias(f"{name}_{side}") for side in ("before", "after") for name, least_or_most in (("low", F.min), ("high", F.max))]
     found = chains.mapInArrow(_described(bitmaps), kinds).groupBy("words").agg(F.sum("n").alias("a"), *sides)
@@ -237,7 +216,7 @@ def _frequent_phrases(chains: DataFrame, first_words: DataFrame, least: int) ->
 def _scored(chains: DataFrame, phrases: DataFrame, known: DataFrame) -> DataFrame:
     """Phrases with their language, text and lowest-scoring cut."""
     cuts = stored(phrases.mapInArrow(_cuts, "words binary, a long, cut long, word_key long, first_key long, rest_key long"), "cuts")
-    wanted = chains.sparkSession.sparkContext.broadcast(_bitmap(cuts.where("cut > 0").select(F.explode(F.array("first_key", "rest_key")))))
+    wanted = chains.sparkSession.sparkContext.broadcast(key_bitmap(cuts.where("cut > 0").select(F.explode(F.array("first_key", "rest_key")))))
     parts = stored(_counts(chains, _parts(wanted)).union(known.select("key", "n")), "parts")
     named = known.select(F.col("key").alias("word_key"), "lang", "total", F.col("word").cast("string").alias("word"))
     rows = cuts.join(named, "word_key").join(parts.toDF("first_key", "l"), "first_key", "left").join(parts.toDF("rest_key", "r"), "rest_key", "left")
@@ -275,7 +254,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_col: s
     totals = counted.where("octet_length(word) = 0 and n > 0").select("lang", F.col("n").alias("total"))
     known = counted.where("octet_length(word) > 0").join(F.broadcast(totals), "lang").withColumn("bound", F.expr("1000 * total div n"))
 
-    frequent = spark.sparkContext.broadcast(_bitmap(known.select("key")))
+    frequent = spark.sparkContext.broadcast(key_bitmap(known.select("key")))
     chains = stored(texts.select("lang_key", "text").mapInArrow(_chains(frequent), "chain binary"), "chains")
     lowest = totals.select("lang", F.expr(f"1000 * total div {least * FIRST_REACH}").alias("lowest"))
     while True:

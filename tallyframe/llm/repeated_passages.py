@@ -29,10 +29,11 @@ from tallyframe.llm.arrays import (
     text_blocks,
     whole_groups,
 )
-from tallyframe.workspace import scratch_dir
+from tallyframe.llm.bitmaps import key_bitmap, listed
+from tallyframe.workspace import stored
 
 ANCHOR_BYTES = 32
-# Groups with more distinct pieces than this are matched by hashes of their single windows.
+# Groups with more distinct pieces than this are divided by the longest possible anchor, the whole window.
 MAX_PIECES = 4000
 _INDEX_SYMBOLS = 500_000
 _POS = np.uint64((1 << 22) - 1)
@@ -80,17 +81,21 @@ def _parts(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarr
             yield part, np.array([0, len(part)]), rows, base
 
 
-def _anchors(length: int, located: bool):
+def _anchors(length: int, repeated=None):
+    """Anchors with their number; or with ``repeated``, a shared bitmap, the places of the anchors listed there."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row_keys = batch.column(0).to_numpy(zero_copy_only=False)
             for buf, offsets, rows, base in _parts(batch.column(1), length):
                 sums = prefix_sums(buf)
                 anchor, start, count = anchored_runs(sums, offsets, length)
-                if not located:
+                if repeated is None:
                     key, n = np.unique(anchor, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["anchor", "n"])
                     continue
+                known = listed(repeated.value, anchor)
+                anchor, start, count = anchor[known], start[known], count[known]
                 text = np.searchsorted(offsets, start, "right") - 1
                 piece = range_hash(sums, start, start + count + length - 1)
                 columns = {
@@ -103,12 +108,19 @@ def _anchors(length: int, located: bool):
 
 
 def _cut_pieces(length: int):
-    """Text of the pieces at the listed places; one row per window, by its hash, in crowded groups."""
+    """Text of the pieces at the listed places; one row per window, by its hash, in crowded groups.
+
+    Rows come sorted by their key; of rows with the same key, and so the same text, one is enough.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             rows, places = batch.column(0), batch.column(2)
             for i in range(len(batch)):
+                if rows[i].as_py() == last:
+                    continue
+                last = rows[i].as_py()
                 data = np.frombuffer((batch.column(1)[i].as_py() or "").encode(), dtype=np.uint8)
                 out = {"anchor": [], "row": [], "at": [], "known": [], "text": []}
                 crowded = []
@@ -188,20 +200,20 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         raise ValueError(f"length must be over {ANCHOR_BYTES} and at most {255 + ANCHOR_BYTES}")
     spark = docs.sparkSession
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    counts = texts.mapInArrow(_anchors(length, located=False), "anchor long, n long")
-    anchors = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    located = texts.mapInArrow(_anchors(length, located=True), "anchor long, piece long, row long, at long")
-    stored = scratch_dir(spark, "repeats")
-    located.join(anchors, "anchor").write.parquet(stored)
-    places = spark.read.parquet(stored)
+    counts = texts.mapInArrow(_anchors(length), "anchor long, n long")
+    repeated = key_bitmap(counts.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
+    located = _anchors(length, spark.sparkContext.broadcast(repeated))
+    places = stored(texts.mapInArrow(located, "anchor long, piece long, row long, at long"), "repeats")
 
+    # Stored, so that Spark can split the joins below where one piece stands at very many places.
     pieces = places.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("place"))
+    pieces = stored(pieces, "pieces")
     groups = pieces.groupBy("anchor").agg(F.count("*").alias("pieces"), F.min("n").alias("least"))
     mixed = groups.where("pieces > 1 and least = 1").select("anchor", (F.col("pieces") > MAX_PIECES).alias("crowded"))
     wanted = pieces.join(mixed, "anchor").groupBy(F.col("place.row").alias("row")).agg(
         F.collect_list(F.struct("anchor", F.col("place.at").alias("at"), (F.col("n") > 1).alias("known"), "crowded")).alias("places")
     )
-    cut = texts.join(wanted, "row").mapInArrow(_cut_pieces(length), "anchor long, row long, at long, known boolean, text binary")
+    cut = texts.join(wanted.hint("merge"), "row").mapInArrow(_cut_pieces(length), "anchor long, row long, at long, known boolean, text binary")
     partly = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match_pieces(length), "row long, start long, end long")
 
     start = F.shiftright("at", 8)
@@ -230,10 +242,12 @@ def _remaining(data: bytes, spans: list | None) -> tuple[bytes, int]:
 
 
 def _with_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    spans = repeated_spans(docs, length, id_col, text_col).groupBy(F.col("row").alias("_row")).agg(
-        F.collect_set(F.shiftleft("start", 32).bitwiseOR(F.col("end"))).alias("_spans")
+    """The documents with one more column, at the end: the packed spans of each."""
+    row, packed = (f"{name}_{'_'.join(docs.columns)}" for name in ("row", "spans"))
+    spans = repeated_spans(docs, length, id_col, text_col).groupBy(F.col("row").alias(row)).agg(
+        F.collect_set(F.shiftleft("start", 32).bitwiseOR(F.col("end"))).alias(packed)
     )
-    return docs.withColumn("_row", row_key(id_col, text_col)).join(spans, "_row", "left").drop("_row")
+    return docs.withColumn(row, row_key(id_col, text_col)).join(spans, row, "left").drop(row)
 
 
 def removal_report(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

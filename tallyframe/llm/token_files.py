@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tallyframe.llm.word_memo import WordMemo
 from tallyframe.workspace import scratch_dir
 
 TEXT_BYTES_PER_FILE = 32 << 20
+# More text makes larger files, so lists of files stay short.
+MAX_PARTS = 50_000
 _NULL_ID = -(1 << 63)
 
 
@@ -96,16 +99,21 @@ def _write(folder: str, width: int):
     return run
 
 
-def part_count(docs: DataFrame, part_bytes: int) -> int:
-    """How many parts of about ``part_bytes`` the texts make."""
-    return max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
+def id_ranges(docs: DataFrame, part_bytes: int) -> tuple[F.Column, int]:
+    """The number of the range of ids that a document falls in, and how many ranges there are, ``MAX_PARTS`` at most.
 
+    Ranges hold about ``part_bytes`` of text or more, and about equal numbers of documents.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(MAX_PARTS, max(1, -(-size // part_bytes)))
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))).first()[0] if parts > 1 else []
+    cuts = np.unique(np.array(cuts or [], dtype=np.int64))
+
+    @F.pandas_udf("int")
+    def number(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(np.int64), "left").astype(np.int32))
 
-def id_ranges(docs: DataFrame, part_bytes: int) -> F.Column:
-    """The number of the range of ids that a document falls in; ranges hold about equal numbers of documents."""
-    parts = part_count(docs, part_bytes)
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] if parts > 1 else []
-    return sum((F.coalesce(F.col("doc_id") > c, F.lit(False)).cast("int") for c in sorted(set(cuts or []))), F.lit(0))
+    return number(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))), len(cuts) + 1
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, kind: str = "<u2") -> DataFrame:
@@ -116,12 +124,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     hold the largest id: two bytes do up to 65,535.
     """
     spark = docs.sparkSession
-    part, parts = id_ranges(docs, TEXT_BYTES_PER_FILE), part_count(docs, TEXT_BYTES_PER_FILE)
+    part, parts = id_ranges(docs, TEXT_BYTES_PER_FILE)
     encoded = docs.select(part.alias("part"), F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
         _encode(tokenizer, end_id, kind), "part int, id long, ids binary"
     )
     listed = f"{folder}/files"
-    encoded.repartition(parts, "part").sortWithinPartitions("part", "id").mapInArrow(
+    encoded.repartitionById(parts, "part").sortWithinPartitions("part", "id").mapInArrow(
         _write(folder, np.dtype(kind).itemsize), "part long, tokens long, n long, file string, offsets string, doc_ids string"
     ).write.parquet(listed)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -141,8 +149,9 @@ def read_token_files(files: DataFrame, kind: str = "<u2") -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    columns = files.select("file", "offsets", "doc_ids", "base")
-    return columns.repartition(max(1, columns.count()), "file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    columns = files.select("file", "offsets", "doc_ids", "base", "part")
+    parts = (files.agg(F.max("part")).first()[0] or 0) + 1
+    return columns.repartitionById(parts, F.col("part").cast("int")).drop("part").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:

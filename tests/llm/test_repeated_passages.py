@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import repeated_passages, run_index
 
@@ -80,3 +81,13 @@ def common(a, b):
     while n < min(len(a), len(b)) and a[n] == b[n]:
         n += 1
     return n
+
+
+def test_very_many_equal_rows_and_helper_names(spark):
+    text = " ".join(f"word{i}" for i in range(150))
+    rows = [(1, text)] * 2500 + [(2, text[:500] + "!"), (3, "?" + text[600:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_row", F.lit(1)).repartition(3)
+    wanted = Counter(zip([r[0] for r in rows], plain_removal([r[1] for r in rows], 200), strict=True))
+    got = Counter((r[0], tuple(r)[1:]) for r in repeated_passages.removal_report(docs).collect())
+    assert got == wanted
+    assert repeated_passages.without_repeats(docs).where("text = ''").count() == 2500
