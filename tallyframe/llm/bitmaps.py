@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 _SLOTS = 1 << 26
 _BUCKET = 1 << 15
-# Bitmaps are halved while fewer than one in this many bits are set.
-_SPARSE = 64
 
 
-def key_bitmap(keys: DataFrame) -> np.ndarray:
-    """One bit for each slot that a key of the only column falls in: 8 MB at most, less while few bits are set."""
+def key_bitmap(keys: DataFrame, sparse: int = 64) -> np.ndarray:
+    """One bit for each slot that a key of the only column falls in.
+
+    It takes 8 MB at most, and is halved while fewer than one in ``sparse`` bits are set.
+    """
     slot = F.col(keys.columns[0]).bitwiseAND(F.lit(_SLOTS - 1))
     parts = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).cast("int").alias("bucket"))
     out = np.zeros((_SLOTS // _BUCKET, _BUCKET // 8), dtype=np.uint8)
     for r in parts.agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(_BUCKET - 1))).alias("bits")).collect():
         out[r.bucket] = np.frombuffer(r.bits, np.uint8)
     out = out.ravel()
-    while len(out) > 1 and np.bitwise_count(out).sum() * _SPARSE < 8 * len(out):
+    while len(out) > 1 and np.bitwise_count(out).sum() * sparse < 8 * len(out):
         out = out[: len(out) // 2] | out[len(out) // 2 :]
     return out
 

@@ -60,6 +60,42 @@ def test_edits_gathered_at_the_start_of_an_item_hide_nothing(spark):
     assert got == {(i, i % 100) for i, _ in rows}
 
 
+def test_long_items_are_found_at_the_full_edit_rate(spark):
+    rng = np.random.default_rng(12)
+    lengths = [20, 60, 61, 100, 150, 200, 300]
+    items = [prose(rng, n) for n in lengths for _ in range(40)]
+    rows = []
+    for i, item in enumerate(items):
+        found = item.split(" ")
+        for at in rng.choice(len(found), len(found) // 5, replace=False):
+            found[at] = "other"
+        rows.append((i, f"{prose(rng, 50)} {' '.join(found)} {prose(rng, 50)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert got <= {(i, i) for i in range(len(items))}
+    found = {n: sum((i, i) in got for i in range(40 * k, 40 * k + 40)) / 40 for k, n in enumerate(lengths)}
+    assert min(found.values()) >= 0.9, found
+
+
+def test_short_table_equals_comparing_every_item_with_every_text(spark):
+    rng = np.random.default_rng(13)
+    items = [prose(rng, int(n)) for n in rng.integers(10, 90, 12)]
+    texts = [None, "", *items[:3], *(prose(rng, 80) for _ in range(10))]
+    texts += [f"{prose(rng, 9)} {i.rsplit(' ', 1)[0]}" for i in items] + [" ".join(i.split(" ")[: len(i.split(" ")) // 2]) for i in items]
+    hashes = [found.hash for found in (benchmark_leaks.words(t) for x in [*items, *texts] for t in benchmark_leaks.text_blocks(pa.array([x], pa.string())))]
+    plain = {
+        (j, i): benchmark_leaks.edit_distance(item, text)
+        for i, item in enumerate(hashes[: len(items)]) for j, text in enumerate(hashes[len(items) :])
+        if benchmark_leaks.edit_distance(item, text) <= len(item) // 5
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.edits for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == plain
+    assert benchmark_leaks.find_leaks(docs.limit(0), benchmark).collect() == []
+    assert fingerprints.edit_likeness(docs.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 25, 2000])
 def test_edited_texts_and_likeness(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(fingerprints, "TEXT_BYTES_PER_PART", part_bytes)
