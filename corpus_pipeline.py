@@ -23,14 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles, and one row of each id."""
     groups = near_duplicates.near_duplicate_components(docs, width=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    unlike = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return unlike
+    once = unlike.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return unlike.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that also stand elsewhere out of the texts."""
     cut = repeated_passages.without_repeats(docs, length=200)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

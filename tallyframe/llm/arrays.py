@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 512 << 10
+_KEPT_POWERS = 4 * BLOCK_BYTES + 1
 SPACES = b" \t\n\x0b\x0c\r"
 
 _U = np.uint64
@@ -74,7 +75,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _usual_powers(base: int) -> np.ndarray:
-    return _powers(2 * BLOCK_BYTES, base)
+    return _powers(_KEPT_POWERS, base)
 
 
 def _powers(n: int, base: int) -> np.ndarray:
@@ -85,7 +86,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n``. Only tables for blocks of usual size are kept."""
-    return _usual_powers(base)[:n] if n <= 2 * BLOCK_BYTES else _powers(n, base)
+    return _usual_powers(base)[:n] if n <= _KEPT_POWERS else _powers(n, base)
 
 
 def prefix_sums(buf: np.ndarray, symbols: np.ndarray = _SYMBOLS) -> np.ndarray:

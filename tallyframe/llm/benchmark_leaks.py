@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tallyframe.llm.arrays import mix, text_blocks, words
+from tallyframe.llm.arrays import BLOCK_BYTES, mix, text_blocks, words
 from tallyframe.llm.bitmaps import key_bitmap
 from tallyframe.workspace import stored
 
@@ -140,7 +140,7 @@ def _windows(shared):
         in_items, starts = (np.unpackbits(bits, bitorder="little").view(bool) for bits in bitmaps)
         for batch in batches:
             met: dict[int, list[tuple]] = {shape: [] for shape in shapes}
-            for texts in text_blocks(batch.column(1), 1 << 20):
+            for texts in text_blocks(batch.column(1), 4 * BLOCK_BYTES):
                 found = words(texts)
                 if len(found.hash) < 2:
                     continue
