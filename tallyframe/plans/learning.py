@@ -1,7 +1,7 @@
 """Learned models over the three families, trained and applied with Spark ML.
 
 * Review sentiment from cleaned tokens: hashed term frequencies, IDF, logistic regression.
-* Order-review score from the English comment text: the same features, linear regression.
+* Order score from the English comment text: hashed words and pairs of words, linear regression.
 * Rating matrix factorization: alternating least squares on what movie and viewer means leave open.
 
 Each job fits on its training rows only, saves the fitted model to a folder, writes its held-out
@@ -15,7 +15,7 @@ import json
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.recommendation import ALS
@@ -35,6 +35,7 @@ from tallyframe.workspace import scratch_dir, stored
 log = logging.getLogger(__name__)
 
 HASH_FEATURES = 1 << 18
+SCORE_FEATURES = 1 << 14
 HOLDOUT_EVERY = 5
 # Strengths of regularisation that are tried on training rows.
 REGULARISATION = [0.01, 0.1, 1.0]
@@ -113,50 +114,41 @@ def review_sentiment_classifier(
 # ---------------------------------------------------------------- review score from text
 
 
-def review_text_rows(reviews: DataFrame) -> DataFrame:
-    """Valid-score reviews with their comment text (title and message) and a held-out flag.
+def comment_rows(comments: DataFrame) -> DataFrame:
+    """Comments with a text and a valid score; every fifth by its id is held out."""
+    rows = comments.select("comment_id", "order_id", C.valid_score().alias("review_score"), F.col("review_comment_message_en").alias("text"))
+    return rows.where("review_score is not null and text is not null").withColumn("held_out", F.col("comment_id") % HOLDOUT_EVERY == 0)
 
-    A review is held out by a hash of its identifying fields, so the split is stable across runs.
-    """
-    text = F.concat_ws(" ", F.col("review_comment_title_en"), F.col("review_comment_message_en"))
-    scored = reviews.select(
-        "review_id", "order_id", C.valid_score().alias("score"), text.alias("text"), "review_creation_date"
-    ).where(F.col("score").isNotNull())
-    held = F.pmod(F.xxhash64("review_id", "order_id", "review_creation_date", "text"), F.lit(HOLDOUT_EVERY)) == 0
-    return scored.withColumn("held_out", held)
+
+def fitted_score_model(train: DataFrame) -> PipelineModel:
+    """A linear model of the score by words and pairs of neighbouring words, so that ``not broken`` counts as such."""
+    return Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}']+", toLowercase=True),
+            NGram(inputCol="words", outputCol="pairs", n=2),
+            SQLTransformer(statement="SELECT *, array_distinct(concat(words, pairs)) AS terms FROM __THIS__"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=SCORE_FEATURES, binary=True),
+            LinearRegression(featuresCol="features", labelCol="review_score", regParam=0.1, elasticNetParam=0.0, standardization=False),
+        ]
+    ).fit(train)
 
 
-def review_score_from_text(spark: SparkSession, reviews: DataFrame, folder: str) -> DataFrame:
-    """(review_id, order_id, score, predicted, held_out) for every review with a valid score.
+def review_score_from_text(spark: SparkSession, comments: DataFrame, folder: str) -> DataFrame:
+    """(comment_id, order_id, review_score, predicted) for every held-out comment with a text and a valid score.
 
-    A linear model on IDF-weighted hashed words is fitted on the training rows; predictions
-    are clipped to the score range. Held-out RMSE, the RMSE of always predicting the training
-    mean (the bar a text model has to clear) and accuracy of the rounded score go to
-    ``folder/metrics``.
+    Predictions stay within the scores' range and depend on the text alone. The model goes to ``folder/model``; its
+    held-out error and that of always predicting the training mean go to ``folder/metrics``.
     """
-    rows = stored(review_text_rows(reviews), "review-texts")
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}']+", toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-            IDF(inputCol="tf", outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="score", regParam=1.0, elasticNetParam=0.0),
-        ]
-    )
-    model = pipeline.fit(rows.where(~F.col("held_out")))
+    rows = stored(comment_rows(comments), "comments")
+    train = rows.where("not held_out")
+    mean = train.agg(F.avg("review_score")).first()[0]
+    if mean is None:
+        raise ValueError("no comment with a text and a valid score to learn from")
+    model = fitted_score_model(train)
     predicted = F.least(F.greatest(F.col("prediction"), F.lit(C.MIN_SCORE)), F.lit(C.MAX_SCORE))
-    out = model.transform(rows).select("review_id", "order_id", "score", predicted.alias("predicted"), "held_out")
-    train_mean = rows.where(~F.col("held_out")).agg(F.avg("score")).first()[0]
-    metrics = (
-        out.where(F.col("held_out"))
-        .agg(
-            F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("score"), 2))).alias("rmse"),
-            F.sqrt(F.avg(F.pow(F.lit(train_mean) - F.col("score"), 2))).alias("mean_predictor_rmse"),
-            F.avg((F.round("predicted") == F.round("score")).cast("double")).alias("rounded_accuracy"),
-        )
-        .first()
-        .asDict()
-    )
+    out = stored(model.transform(rows.where("held_out")).select("comment_id", "order_id", "review_score", predicted.alias("predicted")), "predictions")
+    errors = {"rmse": F.col("predicted"), "mean_predictor_rmse": F.lit(mean)}
+    metrics = out.agg(*(F.sqrt(F.avg(F.pow(guess - F.col("review_score"), 2))).alias(name) for name, guess in errors.items())).first().asDict()
     _save(spark, model, folder, {"held_out_" + k: v for k, v in metrics.items()})
     return out
 
@@ -274,8 +266,8 @@ def review_sentiment_classifier_from_tables(spark: SparkSession, root: str, fold
 
 
 def review_score_from_text_from_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    (reviews,) = read_tables(spark, root, "order_reviews")
-    return review_score_from_text(spark, reviews, folder or scratch_dir(spark, "review-score-model"))
+    (comments,) = read_tables(spark, root, "order_comments")
+    return review_score_from_text(spark, comments, folder or scratch_dir(spark, "review-score-model"))
 
 
 def rating_matrix_factorization_from_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

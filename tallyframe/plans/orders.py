@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import MICROS_PER_DAY, micros_between
 from tallyframe.functions.numbers import MONEY
 from tallyframe.functions.text import trim_outer
+from tallyframe.operators.ranking import number_rows
 from tallyframe.plans.commerce import line_revenue, valid_score
 from tallyframe.sources.tables import read_tables
 from tallyframe.workspace import scratch_dir
@@ -114,6 +115,33 @@ def store_order_facts(facts: DataFrame, out: str) -> DataFrame:
     return facts.sparkSession.read.schema(facts.schema).parquet(out).select(facts.columns)
 
 
+def _fifth(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """``rows`` with a score from 1 to 5: how many fifths of all rows have a lower value. Equal values score alike."""
+    numbered = number_rows(rows, [F.col(value).asc()], "row")
+    lower = numbered.groupBy(value).agg((F.min("row") - 1).alias("lower"))
+    total = numbered.count()
+    return numbered.join(lower, value).select(*rows.columns, F.expr(f"cast(1 + 5 * lower div {max(total, 1)} as int)").alias(name))
+
+
+def commerce_subscriber_scores(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """(subscriber_id, last_purchase, n_orders, amount, recency_score, frequency_score, amount_score) per subscriber.
+
+    Scores run from 1 (longest ago, fewest, least) to 5 and compare each subscriber with all others. Repeated
+    order lines count once. All orders of a subscriber count, over all their transaction ids.
+    """
+    amounts = lines.distinct().groupBy("order_id").agg(F.sum(line_revenue()).alias("amount"))
+    known = customers.where(F.col("subscriber_id").isNotNull()).select("customer_trx_id", "subscriber_id")
+    bought = orders.where(F.col(PURCHASED).isNotNull()).select("order_id", "customer_trx_id", PURCHASED).join(known, "customer_trx_id")
+    rows = bought.join(amounts, "order_id", "left").groupBy("subscriber_id").agg(
+        F.max(PURCHASED).alias("last_purchase"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"),
+    )
+    for value, name in (("last_purchase", "recency_score"), ("n_orders", "frequency_score"), ("amount", "amount_score")):
+        rows = _fifth(rows, value, name)
+    return rows
+
+
 # ---------------------------------------------------------------- table checks
 
 
@@ -171,6 +199,10 @@ def commerce_order_facts_from_tables(spark: SparkSession, root: str, out: str |
     return store_order_facts(facts, out or scratch_dir(spark, "order-facts"))
 
 
+def commerce_subscriber_scores_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return commerce_subscriber_scores(*read_tables(spark, root, "shop_orders", "shop_customers", "order_lines"))
+
+
 def commerce_integrity_audit_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     tables = read_tables(spark, root, "shop_orders", "shop_customers", "order_lines", "order_reviews", "products")
     return commerce_integrity_audit(*tables, out or scratch_dir(spark, "shop-audit"))

@@ -39,3 +39,13 @@ UNION ALL SELECT 'lines_without_product', count(*), count(*) FILTER (NOT EXISTS
 UNION ALL SELECT 'repeated_lines', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)) FROM order_lines
 UNION ALL SELECT 'reviews_without_order', count(*), count(*) FILTER (NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id)) FROM order_reviews r
 UNION ALL SELECT 'repeated_reviews', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_reviews)) FROM order_reviews"""
+
+COMMERCE_SUBSCRIBER_SCORES_SQL = f"""
+WITH l AS (SELECT order_id, sum({REVENUE}) AS amount FROM (SELECT DISTINCT * FROM order_lines) GROUP BY order_id),
+s AS (
+  SELECT subscriber_id, max(order_purchase_timestamp) AS last_purchase, count(*) AS n_orders, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(18,2)) AS amount
+  FROM shop_orders o JOIN shop_customers c USING (customer_trx_id) LEFT JOIN l ON l.order_id = o.order_id
+  WHERE subscriber_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY subscriber_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER (), 1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER ()
+FROM s"""

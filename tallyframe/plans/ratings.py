@@ -24,7 +24,7 @@ from tallyframe.operators.aggregates import one_row, pivot_means
 from tallyframe.operators.joins import fits_broadcast, latest_per_key, lookup_with_default
 from tallyframe.operators.ranking import index_rows, number_rows, number_small, top_k_per_group
 from tallyframe.sources.tables import read_tables
-from tallyframe.workspace import checkpoint_root
+from tallyframe.workspace import checkpoint_root, stored
 
 UNKNOWN = "Unknown"
 MIN_RATINGS = 5
@@ -231,6 +231,21 @@ def movies_also_liked(ratings: DataFrame, catalog: DataFrame, k: int = SIMILAR_M
     )
 
 
+def viewer_recommendations(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """(user_id, position, movie_id, title, score): the ``k`` unseen movies that best match what each viewer likes.
+
+    A movie scores the similarity of every liked movie beside which ``movies_also_liked`` lists it. Movies that
+    the viewer has rated, high or low, are left out.
+    """
+    similar = stored(movies_also_liked(ratings, catalog).select("movie_id", "similar_id", "similarity"), "similar-movies")
+    seen = counted_ratings(ratings).groupBy("user_id", "movie_id").agg(F.max("rating").alias("best"))
+    beside = F.broadcast(similar) if fits_broadcast(similar) else similar
+    scores = seen.where(F.col("best") >= LIKED).join(beside, "movie_id").groupBy("user_id", F.col("similar_id").alias("movie_id"))
+    unseen = scores.agg(F.sum("similarity").alias("score")).join(seen, ["user_id", "movie_id"], "left_anti")
+    top = top_k_per_group(unseen, ["user_id"], [F.round("score", 9).desc(), F.col("movie_id").asc()], k)
+    return lookup_with_default(top, _titles(catalog), "movie_id", "title", UNKNOWN).select("user_id", "position", "movie_id", "title", "score")
+
+
 # ---------------------------------------------------------------- genres
 
 
@@ -532,3 +547,7 @@ def ratings_user_activity_from_tables(spark, root):
 
 def ratings_orphans_from_tables(spark, root):
     return ratings_orphans(*_read(spark, root, "movie_ratings", "movie_catalog", "viewers"))
+
+
+def viewer_recommendations_from_tables(spark, root):
+    return viewer_recommendations(*read_tables(spark, root, "movie_ratings", "movie_catalog"))

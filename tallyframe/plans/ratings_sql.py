@@ -199,3 +199,10 @@ scored AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id ASC) AS position FROM scored)
 SELECT r.movie_id, position, similar_id, coalesce(c.title, 'Unknown'), n_both, similarity
 FROM ranked r LEFT JOIN catalog c ON c.movie_id = r.similar_id WHERE position <= 5"""
+
+VIEWER_RECOMMENDATIONS_SQL = MOVIES_ALSO_LIKED_SQL[: MOVIES_ALSO_LIKED_SQL.rindex("\nSELECT r.movie_id")] + """,
+scores AS (
+  SELECT user_id, similar_id AS movie_id, sum(similarity) AS score FROM likes JOIN ranked USING (movie_id)
+  WHERE position <= 5 AND (user_id, similar_id) NOT IN (SELECT (user_id, movie_id) FROM counted) GROUP BY ALL),
+places AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS place FROM scores)
+SELECT user_id, place, p.movie_id, coalesce(c.title, 'Unknown'), score FROM places p LEFT JOIN catalog c USING (movie_id) WHERE place <= 10"""

@@ -21,6 +21,7 @@ from tallyframe.functions.text import normalized_review, space_tokens
 from tallyframe.operators.joins import remove_matching
 from tallyframe.operators.ranking import top_k, top_k_per_group
 from tallyframe.sources.tables import read_tables
+from tallyframe.workspace import stored
 
 KEY = ["id", "aspect", "category", "sentiment"]
 HEADER_ID = "id"
@@ -43,6 +44,27 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
     return rows.select(*KEY, F.posexplode("_tokens").alias("pos", "word"))
 
 
+def reviews_phrases(reviews: DataFrame, min_both: int = 5, min_strength: float = 3.84) -> DataFrame:
+    """(first_word, second_word, n_both, expected, strength): neighbouring tokens that belong together.
+
+    A review counts once however many labels it has. ``expected`` is how often both would meet by chance,
+    ``strength`` the log-likelihood ratio of the pair against that; 3.84 is passed by chance once in twenty times.
+    """
+    texts = valid_review_rows(reviews).select("id", "review").distinct().select(space_tokens(normalized_review("review")).alias("t"))
+    neighbours = F.expr("transform(sequence(1, size(t) - 1), i -> struct(t[i - 1] AS first_word, t[i] AS second_word))")
+    pairs = texts.where(F.size("t") > 1).select(F.explode(neighbours).alias("p")).groupBy("p.first_word", "p.second_word")
+    pairs = stored(pairs.agg(F.count(F.lit(1)).alias("n_both")), "pairs")
+    total = pairs.agg(F.sum("n_both")).first()[0] or 0
+    begins, ends = (pairs.groupBy(word).agg(F.sum("n_both").alias(name)) for word, name in (("first_word", "begins"), ("second_word", "ends")))
+    counted = pairs.where(F.col("n_both") >= min_both).join(begins, "first_word").join(ends, "second_word")
+    n, both, first, second = F.lit(float(total)), F.col("n_both"), F.col("begins"), F.col("ends")
+    cells = [(both, first, second), (first - both, first, n - second), (second - both, n - first, second), (n - first - second + both, n - first, n - second)]
+    terms = [F.when(seen > 0, seen * F.log(seen * n / (row * column))).otherwise(0.0) for seen, row, column in cells]
+    return counted.select("first_word", "second_word", "n_both", (first * second / n).alias("expected"), (2 * sum(terms, F.lit(0.0))).alias("strength")).where(
+        (F.col("n_both") > F.col("expected")) & (F.col("strength") >= min_strength)
+    )
+
+
 def cleaned_tokens(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The token table of the cleaned reviews: tokens that equal no stop word (exact text)."""
     return remove_matching(review_tokens(reviews), stop_words, "word", "stopword")
@@ -188,3 +210,7 @@ def reviews_aspect_words_from_tables(spark, root):
 
 def reviews_word_sentiment_counts_from_tables(spark, root):
     return reviews_word_sentiment_counts(_tokens(spark, root))
+
+
+def reviews_phrases_from_tables(spark, root):
+    return reviews_phrases(*read_tables(spark, root, "hotel_reviews"))

@@ -2,7 +2,7 @@
 
 TOKENS_CTE = r"""
 kept_rows AS (
-  SELECT id, aspect, category, sentiment,
+  SELECT id, review, aspect, category, sentiment,
          lower(regexp_replace(regexp_replace(review, '[",.!?:;()\[\]+\-*/\r\n]', ' ', 'g'),
                               '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS t
   FROM hotel_reviews WHERE id IS NOT NULL AND review IS NOT NULL AND id <> 'id'
@@ -75,3 +75,12 @@ SELECT aspect, sentiment, position, word, freq FROM (
          row_number() OVER (PARTITION BY aspect, sentiment ORDER BY count(*) DESC, word ASC) AS position
   FROM tokens WHERE aspect IS NOT NULL AND sentiment IS NOT NULL GROUP BY aspect, sentiment, word)
 WHERE position <= 5"""
+
+REVIEWS_PHRASES_SQL = _W + """,
+texts AS (SELECT DISTINCT id, review, list_filter(string_split(t, ' '), lambda w: w <> '') AS t FROM kept_rows),
+pairs AS (SELECT t[i] AS a, t[i + 1] AS b, count(*) AS o FROM (SELECT t, unnest(range(1, len(t))) AS i FROM texts) GROUP BY ALL),
+m AS (SELECT *, sum(o) OVER (PARTITION BY a)::DOUBLE AS r, sum(o) OVER (PARTITION BY b)::DOUBLE AS c, sum(o) OVER ()::DOUBLE AS n FROM pairs),
+s AS (SELECT a, b, o, r * c / n AS e, 2 * (o * ln(o * n / (r * c)) + CASE WHEN r > o THEN (r - o) * ln((r - o) * n / (r * (n - c))) ELSE 0 END
+  + CASE WHEN c > o THEN (c - o) * ln((c - o) * n / ((n - r) * c)) ELSE 0 END
+  + CASE WHEN n - r - c + o > 0 THEN (n - r - c + o) * ln((n - r - c + o) * n / ((n - r) * (n - c))) ELSE 0 END) AS g FROM m)
+SELECT a, b, o, e, g FROM s WHERE o >= 5 AND o > e AND g >= 3.84"""

@@ -58,11 +58,15 @@ def test_matrix_factorization_predicts_every_held_out_pair(spark, tmp_folder):
     assert metrics["rated_movies_rmse"] < metrics["movie_mean_rmse"]
 
 
-def test_review_score_model_covers_every_valid_review(spark, tmp_folder):
-    out = learning.review_score_from_text_from_tables(spark, data_dir("sf0.01"), tmp_folder)
-    valid = commerce.commerce_review_scores_clean_from_tables(spark, data_dir("sf0.01")).count()
-    assert out.count() == valid
-    assert out.where((F.col("predicted") < 1) | (F.col("predicted") > 5)).count() == 0
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_review_scores_follow_the_text(spark, tmp_folder, tables):
+    rows = learning.review_score_from_text_from_tables(spark, data_dir(tables), tmp_folder).collect()
+    assert rows and all(r.comment_id % 5 == 0 and 1 <= r.predicted <= 5 for r in rows)
+    comments = learning.comment_rows(spark.read.parquet(f"{data_dir(tables)}/order_comments.parquet"))
+    assert len(rows) == comments.where("held_out").count()
+    mean = comments.where("not held_out").agg(F.avg("review_score")).first()[0]
+    error = sum((r.predicted - r.review_score) ** 2 for r in rows) / sum((mean - r.review_score) ** 2 for r in rows)
+    assert error**0.5 <= 0.85
 
 
 TOKENS = "id string, aspect string, category string, sentiment string, pos int, word string"
