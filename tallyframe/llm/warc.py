@@ -72,22 +72,33 @@ def read_records(stream) -> Iterator[Record]:
             rest = member.unused_data
         head_end = data.find(b"\r\n\r\n") + 4
         version, *lines = data[: head_end - 4].decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
+        fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
         size = int(fields["Content-Length"])
         if head_end < 4 or not version.startswith("WARC/") or data[head_end + size :] != b"\r\n\r\n":
             raise ValueError("a record's length does not match its header")
         yield Record(fields, bytes(data[head_end : head_end + size]))
 
 
+def payload_of(record: Record) -> bytes:
+    """The body of the HTTP message that a record holds, or the whole block of any other record."""
+    if not record.fields.get("Content-Type", "").startswith("application/http"):
+        return record.block
+    return record.block.partition(b"\r\n\r\n")[2]
+
+
 def verified(record: Record) -> bool:
-    """Whether the block, and the payload where the record has it, match their digests."""
+    """Whether the digests that a record states match its block and payload. One that states none passes."""
 
     def matches(name: str, data: bytes) -> bool:
-        return record.fields[name] == "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+        if name not in record.fields:
+            return True
+        kind, _, digest = record.fields[name].partition(":")
+        found = hashlib.new(kind.replace("-", ""), data)
+        return digest == base64.b32encode(found.digest()).decode() or digest.lower() == found.hexdigest()
 
-    payload = record.block.partition(b"\r\n\r\n")[2]
-    stored = record.fields["WARC-Type"] != "response" or matches("WARC-Payload-Digest", payload)
-    return matches("WARC-Block-Digest", record.block) and stored
+    # A revisit states the digest of a payload that another record holds.
+    whole = record.fields["WARC-Type"] == "revisit" or matches("WARC-Payload-Digest", payload_of(record))
+    return matches("WARC-Block-Digest", record.block) and whole
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -133,14 +144,21 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """Every record of the listed archives, each file read in order by one task."""
+    """Every record of the listed archives, each file read in order by one task.
+
+    Archives of other programs are read too. Their records have no page number, and what they do not
+    state is taken from the record itself: the payload's size and its SHA-1.
+    """
 
     def rows(record: Record) -> tuple:
-        http = record.block.partition(b"\r\n\r\n")[0].decode()
-        size = int(re.search(r"Content-Length: (\d+)", http)[1])
-        number = {k: int(record.fields[k]) if k in record.fields else None for k in ("Page-ID", "Refers-To-Page-ID")}
-        digest = base64.b32decode(record.fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-        return number["Page-ID"], size, digest, record.fields["WARC-Type"], number["Refers-To-Page-ID"], verified(record)
+        payload, fields = payload_of(record), record.fields
+        http = record.block[: len(record.block) - len(payload)].decode(errors="replace")
+        stated = re.search(r"(?i)^Content-Length: *(\d+)", http, re.MULTILINE) if fields["WARC-Type"] == "revisit" else None
+        number = {k: int(fields[k]) if k in fields else None for k in ("Page-ID", "Refers-To-Page-ID")}
+        digest = fields.get("WARC-Payload-Digest", "")
+        known = digest.startswith("sha1:") and len(digest) == 37
+        sha1 = base64.b32decode(digest[5:]).hex() if known else hashlib.sha1(payload).hexdigest()
+        return number["Page-ID"], int(stated[1]) if stated else len(payload), sha1, fields["WARC-Type"], number["Refers-To-Page-ID"], verified(record)
 
     kinds = pa.schema([
         ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),

@@ -1,5 +1,6 @@
 """Archives, shards and token files: exact round trips and balance on small made-up tables."""
 
+import gzip
 import hashlib
 import io
 import os
@@ -89,3 +90,21 @@ def test_a_very_common_text_takes_few_passes(spark, monkeypatch):
     for r in got:
         sizes[r.shard] += r.size
     assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
+def test_archives_of_other_programs_are_read(spark, tmp_folder):
+    def record(kind, content_type, block, *fields):
+        head = [f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0>", f"Content-Type:{content_type}", f"Content-Length: {len(block)}", *fields]
+        return gzip.compress("\r\n".join(["WARC/1.0", *head]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>"
+    right, wrong = (f"WARC-Payload-Digest: sha256:{hashlib.sha256(x).hexdigest()}" for x in (b"<p>hello</p>", b"other"))
+    records = [record("warcinfo", "application/warc-fields", b"software: x\r\n\r\n"), record("response", "application/http; msgtype=response", http)]
+    records += [record("response", "application/http", http, digest) for digest in (right, wrong)]
+    with open(f"{tmp_folder}/other.warc.gz", "wb") as f:
+        f.write(b"".join(records))
+    got = warc.read_archives(spark.createDataFrame([(f"file://{tmp_folder}/other.warc.gz",)], "file string")).collect()
+    assert [(r.record_type, r.payload_bytes, r.page_id, r.verified) for r in got] == [
+        ("warcinfo", 15, None, True), ("response", 12, None, True), ("response", 12, None, True), ("response", 12, None, False)
+    ]
+    assert got[1].payload_digest == hashlib.sha1(b"<p>hello</p>").hexdigest()
