@@ -30,6 +30,8 @@ UNKNOWN = "Unknown"
 MIN_RATINGS = 5
 # The lowest rating that counts as liking a movie, and the similar movies listed for each.
 LIKED = 4
+# A viewer's likes that one task pairs with as many others.
+LIKES_PER_BLOCK = 2000
 SIMILAR_MOVIES = 5
 GENRE_SEPARATOR = r"\|"
 # Wide-report columns: the value of the grouping column and the output column it fills.
@@ -89,9 +91,8 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
 
 def rejected_ratings(ratings: DataFrame) -> DataFrame:
     """The raw input rows that do not count, values untouched."""
-    if is_typed(ratings):
-        return ratings.where(F.col("rating").isNull())
-    cond = non_empty(trim_outer("user_id")) & non_empty(trim_outer("movie_id")) & finite_number("rating").isNotNull()
+    number = F.abs("rating") < float("inf") if is_typed(ratings) else finite_number("rating").isNotNull()
+    cond = non_empty(trim_outer("user_id")) & non_empty(trim_outer("movie_id")) & number
     return ratings.where(~F.coalesce(cond, F.lit(False)))
 
 
@@ -203,8 +204,8 @@ def movies_also_liked(ratings: DataFrame, catalog: DataFrame, k: int = SIMILAR_M
 
     A viewer likes a movie once one of their ratings of it reaches ``LIKED``. Similarity is the
     share of viewers who like both among those who like either. Movies with fewer than
-    ``min_both`` likes cannot form a pair and leave before viewers' likes are paired. Likes of one
-    viewer are bounded by the catalogue, and pairs are summed where they arise.
+    ``min_both`` likes cannot form a pair and leave before viewers' likes are paired. The likes of a
+    viewer with very many are dealt to blocks, and each pair of blocks is paired by itself.
     """
     likes = counted_ratings(ratings).where(F.col("rating") >= LIKED).select("user_id", "movie_id").distinct()
     popular = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes")).where(F.col("likes") >= min_both)
@@ -212,8 +213,17 @@ def movies_also_liked(ratings: DataFrame, catalog: DataFrame, k: int = SIMILAR_M
     numbered = index_rows(popular, "m")
     small = F.broadcast(numbered) if fits_broadcast(numbered) else numbered
     liked = likes.join(small, "movie_id").select("user_id", "m")
+    counts = liked.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / LIKES_PER_BLOCK).cast("int").alias("blocks"))
+    heavy = stored(counts.where(F.col("blocks") > 1), "heavy-viewers")
+    one, two, by = liked, liked.withColumnRenamed("m", "other"), ["user_id"]
+    if not heavy.isEmpty():
+        dealt = liked.join(heavy, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        own, each = F.pmod(F.xxhash64("m"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+        one = dealt.select("user_id", "m", own.alias("block"), F.explode(each).alias("other_block"))
+        two = dealt.select("user_id", F.col("m").alias("other"), F.explode(each).alias("block"), own.alias("other_block"))
+        by = ["user_id", "block", "other_block"]
     both = (
-        liked.join(liked.withColumnRenamed("m", "other"), "user_id")
+        one.join(two, by)
         .where(F.col("m") < F.col("other"))
         .groupBy("m", "other")
         .agg(F.count(F.lit(1)).alias("n_both"))

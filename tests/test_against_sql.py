@@ -123,3 +123,15 @@ def test_results_do_not_depend_on_ansi_mode(spark, query, statement):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert got == bag(duckdb_rows(root, statement))
+
+
+def test_likes_of_heavy_viewers_are_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "LIKES_PER_BLOCK", 7)
+    root = data_dir("sf0.01")
+    assert bag(ratings.movies_also_liked_from_tables(spark, root).collect()) == bag(duckdb_rows(root, ratings_sql.MOVIES_ALSO_LIKED_SQL))
+
+
+def test_typed_ratings_that_do_not_count_are_rejected(spark):
+    rows = [("1", "2", 3.5), ("1", "2", float("nan")), (" ", "2", 3.0), (None, "2", 3.0), ("1", "", 4.0), ("1", "2", None)]
+    typed = spark.createDataFrame([(*r, None) for r in rows], "user_id string, movie_id string, rating double, ts timestamp")
+    assert (ratings.counted_ratings(typed).count(), ratings.rejected_ratings(typed).count()) == (1, 5)
