@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyframe.llm.arrays import text_blocks, words
+from tallyframe.llm.arrays import BLOCK_BYTES, text_blocks, words
 from tallyframe.llm.shared_files import mapped_array, new_file
 from tallyframe.llm.word_memo import WordMemo
 from tallyframe.workspace import scratch_dir
@@ -44,7 +44,7 @@ def _encode(path: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, memo = _tokenizer(path)
         for batch in batches:
-            for texts in text_blocks(batch.column(2)):
+            for texts in text_blocks(batch.column(2), 4 * BLOCK_BYTES):
                 found = words(texts)
 
                 def encode(places: np.ndarray, found=found, texts=texts) -> tuple[np.ndarray, np.ndarray]:
