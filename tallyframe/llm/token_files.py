@@ -38,13 +38,14 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), WordMemo()
 
 
-def _encode(path: str, end_id: int, kind: str):
-    """Ids of each text with the end id, by words: the tokenizer drops white space and joins nothing across it."""
+def _encode(path: str, end_id: int, kind: str, cuts: np.ndarray):
+    """The range of each document and the ids of its text with the end id, by words: the tokenizer drops white space and joins nothing across it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, memo = _tokenizer(path)
         for batch in batches:
-            for texts in text_blocks(batch.column(2), 4 * BLOCK_BYTES):
+            parts = pa.array(np.searchsorted(cuts, batch.column(0).fill_null(_NULL_ID).to_numpy(), "left").astype(np.int32))
+            for texts in text_blocks(batch.column(1), 2 * BLOCK_BYTES):
                 found = words(texts)
 
                 def encode(places: np.ndarray, found=found, texts=texts) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +61,7 @@ def _encode(path: str, end_id: int, kind: str):
                 data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
                 part = slice(texts.first, texts.first + len(ends))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], batch.column(1)[part], data.cast(pa.binary())], ["part", "id", "ids"]
+                    [parts[part], batch.column(0)[part], data.cast(pa.binary())], ["part", "id", "ids"]
                 )
 
     return run
@@ -99,15 +100,20 @@ def _write(folder: str, width: int):
     return run
 
 
-def id_ranges(docs: DataFrame, part_bytes: int) -> tuple[F.Column, int]:
-    """The number of the range of ids that a document falls in, and how many ranges there are, ``MAX_PARTS`` at most.
+def id_cuts(docs: DataFrame, part_bytes: int) -> np.ndarray:
+    """Ids that close ranges of documents, all but the last; there are ``MAX_PARTS`` ranges at most.
 
     Ranges hold about ``part_bytes`` of text or more, and about equal numbers of documents.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = min(MAX_PARTS, max(1, -(-size // part_bytes)))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))).first()[0] if parts > 1 else []
-    cuts = np.unique(np.array(cuts or [], dtype=np.int64))
+    return np.unique(np.array(cuts or [], dtype=np.int64))
+
+
+def id_ranges(docs: DataFrame, part_bytes: int) -> tuple[F.Column, int]:
+    """The number of the range of ids that a document falls in, and how many ranges there are."""
+    cuts = id_cuts(docs, part_bytes)
 
     @F.pandas_udf("int")
     def number(ids: pd.Series) -> pd.Series:
@@ -124,12 +130,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     hold the largest id: two bytes do up to 65,535.
     """
     spark = docs.sparkSession
-    part, parts = id_ranges(docs, TEXT_BYTES_PER_FILE)
-    encoded = docs.select(part.alias("part"), F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
-        _encode(tokenizer, end_id, kind), "part int, id long, ids binary"
+    cuts = id_cuts(docs, TEXT_BYTES_PER_FILE)
+    encoded = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
+        _encode(tokenizer, end_id, kind, cuts), "part int, id long, ids binary"
     )
     listed = f"{folder}/files"
-    encoded.repartitionById(parts, "part").sortWithinPartitions("part", "id").mapInArrow(
+    encoded.repartitionById(len(cuts) + 1, "part").sortWithinPartitions("part", "id").mapInArrow(
         _write(folder, np.dtype(kind).itemsize), "part long, tokens long, n long, file string, offsets string, doc_ids string"
     ).write.parquet(listed)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
