@@ -11,7 +11,6 @@ from tallyframe.llm import (
     benchmark_leaks,
     centroids,
     fingerprints,
-    katz_model,
     merge_dropout,
     near_duplicates,
     phrases,
@@ -21,6 +20,7 @@ from tallyframe.llm import (
     token_files,
     toxicity,
     warc,
+    word_model,
 )
 from tallyframe.sources.tables import read_table, read_tables
 from tallyframe.workspace import scratch_dir
@@ -59,7 +59,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a backoff model that has not seen a seventh of them."""
-    return katz_model.cross_scores(read_table(spark, tables_dir, "documents"), folds=7, fold=2)
+    return word_model.cross_scores(read_table(spark, tables_dir, "documents"), folds=7, fold=2)
 
 
 def varied_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:

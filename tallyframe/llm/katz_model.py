@@ -1,8 +1,7 @@
-"""Katz backoff language model over the bytes that spell a text's words, and text scores from it.
+"""Katz backoff model of the bytes that spell words, and the sorted tables that hold such models.
 
 A text is its words, lower-cased, each closed by a space, then one end mark. The probability of
-that sequence is the product over its bytes, each given the bytes before it. Spelling words keeps
-the tables small next to the corpus and gives words never seen a fair probability.
+that sequence is the product over its bytes, each given the bytes before it.
 
 Counts are discounted by Good-Turing; what a context loses goes to the shorter context, scaled so
 that the probabilities after each context sum to one. Every order is a sorted table in files that
@@ -16,10 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import LOWER, Texts, Words, segment_ids, spread, text_blocks, words
+from tallyframe.llm.arrays import BLOCK_BYTES, LOWER, Texts, Words, segment_ids, spread, text_blocks, words
 from tallyframe.llm.shared_files import mapped_array, new_file
 from tallyframe.workspace import scratch_dir
 
@@ -31,49 +30,91 @@ _HELD_KEYS = 2 << 20
 
 
 class Table(NamedTuple):
-    """Sorted keys with values, in files of ascending key ranges."""
+    """Sorted keys with values, in files of ascending key ranges. A key's place is the number of keys before it."""
 
     files: list[tuple[str, str]]
     firsts: np.ndarray
+    starts: np.ndarray
+    value_type: str
 
-    def find(self, keys: np.ndarray, missing: float = np.nan) -> np.ndarray:
-        """Values of the keys; ``missing`` for those not in the table."""
-        out = np.full(len(keys), missing)
+    def look_up(self, keys: np.ndarray, missing: float = np.nan) -> tuple[np.ndarray, np.ndarray]:
+        """Places and values of the keys; -1 and ``missing`` for those not in the table."""
+        places, out = np.full(len(keys), -1), np.full(len(keys), missing)
         home = np.searchsorted(self.firsts, keys, "right") - 1
         for i in np.unique(home[home >= 0]):
-            stored, values = mapped_array(self.files[i][0], "<i8"), mapped_array(self.files[i][1], "<f8")
+            stored, values = mapped_array(self.files[i][0], "<i8"), mapped_array(self.files[i][1], self.value_type)
             own = np.flatnonzero(home == i)
             at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
             hit = stored[at] == keys[own]
+            places[own[hit]] = self.starts[i] + at[hit]
             out[own[hit]] = values[at[hit]]
+        return places, out
+
+    def find(self, keys: np.ndarray, missing: float = np.nan) -> np.ndarray:
+        """Values of the keys; ``missing`` for those not in the table."""
+        return self.look_up(keys, missing)[1]
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """Values at places of the table."""
+        out = np.zeros(len(places))
+        home = np.searchsorted(self.starts, places, "right") - 1
+        for i in np.unique(home):
+            own = home == i
+            out[own] = mapped_array(self.files[i][1], self.value_type)[places[own] - self.starts[i]]
         return out
 
 
+FILE_SCHEMA = "first long, size long, keys string, values string"
+
+
+class TableFile:
+    """One task's part of a table, written as its sorted keys arrive."""
+
+    def __init__(self, folder: str, value_type: str = "<f8"):
+        self._folder, self._value_type = folder, value_type
+        self._names, self._streams = [], []
+        self._first, self._size = None, 0
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        if not len(keys):
+            return
+        if not self._size:
+            self._first = int(keys[0])
+            for suffix in (".keys", ".values"):
+                name, stream = new_file(self._folder, suffix)
+                self._names.append(name)
+                self._streams.append(stream)
+        self._streams[0].write(keys.astype("<i8").tobytes())
+        self._streams[1].write(values.astype(self._value_type).tobytes())
+        self._size += len(keys)
+
+    def close(self) -> list[dict]:
+        """The row of ``FILE_SCHEMA`` that lists the file; none if no key came."""
+        for stream in self._streams:
+            stream.close()
+        return [dict(zip(("first", "size", "keys", "values"), (self._first, self._size, *self._names)))] if self._size else []
+
+
+def listed_table(files: list[Row], value_type: str = "<f8") -> Table:
+    """The table made of the files that tasks have listed."""
+    files = sorted(files, key=lambda r: r["first"])
+    starts = np.cumsum([0, *(r["size"] for r in files)])[:-1] if files else np.zeros(0, np.int64)
+    return Table([(r["keys"], r["values"]) for r in files], np.array([r["first"] for r in files], dtype=np.int64), starts, value_type)
+
+
 def store_table(rows: DataFrame, folder: str) -> Table:
     """Write rows (key long, value double) with distinct keys as a mapped table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, streams, first = [], [], None
+        file = TableFile(folder)
         for batch in batches:
-            if not len(batch):
-                continue
-            if first is None:
-                first = batch.column(0)[0].as_py()
-                for suffix in (".keys", ".values"):
-                    name, stream = new_file(folder, suffix)
-                    names.append(name)
-                    streams.append(stream)
-            streams[0].write(batch.column(0).to_numpy().astype("<i8").tobytes())
-            streams[1].write(batch.column(1).to_numpy().astype("<f8").tobytes())
-        for stream in streams:
-            stream.close()
-        if names:
-            yield pa.RecordBatch.from_pydict({"first": [first], "keys": [names[0]], "values": [names[1]]})
+            file.add(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        if listed := file.close():
+            yield pa.RecordBatch.from_pylist(listed)
 
     listed = f"{folder}/files"
-    rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, "first long, keys string, values string").write.parquet(listed)
-    files = rows.sparkSession.read.parquet(listed).orderBy("first").collect()
-    return Table([(r["keys"], r["values"]) for r in files], np.array([r["first"] for r in files], dtype=np.int64))
+    rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, FILE_SCHEMA).write.parquet(listed)
+    return listed_table(rows.sparkSession.read.schema(FILE_SCHEMA).parquet(listed).collect())
 
 
 def spelled_words(texts: Texts, found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -104,50 +145,39 @@ def grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
     distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(back, np.concatenate(counts)).astype(np.int64)
 
 
-def _count(order: int):
-    """Counts of byte grams (kind 0) and words (kind 1), summed within the task as far as memory allows."""
+def counted_keys(keys_of, limit: int = BLOCK_BYTES):
+    """A task that counts the keys ``keys_of`` finds in blocks of text, summed as far as memory allows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list, list]] = {0: ([], []), 1: ([], [])}
-
-        def summed(kind: int) -> pa.RecordBatch:
-            keys, counts = _summed(*held[kind])
-            held[kind] = ([], [])
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)], ["kind", "key", "n"])
-
+        held: tuple[list, list] = ([], [])
         for batch in batches:
-            for texts in text_blocks(batch.column(0)):
-                found = words(texts)
-                ends = np.full(len(texts.offsets) - 1, 0, dtype=np.int64)
-                for kind, keys in ((0, grams(*spelled(texts, found), order)), (1, np.append(found.hash.view(np.int64), ends))):
-                    distinct, counts = np.unique(keys, return_counts=True)
-                    held[kind][0].append(distinct)
-                    held[kind][1].append(counts)
-                    if sum(map(len, held[kind][0])) > _HELD_KEYS:
-                        keys, counts = _summed(*held[kind])
-                        held[kind] = ([keys], [counts])
-                        if len(keys) > _HELD_KEYS // 2:
-                            yield summed(kind)
-        for kind in held:
-            if held[kind][0]:
-                yield summed(kind)
+            for texts in text_blocks(batch.column(0), limit):
+                distinct, counts = np.unique(keys_of(texts), return_counts=True)
+                held[0].append(distinct)
+                held[1].append(counts)
+                if sum(map(len, held[0])) > _HELD_KEYS:
+                    keys, counts = summed(*held)
+                    held = ([keys], [counts])
+                    if len(keys) > _HELD_KEYS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+                        held = ([], [])
+        if held[0]:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, summed(*held))), ["key", "n"])
 
     return run
 
 
 class Model(NamedTuple):
-    """Log10 probabilities of grams and log10 backoff weights of contexts by order, and word counts."""
+    """Log10 probabilities of grams and log10 backoff weights of contexts, by order."""
 
     probability: list[Table]
     backoff: list[Table]
-    word_counts: Table
-    n_tokens: int
-    n_words: int
 
 
 def discounts(counts_of_counts: dict[int, int], most: int = MAX_DISCOUNTED) -> list[float]:
@@ -168,13 +198,9 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     """Fit a model to the only column of ``texts``. Counts cover all of it."""
     spark = texts.sparkSession
     folder = scratch_dir(spark, "katz")
-    counted = texts.mapInArrow(_count(order), "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    counted.write.partitionBy("kind").parquet(f"{folder}/counts")
-    counts = spark.read.schema("key long, n long, kind int").parquet(f"{folder}/counts")
-    word_rows = counts.where("kind = 1").select("key", F.col("n").cast("double").alias("value"))
-    n_tokens, n_words = word_rows.agg(F.sum("value"), F.count("*")).first()
-
-    top = counts.where("kind = 0").select("key", "n")
+    counted = texts.mapInArrow(counted_keys(lambda block: grams(*spelled(block, words(block)), order)), "key long, n long")
+    counted.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    top = spark.read.schema("key long, n long").parquet(f"{folder}/counts")
     below = None
     probability, backoff = [], []
     for k in range(1, order + 1):
@@ -200,7 +226,7 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
         free = F.greatest(1 - F.col("lower"), F.lit(1e-12))
         probability.append(store_table(seen.select("key", F.log10("p").alias("value")), f"{stored}/p"))
         backoff.append(store_table(weights.select(F.col("context").alias("key"), F.log10((1 - F.col("p")) / free).alias("value")), f"{stored}/b"))
-    return Model(probability, backoff, store_table(word_rows, f"{folder}/words"), int(n_tokens or 0), n_words)
+    return Model(probability, backoff)
 
 
 def log_probability(model: Model, keys: np.ndarray) -> np.ndarray:
@@ -220,46 +246,13 @@ def log_probability(model: Model, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: n_tokens, n_known, train_tokens, base_score and score.
-
-    ``base_score`` is the log10 probability of the words and the end under single-word counts with one
-    added to each, ``score`` that of the backoff model. A null or empty text has the end alone.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, v = model.n_tokens, model.n_words
-        for batch in batches:
-            for texts in text_blocks(batch.column(1)):
-                found = words(texts)
-                data, bounds = spelled(texts, found)
-                distinct, back = np.unique(grams(data, bounds, len(model.probability)), return_inverse=True)
-                score = np.add.reduceat(log_probability(model, distinct)[back], bounds[:-1])
-                distinct, back = np.unique(np.append(found.hash.view(np.int64), 0), return_inverse=True)
-                count = model.word_counts.find(distinct, missing=0.0)[back]
-                value = np.log10((count + 1) / (n + v + 1))
-                text = segment_ids(found.bounds)
-                m = len(bounds) - 1
-                base = np.bincount(text, value[:-1], minlength=m) + value[-1]
-                known = np.bincount(text, count[:-1] > 0, minlength=m).astype(np.int64) + int(count[-1] > 0)
-                columns = [np.diff(found.bounds) + 1, known, np.full(m, n), base, score]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[texts.first : texts.first + m], *map(pa.array, columns)],
-                    ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return docs.select(id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+def spelling_scores(model: Model, texts: Texts) -> np.ndarray:
+    """Log10 probability of each text's words and end."""
+    data, bounds = spelled(texts, words(texts))
+    distinct, back = np.unique(grams(data, bounds, len(model.probability)), return_inverse=True)
+    return np.add.reduceat(log_probability(model, distinct)[back], bounds[:-1])
 
 
 def held_out(id_col: str, folds: int, fold: int) -> F.Column:
     """Whether a document belongs to the fold that is not learned from. Rows without an id never do."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
-def cross_scores(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
-    """Scores of all documents by a model that has not seen the held-out fold."""
-    model = train(docs.where(~held_out("doc_id", folds, fold)).select("text"))
-    scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out("doc_id", folds, fold).alias("held_out"), *scores.columns[1:])

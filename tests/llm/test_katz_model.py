@@ -1,13 +1,10 @@
-"""The backoff model: exact sums of probabilities, plain word counts, and held-out text."""
-
-import math
-import re
-from collections import Counter
+"""The spelling model: exact sums of probabilities, and held-out text."""
 
 import numpy as np
 import pytest
 
 from tallyframe.llm import katz_model
+from tallyframe.llm.arrays import text_blocks
 
 
 @pytest.fixture(scope="module")
@@ -27,23 +24,8 @@ def test_probabilities_sum_to_one_after_every_context(docs):
         assert total == pytest.approx(1, abs=1e-9)
 
 
-def test_scores_against_plain_counts(docs):
-    rows = {r.doc_id: r for r in katz_model.cross_scores(docs).collect()}
-    tokens = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()), None] for r in docs.collect()}
-    counts = Counter(t for i, ts in tokens.items() if not rows[i].held_out for t in ts)
-    n, v = sum(counts.values()), len(counts)
-    assert len(rows) == len(tokens) and any(r.held_out for r in rows.values())
-    for i, r in rows.items():
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[i]), sum(t in counts for t in tokens[i]), n)
-        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in tokens[i]))
-
-
-def test_longer_contexts_predict_held_out_texts_better(docs):
+def test_longer_contexts_spell_new_texts_better(docs):
     held = katz_model.held_out("doc_id", 7, 2)
-    known, new = docs.where(~held).select("text"), docs.where(held)
-    totals = [sum(r.score for r in katz_model.score_texts(new, katz_model.train(known, order)).collect()) for order in (1, 4)]
+    known, new = docs.where(~held).select("text"), docs.where(held).select("text").toArrow()["text"].combine_chunks()
+    totals = [sum(katz_model.spelling_scores(katz_model.train(known, order), t).sum() for t in text_blocks(new)) for order in (1, 4)]
     assert totals[0] < totals[1] < 0
-
-
-def test_empty_table(spark):
-    assert katz_model.cross_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
