@@ -87,3 +87,7 @@ COMMERCE_ORDER_TOTALS_SQL = """
 SELECT order_id, count(*) AS n_lines, CAST(sum(CAST(price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS items_total,
        CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS freight_total
 FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+POOR_REVIEWS_SQL = "WITH" + VALID_SCORES_CTE + """
+SELECT order_id, review_id, score, review_comment_message_en, customer_trx_id, order_status, order_purchase_timestamp
+FROM (SELECT DISTINCT * FROM scored) JOIN shop_orders USING (order_id) WHERE score <= 2"""

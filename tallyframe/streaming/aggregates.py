@@ -1,7 +1,7 @@
 """Running aggregates over streams of files: per movie, per year, per month, per score, per category.
 
 Each job keeps its aggregate in Spark's checkpointed state store (keyed by movie, year, month,
-score or category, so the state is bounded by the number of keys, not by time). No watermark
+score or product, so the state is bounded by the number of keys, not by time). No watermark
 is set: late rows must still count in their own group, and the keyed state never needs to be
 dropped. Every micro-batch emits the new values of the keys it touched (update mode) into a
 batch-partitioned change table; the current result is the latest row per key. Every
@@ -164,23 +164,19 @@ def stream_category_revenue(
 
     Lines stream in; orders and products are static. Each batch keeps only lines of orders
     purchased in ``year`` (a stream-static semi join, broadcast after a size check) and adds
-    their revenue to the category state.
+    their revenue to the state of their product. Categories are looked up when the result is
+    read, for one row per product, so a popular product never meets the lookup line by line.
     """
     stream = file_stream(spark, source, RAW_SCHEMAS["order_lines"], files_per_batch)
     ts_type = orders.schema["order_purchase_timestamp"].dataType
     in_year_orders = orders.where(in_year("order_purchase_timestamp", year, ts_type)).select("order_id")
     if fits_broadcast(orders):
         in_year_orders = F.broadcast(in_year_orders)
-    categories = products.select("product_id", "product_category_name")
-    if fits_broadcast(products):
-        categories = F.broadcast(categories)
-    kept = stream.join(in_year_orders, "order_id", "left_semi").join(categories, "product_id")
-    running = kept.groupBy("product_category_name").agg(F.sum(C.line_revenue()).alias("revenue"))
+    kept = stream.where(F.col("product_id").isNotNull()).join(in_year_orders, "order_id", "left_semi")
+    running = kept.groupBy("product_id").agg(F.sum(C.line_revenue()).alias("revenue"))
 
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select("product_category_name", F.col("revenue").cast(MONEY).alias("total_revenue"))
-
-    schema = StructType.fromDDL("product_category_name string, total_revenue decimal(18,2)")
-    latest = _keyed_result(spark, running, finish, ["product_category_name"], work, schema, interval)
+    latest = _keyed_result(spark, running, lambda df: df, ["product_id"], work, running.schema, interval)
+    by_category = latest.join(products.select("product_id", "product_category_name"), "product_id").groupBy("product_category_name")
+    totals = by_category.agg(F.sum("revenue").cast(MONEY).alias("total_revenue"))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("product_category_name").asc_nulls_last()]
-    return number_small(latest, order).select("position", "product_category_name", "total_revenue")
+    return number_small(totals, order).select("position", "product_category_name", "total_revenue")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallyframe.plans import (
+    baskets,
+    baskets_sql,
     commerce,
     commerce_sql,
     exchange,
@@ -29,6 +31,7 @@ FAMILIES = [
     (reports, reports_sql),
     (exchange, reports_sql),
     (orders, orders_sql),
+    (baskets, baskets_sql),
 ]
 
 

@@ -14,6 +14,7 @@ from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import RAW_SCHEMAS
 from tallyframe.streaming import aggregates as A
+from tallyframe.streaming import alerts
 from tallyframe.streaming import incremental as I
 from tallyframe.streaming.tables import read_appended, write_batch
 from tests.helpers import bag
@@ -213,3 +214,24 @@ def test_ingest_of_an_empty_table(spark, tmp_folder):
     out = os.path.join(tmp_folder, "typed")
     assert ingest.ingest_ratings(spark.createDataFrame([], RAW_SCHEMAS["movie_ratings"]), out).collect() == []
     assert ingest.read_rating_quarantine(spark, out).collect() == []
+
+
+def test_poor_reviews_wait_for_their_orders_and_come_once(spark, tmp_folder):
+    reviews, orders, work = (os.path.join(tmp_folder, name) for name in ("reviews", "orders", "work"))
+    # Made-up reviews: a repeated one, two of one order, a good one, an invalid one, one without an order.
+    rows = [("r1", "o1", " 2 ", None, None, "late", None), ("r2", "o2", "1", None, None, None, None),
+            ("r3", "o2", "1.5", None, None, None, None), ("r4", "o2", "3", None, None, None, None),
+            ("r5", "o1", "0", None, None, None, None), ("r6", None, "1", None, None, None, None), ("r7", "o9", "1", None, None, None, None)]
+    bought = [(o, "c" + o, "delivered", None) + (None,) * 4 for o in ("o1", "o2")]
+
+    def found():
+        return sorted((r.order_id, r.review_id, r.review_score) for r in alerts.stream_poor_reviews(spark, reviews, orders, work).collect())
+
+    _publish(spark, rows[:3], RAW_SCHEMAS["order_reviews"], reviews)
+    _publish(spark, bought[:1], RAW_SCHEMAS["shop_orders"], orders)
+    assert found() == [("o1", "r1", 2.0)]
+    _publish(spark, rows, RAW_SCHEMAS["order_reviews"], reviews)
+    assert found() == [("o1", "r1", 2.0)]
+    _publish(spark, bought[1:], RAW_SCHEMAS["shop_orders"], orders)
+    assert found() == [("o1", "r1", 2.0), ("o2", "r2", 1.0), ("o2", "r3", 1.5)]
+    assert found() == [("o1", "r1", 2.0), ("o2", "r2", 1.0), ("o2", "r3", 1.5)]
