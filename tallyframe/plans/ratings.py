@@ -311,6 +311,12 @@ def ratings_by_genre_year(ratings: DataFrame, catalog: DataFrame, unmatched: str
     return per.select("genre", "year", mean_of("rating_sum", "n_ratings").alias("avg_rating"), "n_ratings")
 
 
+def viewer_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(user_id, genre, n_ratings): counted ratings per viewer and genre entry; uncatalogued movies are left out."""
+    per_movie = _counted_groups(rating_facts(ratings), "user_id", "movie_id")
+    return _genre_fanout(per_movie, catalog, None, ["user_id"]).select("user_id", "genre", "n_ratings")
+
+
 # ---------------------------------------------------------------- viewers
 
 
