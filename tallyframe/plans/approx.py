@@ -16,7 +16,7 @@ from tallyframe.operators.joins import fits_broadcast
 from tallyframe.plans import ratings as R
 from tallyframe.plans import reviews as V
 from tallyframe.sources.tables import read_tables
-from tallyframe.workspace import checkpoint_root
+from tallyframe.workspace import checkpoint_root, stored
 
 # log2 of the HLL register count: 2^16 registers give a relative standard error near 0.4%.
 ENTITY_LG_K = 16
@@ -79,7 +79,8 @@ def approx_top_words(
     about 3.5 in ``tracked`` of all tokens, so a token clearly above the ``k``-th place is always
     nominated; among tokens that close to a tie, any may be returned.
     """
-    labelled = tokens.where(F.col("category").isNotNull() & F.col("aspect").isNotNull()).select("word")
+    # Stored, so that the reviews are cleaned once for both passes.
+    labelled = stored(tokens.where(F.col("category").isNotNull() & F.col("aspect").isNotNull()).select("word"), "tokens")
     sketch = labelled.agg(F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"))
     nominated = sketch.select(F.explode("top.item").alias("word"))
     # At most ``candidates`` rows, so the tokens are filtered where they are.
