@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash signatures posted under their coordinates.
 
-Documents with the same set of shingles form one class. A class is posted under the first
+Documents with the same set of shingles form one class. A class is posted under the rarest
 coordinates of its signature; two classes that agree on enough of all coordinates must meet under
 one of these. The posting lists give groups of candidates, and links within a group are confirmed
 on the full sets. Lists are merged by following links from one document to those not reached yet,
@@ -24,6 +24,9 @@ from tallyframe.workspace import stored
 COORDINATES = 32
 # Chance that two sets just similar enough agree on fewer coordinates than are asked for, and so are missed.
 MAX_MISSED = 1e-5
+# Classes whose coordinates tell which are common, and how many of these must have one that is.
+ORDERING_CLASSES = 100_000
+COMMON = 20
 # A group's rows beyond this many bytes are compared in several tasks.
 BLOCK_BYTES = 16 << 20
 _U = np.uint64
@@ -90,20 +93,44 @@ def _signatures(width: int):
     return run
 
 
-def _postings(least: int):
-    """Each class under the coordinates that any two classes with enough agreement must share one of."""
-    prefix = COORDINATES - least + 1
+def _coordinates(signatures: pa.Array) -> np.ndarray:
+    """One row of numbers per signature: each coordinate's position above its value."""
+    buf, _ = binary_column(signatures)
+    return (np.arange(COORDINATES) << 32) | np.frombuffer(buf.tobytes(), np.uint32).reshape(-1, COORDINATES).astype(np.int64)
+
+
+def _posted(take: Callable[[np.ndarray], np.ndarray]):
+    """Each class under those of its coordinates that ``take`` chooses."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buf, _ = binary_column(batch.column(1))
-            values = np.frombuffer(buf.tobytes(), np.uint32).reshape(-1, COORDINATES)[:, :prefix].astype(np.int64)
-            group = (np.arange(prefix) << 32) | values
-            yield pa.RecordBatch.from_arrays([pa.array(group.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), prefix))], ["grp", "id"])
+            group = take(_coordinates(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([pa.array(group.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), group.shape[1]))], ["grp", "id"])
 
     return run
 
 
+def postings(classes: DataFrame, least: int) -> DataFrame:
+    """Each class (id, signature) under coordinates (grp), such that any two with enough agreement share one.
+
+    Two classes that agree on ``least`` coordinates share one of the rarest of each, whatever order of rarity is
+    used for all. So a coordinate that many texts have by a common phrase does not bring them all together.
+    A sample is enough to find the common ones, since the order decides only how large the groups are.
+    """
+    step = max(1, classes.count() // ORDERING_CLASSES)
+    some = classes.where(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).select("id", "signature")
+    counts = some.mapInArrow(_posted(lambda c: c), "grp long, id long").groupBy("grp").count().where(F.col("count") >= COMMON)
+    found = sorted((r["grp"], r["count"]) for r in counts.collect())
+    common, often = np.array([(-1, 0), *found], np.int64).T
+
+    def rarest(coordinates: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(common, coordinates, "right") - 1
+        order = np.argsort(np.where(common[place] == coordinates, often[place], 0), axis=1, kind="stable")
+        return np.take_along_axis(coordinates, order[:, : COORDINATES - least + 1], axis=1)
+
+    return classes.select("id", "signature").mapInArrow(_posted(rarest), "grp long, id long")
+
+
 def agreeing(signatures: np.ndarray, one: int, others: np.ndarray, least: int) -> np.ndarray:
     return (signatures[others] == signatures[one]).sum(axis=1) >= least
 
@@ -228,7 +255,7 @@ def near_duplicate_components(
     classes = sets.where("n > 0 and doc is not null").groupBy(*same_set).agg(F.min("doc").alias("id"), F.first("signature").alias("signature"))
     classes = stored(classes, "classes")
 
-    posted = classes.select("id", "signature").mapInArrow(_postings(least), "grp long, id long")
+    posted = postings(classes, least)
     shared = posted.groupBy("grp").count().where("count > 1").select("grp")
     signatures = classes.select("id", F.col("signature").alias("payload"))
     candidates = connected_components(links_within_groups(posted.join(shared, "grp").join(signatures, "id"), _as_signatures(least)))

@@ -50,3 +50,16 @@ def test_rows_without_ids_and_empty_table(spark):
     got = sorted((tuple(r) for r in near_duplicates.near_duplicate_components(docs).collect()), key=str)
     assert got == [(3, 1, 3, True), (3, 1, 3, True), (4, 1, 3, False), (None, 1, None, True)]
     assert near_duplicates.near_duplicate_components(docs.where("doc_id > 9")).collect() == []
+
+
+def test_common_coordinates_bring_few_together(spark):
+    rng = np.random.default_rng(5)
+    signatures = rng.integers(0, 1 << 32, (400, near_duplicates.COORDINATES), dtype=np.uint32)
+    signatures[:, :8] = 7
+    signatures[1::2, :17] = signatures[::2, :17]
+    classes = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signatures)], "id long, signature binary")
+    groups = {}
+    for row in near_duplicates.postings(classes, 17).collect():
+        groups.setdefault(row.grp, set()).add(row.id)
+    assert max(len(g) for g in groups.values()) == 2
+    assert all(any({i, i + 1} <= g for g in groups.values()) for i in range(0, 400, 2))
