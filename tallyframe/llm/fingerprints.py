@@ -129,5 +129,6 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIU
     # A pair that meets under several blocks counts under the first.
     first = F.coalesce(*[F.when(F.bit_count(block(differ, span)) <= 1, F.lit(i)) for i, span in enumerate(spans)])
     near = (F.bit_count(differ[0]) + F.bit_count(differ[1]) <= radius) & (F.shiftrightunsigned("key", 32) == first)
-    met = sought.join(counted, "key").where(near).groupBy("high", "low").agg(F.sum("n").alias("n_near"))
+    # Each sought fingerprint has become over a hundred rows, which Spark's size estimate misses: they must not be broadcast.
+    met = sought.hint("merge").join(counted, "key").where(near).groupBy("high", "low").agg(F.sum("n").alias("n_near"))
     return met.select(F.lower(F.concat(*[F.lpad(F.hex(n), 16, "0") for n in ("high", "low")])).alias("fingerprint"), "n_near")

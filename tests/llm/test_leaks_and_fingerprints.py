@@ -125,6 +125,13 @@ def test_search_finds_all_within_the_radius(spark, radius):
     assert got == {f"{v:032x}": sum((v ^ w).bit_count() <= radius for w in values + values[:3]) for v in values}
 
 
+def test_sought_fingerprints_do_not_pass_through_the_driver(spark):
+    prints = spark.createDataFrame([(f"{v:032x}",) for v in range(20)], "fingerprint string")
+    near = fingerprints.near_fingerprints(prints, prints)
+    assert len(near.collect()) == 20
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_texts_with_one_word_replaced_are_near(spark):
     rng = np.random.default_rng(10)
     texts = [prose(rng, 300) for _ in range(50)]
