@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyframe.operators import pairs
 from tallyframe.operators.aggregates import one_row, pivot_means
 from tallyframe.operators.joins import latest_per_key
 from tallyframe.operators.ranking import top_k, top_k_per_group
@@ -68,3 +71,17 @@ def test_one_row_combines_global_aggregates(spark):
     b = spark.range(0).agg(F.count(F.lit(1)).alias("empty"))
     row = one_row(a, b).first().asDict()
     assert row == {"n": 10, "s": 45, "empty": 0}
+
+
+def test_pairs_are_counted_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ENTRIES_AT_ONCE", 50)
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 20)
+    rng = random.Random(3)
+    lists = [rng.sample(range(30), rng.randrange(1, 12)) for _ in range(60)]
+    expected = Counter(p for items in lists for p in combinations(sorted(items), 2))
+    for blocks, least in ((1, 1), (4, 5)):
+        counted = pairs.count_pairs(spark.createDataFrame([(items,) for items in lists], "items array<int>"), blocks, least)
+        got = {(min(r.item, r.other), max(r.item, r.other)): r.n_both for r in counted.collect()}
+        assert got == {p: n for p, n in expected.items() if n >= least} and counted.count() == len(got)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
