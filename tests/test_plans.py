@@ -88,3 +88,10 @@ def test_size_checked_join_paths(spark, monkeypatch):
     join_at = plan.index("Join Inner")
     assert "Aggregate [user_id" in plan[join_at:]
     assert "SortMergeJoin" in physical and "BroadcastHashJoin" not in physical
+
+
+def test_reviews_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "REVIEWS_PER_TASK", 10)
+    rows = spark.range(95).coalesce(1)
+    dealt = reviews.dealt_reviews(rows)
+    assert dealt.rdd.getNumPartitions() == 10 and sorted(r.id for r in dealt.collect()) == list(range(95))
