@@ -1,6 +1,6 @@
 """Vectorised text kernels for Arrow batches: byte buffers, words and their hashes.
 
-Texts are handled as UTF-8 bytes in blocks of half a megabyte, so that a task's memory does not
+Texts are handled as UTF-8 bytes in blocks of a quarter of a megabyte, so that a task's memory does not
 depend on how many rows Spark puts into an Arrow batch. Hashes have 64 bits and are polynomial,
 so the hash of any substring follows from two prefix sums.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 256 << 10
 _KEPT_POWERS = 4 * BLOCK_BYTES + 1
 SPACES = b" \t\n\x0b\x0c\r"
 

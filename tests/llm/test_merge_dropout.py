@@ -1,6 +1,7 @@
 """Segmentation against the sentencepiece library, and exact decoding of varied segmentations."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -60,3 +61,13 @@ def test_every_occurrence_of_a_word_draws_its_own_merges(path):
 
 def test_empty_table(spark, path):
     assert merge_dropout.segmented(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
+
+
+def test_segmenting_many_texts_takes_little_memory(path):
+    model, texts = merge_dropout.MergeModel(path), pa.array([" ".join(f"w{i * j % 9973}" for i in range(150)) for j in range(1500)])
+    tracemalloc.start()
+    for block in text_blocks(texts):
+        merge_dropout.encode_texts(model, WordMemo(), block, seed=1, dropout=0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90e6
