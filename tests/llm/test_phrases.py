@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import phrases
@@ -50,3 +53,15 @@ def test_best_phrases_equal_plain_counts(spark, monkeypatch, least, top, reach):
 
 def test_no_rows_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_counting_words_of_many_texts_takes_little_memory():
+    texts = [" ".join(f"w{i * j % 9973}" for i in range(150)) for j in range(1500)]
+    columns = [pa.array(["en"] * len(texts)), pa.array(np.ones(len(texts), np.int64)), pa.array(texts)]
+    batch = pa.RecordBatch.from_arrays(columns, ["lang", "lang_key", "text"])
+    list(phrases._word_counts(iter([batch[:1]])))  # fills the tables that all blocks share
+    tracemalloc.start()
+    counted = sum(b.column(3).to_numpy().sum() for b in phrases._word_counts(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 2 * 150 * len(texts) and peak < 12e6
