@@ -47,25 +47,33 @@ def ingest_ratings_incremental(
 ) -> DataFrame:
     """Type the rating files not seen before; append counted rows and quarantine the rest.
 
-    Returns the typed table (``work/typed``); rejected raw rows are in ``work/quarantine``.
+    Returns the typed table; ``read_quarantine`` returns the rejected raw rows. Both are parts of
+    ``work/ratings``, so that each batch is read, parsed and written once.
     With ``interval`` the job keeps running in the background (see ``run_stream``).
     """
     stream = file_stream(spark, source, RAW_SCHEMAS["movie_ratings"], files_per_batch)
-    typed, quarantine = f"{work}/typed", f"{work}/quarantine"
+    ingested = f"{work}/ratings"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(R.counted_ratings(df), typed, batch_id)
-        write_batch(R.rejected_ratings(df), quarantine, batch_id)
+        write_batch(typed_or_rejected(df), ingested, batch_id)
 
     run_stream(stream, on_batch, f"{work}/checkpoint", "append", query_name(work), interval)
-    if not path_exists(spark, typed):
+    if not path_exists(spark, ingested):
         return spark.createDataFrame([], TYPED_RATINGS_SCHEMA)
-    return read_appended(spark, typed, TYPED_RATINGS_SCHEMA)
+    return read_appended(spark, ingested).where("counts").select(*TYPED_RATINGS_SCHEMA.names)
+
+
+def typed_or_rejected(ratings: DataFrame) -> DataFrame:
+    """Every row typed, with ``counts``; a row that does not count keeps its untouched values in ``raw``."""
+    facts = ratings.select(*R.typed_rating_columns(), F.struct(*RAW_SCHEMAS["movie_ratings"].names).alias("raw"))
+    counts = R.non_empty("user_id") & R.non_empty("movie_id") & F.col("rating").isNotNull()
+    marked = facts.withColumn("counts", F.coalesce(counts, F.lit(False)))
+    return marked.withColumn("raw", F.when(~F.col("counts"), F.col("raw")))
 
 
 def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
     """The raw rating rows the incremental ingest rejected so far."""
-    return read_appended(spark, f"{work}/quarantine", RAW_SCHEMAS["movie_ratings"])
+    return read_appended(spark, f"{work}/ratings").where("not counts").select("raw.*")
 
 
 def reviews_clean_incremental(

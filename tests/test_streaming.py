@@ -53,6 +53,18 @@ def test_ratings_streams_resume_and_match_batch(spark, tmp_folder):
     assert I.ingest_ratings_incremental(spark, source, work_i).count() == typed.count()
 
 
+def test_arriving_ratings_are_written_once(spark, tmp_folder, monkeypatch):
+    schema, source, work = RAW_SCHEMAS["movie_ratings"], os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "w")
+    _publish(spark, RATINGS + [(None,) * 4], schema, source)
+    writes = []
+    monkeypatch.setattr(I, "write_batch", lambda df, path, batch: (writes.append(batch), write_batch(df, path, batch)))
+    typed = I.ingest_ratings_incremental(spark, source, work)
+    whole = spark.createDataFrame(RATINGS + [(None,) * 4], schema)
+    assert bag(typed.collect()) == bag(R.counted_ratings(whole).collect())
+    assert bag(I.read_quarantine(spark, work).collect()) == bag(R.rejected_ratings(whole).collect())
+    assert writes == [0]
+
+
 def test_replayed_batch_replaces_its_own_output(spark, tmp_folder):
     path = os.path.join(tmp_folder, "t")
     df = spark.createDataFrame([("a", 1)], "k string, v int")
